@@ -1,0 +1,30 @@
+"""JSON messages to and from columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyflow.schemas import Schema, ddl
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def decode_object(payload: Column, schema: Schema) -> Column:
+    """A struct of the declared fields, or null unless the payload is exactly one JSON object.
+
+    A field of the wrong type is null on its own. Plain ``from_json`` ignores text after the
+    object and cannot tell ``{}`` from garbage; reading the payload as the first of two array
+    elements settles both within the one parse.
+    """
+    elements = F.from_json(
+        F.concat(F.lit("["), payload.cast("string"), F.lit(",null]")),
+        f"array<struct<{ddl(schema)}>>",
+        _STRICT,
+    )
+    return F.transform(F.array(elements), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+
+
+def encode_object(*fields: Column | str) -> Column:
+    """The fields as one JSON object, in order, with nulls written out."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
