@@ -63,6 +63,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the names, types and rows that DuckDB gets from the SQL."""
     got = _plain(actual.toArrow())
-    wanted = _plain(duck(data_dir).execute(sql).to_arrow_table())
+    with duck(data_dir) as connection:
+        wanted = _plain(connection.sql(sql).to_arrow_table())
     assert got.schema == wanted.schema, f"{got.schema}\n!=\n{wanted.schema}"
     assert_rows(_tuples(got), _tuples(wanted))
