@@ -22,12 +22,13 @@ from tallyflow.jobs.market import collection
 from tallyflow.jobs.market import queries as market
 from tallyflow.jobs.monitoring import panels
 from tallyflow.jobs.monitoring import queries as monitoring
-from tallyflow.jobs.summaries import MISSING_MARKS, write_summary
+from tallyflow.jobs.summaries import MISSING_MARKS, summarise_csv, write_summary
 from tallyflow.jobs.traffic import queries as traffic
 from tallyflow.jobs.traffic import streams
+from tallyflow.jobs.traffic.exposition import expose_gauges
 from tallyflow.session import build_session
 from tallyflow.sinks.files import write_csv, write_table
-from tallyflow.sources.csv_files import read_csv, read_files
+from tallyflow.sources.csv_files import read_files
 from tallyflow.sources.tables import read_table, read_word_lists
 from tallyflow.streaming.runner import StreamRun
 
@@ -50,6 +51,11 @@ def _gauges(spark: SparkSession, args: Namespace) -> None:
     streams.run_gauge_job(spark, args.source, run, args.log_changes)
 
 
+def _expose(spark: SparkSession, args: Namespace) -> None:
+    """Write the gauges that the gauges job keeps in the output folder as text for a collector."""
+    expose_gauges(streams.read_gauges(spark, args.output), args.output).show(truncate=False)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the data of the dashboard's panels and its leaderboard."""
     samples = read_table(spark, args.data, "metric_samples")
@@ -78,10 +84,10 @@ def _posts(spark: SparkSession, args: Namespace) -> None:
     keywords = args.keywords or lists.keywords
     posts.export_top_posts(forum_posts, keywords, args.output, args.per_keyword)
     exported = posts.read_exported_posts(spark, args.output)
-    summary_path = f"{args.output}/post_summary"
-    write_summary(exported, lists.missing_marks, summary_path, posts.EXPORT_HEADINGS)
-    cloud = vocabulary.word_cloud(vocabulary.with_tokens(exported, "post_text", lists), lists)
-    write_csv(cloud, f"{args.output}/word_cloud")
+    write_summary(exported, lists.missing_marks, args.output, posts.EXPORT_HEADINGS)
+    texts = vocabulary.with_tokens(exported, "post_text", lists)
+    make_cloud = vocabulary.phrase_cloud if args.phrases else vocabulary.word_cloud
+    write_csv(make_cloud(texts, lists), f"{args.output}/word_cloud")
 
 
 def _rivalry(spark: SparkSession, args: Namespace) -> None:
@@ -91,8 +97,7 @@ def _rivalry(spark: SparkSession, args: Namespace) -> None:
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise every column of any CSV data set."""
-    rows = read_csv(spark, args.csv, args.missing)
-    write_summary(rows, args.missing, f"{args.output}/summary").show(len(rows.columns))
+    summarise_csv(spark, args.csv, args.missing, args.output).show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -119,6 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--interval", help="run until stopped, with a batch every e.g. '15 seconds'")
     option("--log-changes", action="store_true", help="log the gauges that each batch changes")
 
+    command("expose", _expose)
+
     option = command("dashboard", _dashboard, reads_tables=True)
     option("--now", type=datetime.fromisoformat, help="UTC time; default: the newest sample's")
 
@@ -135,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("posts", _posts, reads_tables=True)
     option("--keywords", nargs="+", help="default: the keywords of word_lists")
     option("--per-keyword", type=int, default=posts.POSTS_PER_KEYWORD, help="posts to keep")
+    option("--phrases", action="store_true", help="show word pairs in the cloud as one term")
 
     option = command("rivalry", _rivalry)
     option("--archives", required=True, help="file, folder or pattern of zip archives")

@@ -1,35 +1,37 @@
-"""Item-to-item recommendations.
+"""Recommendations from a mixture of tastes.
 
-Two items are alike if users discover them one shortly after the other. The model is each item's
-most alike items, so learning it and scoring with it both grow linearly with the plays. Every
-other item ranks after these by popularity, which always fills a list that can be filled.
+A taste is a way of spreading plays over the items. The tastes are learned by expectation
+maximisation, as in Breese, Heckerman and Kadie, "Empirical analysis of predictive algorithms for
+collaborative filtering" (1998). Each has a chart of all items, and a user gets the best unplayed
+items of the taste that explains the user's plays best. No pairs of items or users are ever formed,
+so learning and scoring both grow linearly with the plays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.times import utc_date
 from tallyflow.jobs.activity.events import event_day, is_action, timed_rows
 from tallyflow.jobs.evaluation import Evaluation
-from tallyflow.operators.ranking import rank_all, top_per_group
+from tallyflow.operators.ranking import rank_all, top_per_group, top_rows
 from tallyflow.operators.relate import lookup, stack
-from tallyflow.plans.staging import materialize, run_together
+from tallyflow.plans.staging import materialize
 
 LIST_LENGTH = 5
 HELD_OUT_DAYS = 3
 
-# How many later discoveries count as "shortly after", how many alike items the model keeps for
-# each item, and how many imagined misses temper the evidence about a rarely played item.
-NEARBY = 3
-ALIKE_ITEMS = 20
-PRIOR_MISSES = 60
+TASTES = 16
+LEARNING_PASSES = 2
+# Every taste is credited with this share of each item's listeners, so no play rules a taste out.
+SMOOTHING = 0.005
 
-# A longer history is dealt into strands of about this many items, each sorted by its own task.
-STRAND_LENGTH = 10_000
+# The chart after those of the tastes ranks by listeners alone. It is the baseline.
+POPULARITY_CHART = TASTES
+PLACES_PER_TASK = 10_000
 
-CHOICE = ["user_id", "content_id"]
+CHOICE = ("user_id", "content_id")
 
 
 def recommend(logs: DataFrame) -> tuple[DataFrame, Evaluation]:
@@ -37,82 +39,116 @@ def recommend(logs: DataFrame) -> tuple[DataFrame, Evaluation]:
     plays = timed_rows(logs.where(is_action("play")).dropna(subset=CHOICE))
     latest_days = plays.select(event_day()).distinct().orderBy(F.desc("event_day"))
     test_from = latest_days.limit(HELD_OUT_DAYS).agg(F.min("event_day")).scalar()
-    discoveries = materialize(
+    choices = materialize(
         plays.groupBy(*CHOICE)
         .agg(F.min("event_time").alias("found_at"))
-        .withColumn("held_out", utc_date("found_at") >= test_from)
+        .select(*CHOICE, (utc_date("found_at") >= test_from).alias("held_out"))
     )
-    known = discoveries.where("NOT held_out").drop("held_out")
-    users = known.groupBy("user_id").agg(F.count("*").alias("items"))
+    known = choices.where("NOT held_out").drop("held_out")
 
-    popular, alike = run_together(
-        logs.sparkSession,
-        lambda: materialize(_most_popular(known, users)),
-        lambda: materialize(_alike_items(known, users)),
-    )
-    lists = materialize(_best_candidates(known, alike, popular))
-    return lists, _hit_share(discoveries.where("held_out"), users, lists, popular)
+    lists = materialize(_best_unplayed(known, *_learn_tastes(known)))
+    recommended = lists.where(F.col("chart") != POPULARITY_CHART)
+    evaluation = _hit_share(choices.where("held_out"), choices.where("NOT held_out"), lists)
+    return recommended.select("user_id", "item_rank", "content_id"), evaluation
+
+
+def _sum_per_taste(name: str) -> Column:
+    sums = [F.coalesce(F.sum(F.col(name)[taste]), F.lit(0.0)) for taste in range(TASTES)]
+    return F.array(*sums).alias(name)
 
 
-def _most_popular(known: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's most popular unplayed items; for n played they are among the first n + 5."""
-    listeners = known.groupBy("content_id").count()
-    charts = rank_all(listeners, [F.desc("count"), "content_id"], "place").drop("count")
-    places = users.selectExpr("user_id", f"explode(sequence(1, items + {LIST_LENGTH})) AS place")
-    unplayed = lookup(places, charts, ["place"], "inner").join(known, CHOICE, "left_anti")
-    return top_per_group(unplayed, ["user_id"], ["place"], LIST_LENGTH, "item_rank")
+def _learn_tastes(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``shares`` in the tastes, and each item's listeners in each taste."""
+    users = _first_guess(known)
+    for _ in range(LEARNING_PASSES):
+        users = _explain_users(known, _audiences(known, users))
+    return users, _audiences(known, users)
 
 
-def _alike_items(known: DataFrame, users: DataFrame) -> DataFrame:
-    strand = F.pmod(F.xxhash64("content_id"), F.ceil(F.col("items") / STRAND_LENGTH))
-    in_order = Window.partitionBy("user_id", "strand").orderBy("found_at", "content_id")
-    later = F.array(*[F.lead("content_id", step).over(in_order) for step in range(1, NEARBY + 1)])
-    pairs = materialize(
+def _first_guess(known: DataFrame) -> DataFrame:
+    """Found one taste on each of the most popular items; the less popular ones tell more."""
+    order = [F.desc("count"), "content_id"]
+    founders = top_rows(known.groupBy("content_id").count(), order, TASTES, "place").selectExpr(
+        "content_id", f"transform(sequence(1, {TASTES}), n -> IF(n = place, 1 / count, 0)) AS odds"
+    )
+    votes = known.join(F.broadcast(founders), "content_id")
+    return _with_shares(votes.groupBy("user_id").agg(_sum_per_taste("odds")))
+
+
+def _audiences(known: DataFrame, users: DataFrame) -> DataFrame:
+    return materialize(
         lookup(known, users, ["user_id"])
-        .withColumn("strand", strand)
-        .select(F.col("content_id").alias("one"), later.alias("later"))
-        .select("one", F.explode("later").alias("other"))
-        .dropna()
-        .selectExpr("stack(2, one, other, other, one) AS (content_id, candidate)")
-        .groupBy("content_id", "candidate")
-        .agg(F.count("*").alias("together"))
+        .groupBy("content_id")
+        .agg(F.count("*").alias("listeners"), _sum_per_taste("shares"))
     )
-    totals = pairs.groupBy("content_id").agg(F.sum("together").alias("total"))
-    order = [F.desc("together"), "candidate"]
-    return (
-        top_per_group(pairs, ["content_id"], order, ALIKE_ITEMS, "place")
-        .join(totals, "content_id")
-        .selectExpr("content_id", "candidate", f"together / (total + {PRIOR_MISSES}) AS likeness")
+
+
+def _explain_users(known: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Weigh the tastes by their size and by how likely each makes a user's plays."""
+    credited = audiences.selectExpr(
+        "content_id", f"transform(shares, share -> share + {SMOOTHING} * listeners) AS plays"
+    )
+    sizes = F.lit(credited.agg(_sum_per_taste("plays")).first().plays)
+    fit = F.zip_with("plays", sizes, lambda plays, size: F.log(plays / size))
+    odds = F.zip_with("fit", sizes, lambda fit, size: size * F.exp(fit - F.array_max("fit")))
+    return _with_shares(
+        lookup(known, credited.select("content_id", fit.alias("fit")), ["content_id"])
+        .groupBy("user_id")
+        .agg(F.count("*").alias("played"), _sum_per_taste("fit"))
+        .select("user_id", "played", odds.alias("odds"))
     )
 
 
-def _best_candidates(known: DataFrame, alike: DataFrame, popular: DataFrame) -> DataFrame:
-    votes = lookup(known.select(*CHOICE), alike, ["content_id"], "inner").selectExpr(
-        "user_id", "candidate AS content_id", "likeness"
+def _with_shares(users: DataFrame) -> DataFrame:
+    return materialize(
+        users.withColumn("total", F.expr("aggregate(odds, 0D, (total, part) -> total + part)"))
+        .withColumn("shares", F.expr("transform(odds, part -> part / total)"))
+        .drop("odds", "total")
     )
-    candidates = (
-        stack([votes, popular, known])
-        .groupBy(*CHOICE)
-        .agg(
-            F.expr("coalesce(sum(likeness), -min(item_rank)) AS score"),
-            F.expr("count(found_at) > 0 AS was_played"),
+
+
+def _best_unplayed(known: DataFrame, users: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Each user's best unplayed items, by the chart of its taste and by popularity.
+
+    For a user with n played items they are certain to be among a chart's first n + 5.
+    """
+    entries = audiences.selectExpr(
+        "content_id", "listeners", "posexplode(shares || array(double(listeners))) AS (chart, fans)"
+    )
+    # All charts are numbered in one sequence, each taking as many places as there are items.
+    order = ["chart", F.desc("fans"), F.desc("listeners"), "content_id"]
+    charts = rank_all(entries, order, "place").select("place", "content_id")
+    length = audiences.count()
+
+    own_chart = "array_position(shares, array_max(shares)) - 1"
+    places = (
+        users.withColumn("chart", F.expr(f"explode(array({own_chart}, {POPULARITY_CHART}))"))
+        .selectExpr(
+            "user_id",
+            "chart",
+            f"chart * {length} + 1 AS first",
+            f"chart * {length} + least(played + {LIST_LENGTH}, {length}) AS last",
         )
-        .where("NOT was_played")
+        .withColumn("first", F.expr(f"explode(sequence(first, last, {PLACES_PER_TASK}))"))
+        .withColumn("last", F.expr(f"least(last, first + {PLACES_PER_TASK - 1})"))
+        .repartition("user_id", "first")
+        .selectExpr("user_id", "chart", "explode(sequence(first, last)) AS place")
     )
-    order = [F.desc("score"), "content_id"]
-    best = top_per_group(candidates, ["user_id"], order, LIST_LENGTH, "item_rank")
-    return best.select("user_id", "item_rank", "content_id")
+    unplayed = lookup(places, charts, ["place"]).join(known, list(CHOICE), "left_anti")
+    return top_per_group(unplayed, ["user_id", "chart"], ["place"], LIST_LENGTH, "item_rank")
 
 
-def _hit_share(
-    later: DataFrame, users: DataFrame, lists: DataFrame, popular: DataFrame
-) -> Evaluation:
-    hits = (
-        later.join(lists.selectExpr(*CHOICE, "true AS listed"), CHOICE, "left")
-        .join(popular.selectExpr(*CHOICE, "true AS popular"), CHOICE, "left")
+def _hit_share(later: DataFrame, known: DataFrame, lists: DataFrame) -> Evaluation:
+    """Of the known users who later played something new, the share whose list foresaw some."""
+    outcomes = (
+        stack([later.join(lists, list(CHOICE), "left"), known])
         .groupBy("user_id")
-        .agg(F.expr("sign(count(listed)) AS listed"), F.expr("sign(count(popular)) AS popular"))
-        .join(users, "user_id", "left_semi")
-        .selectExpr("count(*)", "avg(listed)", "avg(popular)")
+        .agg(
+            F.expr("any(held_out) AND any(NOT held_out) AS is_tested"),
+            F.expr(f"sign(count_if(chart != {POPULARITY_CHART})) AS model"),
+            F.expr(f"sign(count_if(chart = {POPULARITY_CHART})) AS baseline"),
+        )
+        .where("is_tested")
+        .selectExpr("count(*)", "avg(model)", "avg(baseline)")
     )
-    return Evaluation("hit share", "the most popular items", *hits.first()).logged()
+    return Evaluation("hit share", "the most popular items", *outcomes.first()).logged()

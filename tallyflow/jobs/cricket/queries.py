@@ -10,6 +10,7 @@ from tallyflow.operators.profile import describe
 from tallyflow.operators.quality import normalize_missing
 from tallyflow.plans.staging import scratch_path
 from tallyflow.sources.archives import list_members
+from tallyflow.sources.csv_files import read_csv
 from tallyflow.sources.inbox import read_inbox
 from tallyflow.sources.tables import read_table, read_word_lists
 from tallyflow.streaming.replay import scratch_run, unordered_stream
@@ -46,6 +47,14 @@ def profile_rivalry_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def profile_exported_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The summary of the matches exported from the archives, with types inferred from the CSV."""
+    marks = read_word_lists(spark, sf_dir).missing_marks
+    output = scratch_path(spark, "rivalry")
+    extract.extract_rivalry(read_inbox(spark, sf_dir, "cricket"), output)
+    return write_summary(read_csv(spark, f"{output}/matches", marks), marks, output)
+
+
 def profile_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact profile of every column of all deliveries."""
     marks = read_word_lists(spark, sf_dir).missing_marks

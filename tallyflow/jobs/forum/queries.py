@@ -43,8 +43,8 @@ def export_keyword_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def profile_exported_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary of every column of the post export."""
     exported, lists = _exported(spark, sf_dir)
-    path = scratch_path(spark, "post-summary")
-    return write_summary(exported, lists.missing_marks, path, posts.EXPORT_HEADINGS)
+    output = scratch_path(spark, "post-summary")
+    return write_summary(exported, lists.missing_marks, output, posts.EXPORT_HEADINGS)
 
 
 def exported_posts_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,6 +99,11 @@ def post_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return terms.collocations(texts, lists.stop_words, vocabulary.PHRASE_SCORE)
 
 
+def forum_phrase_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The word cloud of the whole forum, with words that belong together shown as one phrase."""
+    return vocabulary.phrase_cloud(*_tokenised(spark, sf_dir))
+
+
 def community_top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each community's twenty commonest words, with their weights."""
     texts, lists = _tokenised(spark, sf_dir)

@@ -60,11 +60,10 @@ EXPORT_PROFILE = _POSTS + describe_sql(
     marks=MISSING_MARKS,
 )
 
-WORD_CLOUD = f"""{_POSTS}, words AS (
-    SELECT term FROM {_tokens("exported", "post_text")} WHERE term NOT IN {_STOP_WORDS}
-), merged AS (
-    SELECT if(term LIKE '%s' AND term NOT LIKE '%ss' AND term[:-2] IN (FROM words), term[:-2], term)
-        AS term, count(*) AS occurrences
+_CLOUD_OF_WORDS = """merged AS (
+    SELECT if(term LIKE '%s' AND term NOT LIKE '%ss' AND term[:-2] IN (SELECT term FROM words),
+            term[:-2], term) AS term,
+        sum(uses)::BIGINT AS occurrences
     FROM words GROUP BY 1
 )
 SELECT *, row_number() OVER (ORDER BY occurrences DESC, term)::INTEGER AS term_rank,
@@ -72,6 +71,10 @@ SELECT *, row_number() OVER (ORDER BY occurrences DESC, term)::INTEGER AS term_r
 FROM merged QUALIFY term_rank <= 200
 """
 
+WORD_CLOUD = f"""{_POSTS}, words AS (
+    SELECT term, 1 AS uses FROM {_tokens("exported", "post_text")} WHERE term NOT IN {_STOP_WORDS}
+), {_CLOUD_OF_WORDS}"""
+
 PREVIEW = """
 SELECT row_number() OVER (ORDER BY created_utc, post_id)::INTEGER AS row_no,
     post_id, title, author, created_utc, score
@@ -143,3 +146,15 @@ WITH neighbours AS (
 SELECT first_word, second_word, occurrences, 2 * sum(seen * ln(seen / expected)) AS score
 FROM cells WHERE seen > 0 GROUP BY ALL HAVING score > 30
 """
+
+PHRASE_CLOUD = f"""
+WITH phrases AS ({COLLOCATIONS}), words AS (
+    SELECT term, sum(occurrences) AS uses
+    FROM (
+        SELECT term, 1 AS occurrences FROM {_ALL_TOKENS} WHERE term NOT IN {_STOP_WORDS}
+        UNION ALL SELECT first_word || ' ' || second_word, occurrences FROM phrases
+        UNION ALL SELECT first_word, -occurrences FROM phrases
+        UNION ALL SELECT second_word, -occurrences FROM phrases
+    )
+    GROUP BY term HAVING uses > 0
+), {_CLOUD_OF_WORDS}"""

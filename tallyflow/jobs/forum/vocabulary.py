@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import null_if_marked, tokens
 from tallyflow.operators import terms
+from tallyflow.plans.staging import materialize
 from tallyflow.sources.tables import WordLists
 
 # A word cloud's number of words, and the score above which a word pair counts as one phrase.
@@ -23,3 +24,10 @@ def with_tokens(posts: DataFrame, text: str, lists: WordLists) -> DataFrame:
 def word_cloud(texts: DataFrame, lists: WordLists, size: int = CLOUD_WORDS) -> DataFrame:
     """The commonest words of tokenised texts, plurals merged, with their weights."""
     return terms.commonest(terms.merge_plurals(terms.count_terms(texts, lists.stop_words)), size)
+
+
+def phrase_cloud(texts: DataFrame, lists: WordLists, size: int = CLOUD_WORDS) -> DataFrame:
+    """Like ``word_cloud``, with pairs such as "world cup" counted as one term."""
+    stored = materialize(texts.select("tokens"))
+    counts = terms.count_terms_and_phrases(stored, lists.stop_words, PHRASE_SCORE)
+    return terms.commonest(terms.merge_plurals(counts), size)

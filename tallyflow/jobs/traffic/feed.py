@@ -18,7 +18,9 @@ from tallyflow.operators.relate import lookup
 from tallyflow.plans.staging import materialize
 
 OUTAGE = 10 * MINUTE
-OFFSET_BLOCK = 65_536
+
+# However the 64-bit offsets are spaced, no window holds more than 131,072 of them.
+OFFSET_BLOCKS = (2**16, 2**32, 2**48)
 
 
 def feed_quality(messages: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
     )
     return (
-        gaps(offsets, ["bus_partition"], "bus_offset", "bus_offset", 1, OFFSET_BLOCK)
+        gaps(offsets, ["bus_partition"], "bus_offset", "bus_offset", 1, OFFSET_BLOCKS)
         .where("following IS NOT NULL")
         .selectExpr(
             "bus_partition",
@@ -129,7 +131,7 @@ def sensor_outages(messages: DataFrame, longer_than: int = OUTAGE) -> DataFrame:
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
         .drop("slot")
     )
-    silences = materialize(gaps(slots, ["sensor_id"], "first", "last", longer_than, 30 * DAY))
+    silences = materialize(gaps(slots, ["sensor_id"], "first", "last", longer_than, [30 * DAY]))
     end_of_feed = silences.agg(F.max("last")).scalar()
     return silences.select(
         "sensor_id",

@@ -53,14 +53,15 @@ def predict_levels(readings: DataFrame, model: DecisionTreeClassificationModel |
     """Add ``predicted_level`` to readings, stored or streamed, from a model or its saved path."""
     if isinstance(model, str):
         model = DecisionTreeClassificationModel.load(model)
-    scored = model.transform(_with_level_features(readings))
-    return scored.select(*readings.columns, level_name(F.col("prediction")).alias("predicted_level"))
+    level = level_name(F.col("prediction")).alias("predicted_level")
+    return model.transform(_with_level_features(readings)).select(*readings.columns, level)
 
 
 def learn_congestion_levels(readings: DataFrame, model_path: str) -> tuple[DataFrame, Evaluation]:
     """Fit and save a tree that tells the level from count and speed, and score every reading.
 
-    The last twelve minutes of each hour are held out to measure its accuracy.
+    The last twelve minutes of each hour are held out to measure its accuracy. ``model_path`` must
+    be new, as a stream may be scoring with the model that an earlier run saved.
     """
     second_of_hour = F.pmod(F.unix_seconds("event_time"), F.lit(HOUR))
     examples = materialize(
@@ -80,7 +81,7 @@ def learn_congestion_levels(readings: DataFrame, model_path: str) -> tuple[DataF
         label = F.col("level_no").cast("double").alias("label", metadata=classes)
         tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=64, seed=SEED)
         model = tree.fit(_with_level_features(training).select("features", label))
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
         scored = predict_levels(examples, model)
     scored = scored.select(*READING_KEY, "given_level", "held_out", "predicted_level")
     return scored, _level_accuracy(scored)
@@ -109,7 +110,8 @@ def forecast_volume(readings: DataFrame) -> tuple[DataFrame, Evaluation]:
 
     The model is trained on the earlier four fifths of all windows and forecasts the last fifth.
     """
-    windows = materialize(window_totals(readings, VOLUME).select(*WINDOW_KEY, "readings", "vehicles"))
+    totals = window_totals(readings, VOLUME)
+    windows = materialize(totals.select(*WINDOW_KEY, "readings", "vehicles"))
     one, three, twelve = (count * VOLUME.width + 1 for count in (1, 3, 12))
     history = {
         "previous_count": (F.sum("vehicles"), one),

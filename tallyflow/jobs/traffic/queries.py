@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.jobs.traffic import feed, metrics, models, patterns, readings, scrapes, streams
+from tallyflow.jobs.traffic.exposition import expose_gauges
 from tallyflow.operators.profile import describe
 from tallyflow.plans.sizing import spread
 from tallyflow.plans.staging import scratch_path
@@ -136,6 +137,12 @@ def traffic_metrics_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.backfill_metrics(_readings(spark, sf_dir), scratch_path(spark, "history")).read()
 
 
+def traffic_gauge_exposition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sensor's latest gauges, as the lines of text that a metric collector reads."""
+    latest = metrics.latest_metric_totals(metrics.all_metric_totals(_readings(spark, sf_dir)))
+    return expose_gauges(metrics.gauge_values(latest), scratch_path(spark, "gauges"))
+
+
 def traffic_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rejected, kept, resent and conflicting messages per sender and hour."""
     return feed.feed_quality(_messages(spark, sf_dir))

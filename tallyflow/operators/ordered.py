@@ -1,7 +1,7 @@
 """Gaps, runs and running values in ordered rows, without sorting a whole key in one task.
 
 A window over a key alone sends all of the key's rows to one task. These operators cut the order
-into blocks and solve each block on its own. Only a row or two per block go on to a second window
+into blocks and solve each block on its own. Only a row or two per block go on to a wider window
 that settles what crosses the borders.
 """
 
@@ -26,29 +26,45 @@ def before_here(window: WindowSpec) -> WindowSpec:
 
 
 def gaps(
-    stretches: DataFrame, keys: Sequence[str], first: str, last: str, longer_than: int, block: int
+    stretches: DataFrame,
+    keys: Sequence[str],
+    first: str,
+    last: str,
+    longer_than: int,
+    blocks: Sequence[int],
 ) -> DataFrame:
     """The stretches after which nothing follows for more than ``longer_than`` positions.
 
     A stretch covers the integer positions ``first`` to ``last``; those of one key do not overlap.
     The struct ``following`` holds the next stretch. It is null for the last stretch of a key,
     which is always returned.
+
+    ``blocks`` are rising block sizes, each a multiple of the one before. Only a block's first and
+    last stretch go on to the next size, so several sizes bound the windows even where positions
+    are so sparse that each has a small block to itself.
     """
     stretch = F.struct(*[name for name in stretches.columns if name not in keys])
-    is_open = F.col("following").isNull() | (F.col("following")[first] - F.col(last) > longer_than)
-
-    in_block = Window.partitionBy(*keys, "_block").orderBy(first)
-    on_border = F.col("following").isNull() | F.lag(first).over(in_block).isNull()
-    candidates = (
-        stretches.withColumn("_block", floor_div(F.col(first), block))
-        .withColumn("following", F.lead(stretch).over(in_block))
-        .withColumn("_block", F.when(~on_border, F.col("_block")))
-        .where(is_open | F.col("_block").isNull())
-    )
-    # The border rows of a key now share the null block, where each block's last row is
-    # followed by the next block's first.
-    following = F.coalesce("following", F.lead(stretch).over(in_block))
-    return candidates.withColumn("following", following).where(is_open).drop("_block")
+    following, on_border = F.col("following"), F.col("_on_border")
+    is_open = following.isNull() | (following[first] - F.col(last) > longer_than)
+    in_block = Window.partitionBy(*keys, "_level", "_block").orderBy(first)
+    is_outermost = following.isNull() | F.lag(first).over(in_block).isNull()
+
+    unknown = dict.fromkeys(("following", "_level", "_block"), F.lit(None))
+    rows = stretches.withColumns({**unknown, "_on_border": F.lit(True)})
+    whole_key = F.lit(0)
+    for level, block in enumerate([*(floor_div(F.col(first), size) for size in blocks), whole_key]):
+        # A settled stretch stays in the block that settled it, out of the way of the others.
+        moved_on = {
+            "_level": F.when(on_border, level).otherwise(F.col("_level")),
+            "_block": F.when(on_border, block).otherwise(F.col("_block")),
+        }
+        rows = (
+            rows.withColumns(moved_on)
+            .withColumn("following", F.coalesce(following, F.lead(stretch).over(in_block)))
+            .withColumn("_on_border", on_border & is_outermost)
+            .where(is_open | on_border)
+        )
+    return rows.where(is_open).select(*stretches.columns, following)
 
 
 def consecutive_runs(

@@ -45,9 +45,10 @@ def _narrow(
     collapses onto its least value, which leaves the ranks of all other values as they were.
     """
     marks = [number / buckets for number in range(1, buckets)]
+    borders = F.percentile_approx("number", marks, 10 * buckets)
     cuts = materialize(
         counts.groupBy(*keys)
-        .agg(F.percentile_approx("number", marks, 10 * buckets).alias("_cuts"), F.count("*").alias("_size"))
+        .agg(borders.alias("_cuts"), F.count("*").alias("_size"))
         .where(F.col("_size") > limit)
         .drop("_size")
     )

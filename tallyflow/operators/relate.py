@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.operators.ranking import latest_per_key
+from tallyflow.operators.sketches import frequent_items
 from tallyflow.plans.sizing import fits_broadcast
 from tallyflow.plans.staging import materialize
 
-# A key outside the 1,000 commonest holds under a thousandth of the rows and needs no salt.
-SALTED_KEYS = 1_000
+# A key with at least this share of the facts is dealt out over several tasks.
+HOT_SHARE = 0.001
 ROWS_PER_SALT = 10_000
 MOST_SALTS = 10_000
 
@@ -29,7 +30,7 @@ def lookup(
     """Join facts, whose keys may be very uneven, to a dimension with few rows per key.
 
     A dimension within the session's broadcast limit is broadcast. Otherwise both sides are
-    shuffled, with the commonest keys salted over many tasks; finding them costs one more pass
+    shuffled, with the commonest keys salted over many tasks; a sketch finds them in one more pass
     over the facts' keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and
     ``condition`` narrows the matches of equal keys.
     """
@@ -40,45 +41,41 @@ def lookup(
         dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, condition)
+    salted, copies = _salt_hot_keys(facts, dimension, keys)
+    return _join(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _salt_hot_keys(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts, each with one of its key's salts, and the dimension's rows once for every salt."""
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    # Stored, because both sides must see the same estimates. These are at most 2,000 rows.
+    hot_keys = materialize(
+        frequent_items(facts, key_hash, HOT_SHARE).selectExpr(
+            "item AS _hot_key",
+            f"least(ceil(estimated_count / {ROWS_PER_SALT}), {MOST_SALTS}) AS _salts",
+        )
+    )
 
-    salts = _salts_per_hot_key(facts, keys)
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        joined = _join(rows, F.broadcast(salts), keys, "left", null_safe=True)
-        return joined.fillna({"_salts": 1})
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     # A retried task must give each row the same salt, which rules out a random one. The
     # partition number still separates rows that are copies of each other.
     row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    salted = with_salts(facts).withColumn("_salt", F.pmod(row_hash, "_salts"))
-    copies = with_salts(dimension).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    joined = _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, condition)
-    return joined.drop("_salt")
-
-
-def _salts_per_hot_key(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MOST_SALTS))
     return (
-        facts.groupBy(*keys)
-        .agg(salts.alias("_salts"), F.count("*").alias("_rows"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(SALTED_KEYS)
-        .drop("_rows")
+        with_salt(facts, F.pmod(row_hash, "_salts")),
+        with_salt(dimension, F.expr("explode(sequence(0, _salts - 1))")),
     )
 
 
 def _join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    condition: Column | None = None,
-    null_safe: bool = False,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    terms = [F.expr(f"`{key}` {equals} `{other}`") for key, other in renamed.items()]
+    terms = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         terms.append(condition)
     joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, terms), how)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import singular
-from tallyflow.operators.profile import sketch_shard
 from tallyflow.operators.ranking import top_per_group, top_rows
-from tallyflow.operators.relate import lookup
+from tallyflow.operators.relate import lookup, stack
+from tallyflow.operators.sketches import frequent_items
 from tallyflow.plans.staging import materialize
 
 
@@ -70,23 +69,9 @@ def commonest(counts: DataFrame, size: int, keys: Sequence[str] = ()) -> DataFra
 
 
 def frequent_terms(texts: DataFrame, stop_words: Sequence[str], share: float) -> DataFrame:
-    """The terms with at least ``share`` of all uses, from sketches of a fixed size.
-
-    No such term is missed, none with less than half that share is reported, and an estimate is
-    off by less than a quarter of that share of ``total_words``.
-    """
-    size = math.ceil(16 / share)
-    most_reported = math.ceil(2 / share)
-    return (
-        words(texts, stop_words, sketch_shard())
-        .groupBy("shard")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {size}) AS sketch"), F.expr("count(*) AS uses"))
-        .selectExpr(f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(uses) AS total_words")
-        .where("total_words > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_words")
-        .where(F.col("count") >= 0.75 * share * F.col("total_words"))
-        .selectExpr("item AS term", "count AS estimated_count", "total_words")
-    )
+    """The terms with at least ``share`` of all uses, within the bounds of ``frequent_items``."""
+    frequent = frequent_items(words(texts, stop_words), F.col("term"), share)
+    return frequent.withColumnsRenamed({"item": "term", "row_count": "total_words"})
 
 
 def collocations(texts: DataFrame, stop_words: Sequence[str], above: float) -> DataFrame:
@@ -124,3 +109,23 @@ def collocations(texts: DataFrame, stop_words: Sequence[str], above: float) -> D
         .select(first, second, both, score.alias("score"))
         .where(F.col("score") > above)
     )
+
+
+def count_terms_and_phrases(texts: DataFrame, stop_words: Sequence[str], above: float) -> DataFrame:
+    """Like ``count_terms``, but each of the ``collocations`` is a term, and its words give way.
+
+    A word loses the occurrences of every phrase that it is part of, and goes if none are left.
+    """
+    transfers = collocations(texts, stop_words, above).selectExpr(
+        """stack(3,
+            concat_ws(' ', first_word, second_word), occurrences,
+            first_word, -occurrences,
+            second_word, -occurrences
+        ) AS (term, occurrences)"""
+    )
+    return (
+        stack([count_terms(texts, stop_words), transfers])
+        .groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .where("occurrences > 0")
+    )

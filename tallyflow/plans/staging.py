@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyflow.plans import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,10 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, and read them from there.
 
     This cuts the lineage like ``checkpoint()``, but later steps can also prune columns, push
-    filters down and see the true size when they choose a join.
+    filters down and see the true size when they choose a join. The table lasts as long as the
+    application.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    storage.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,3 +22,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there already is one."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files and folders in the folder whose names match the glob pattern."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)

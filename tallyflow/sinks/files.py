@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from tallyflow.plans import storage
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +21,21 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The names that Spark gives to its part files, markers and checksums.
+OUTPUT_FILES = "{part-*,_*,.*}"
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at the path, but never anybody's other files."""
+    entries = partial(storage.count_entries, rows.sparkSession, path)
+    if entries("*") > entries(OUTPUT_FILES):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+    return rows.write.mode("overwrite")
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet, in place of the earlier content, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,7 +46,13 @@ def write_csv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = N
     """
     if headings:
         rows = rows.select(*headings).toDF(*headings.values())
-    rows.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n").csv(path)
+    _replacing(rows, path).options(**CSV_DIALECT, lineSep="\n").csv(path)
+
+
+def write_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Store the one text column as plain lines, in place of the earlier ones, and return them."""
+    _replacing(lines, path).text(path)
+    return lines.sparkSession.read.text(path, lineSep="\n").toDF(*lines.columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -83,7 +83,8 @@ class KeyedTable:
 
     def read(self, key_filter: Column | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version. ``key_filter`` reaches the scan."""
-        return self._combine(_live_ranges(self.versions() if before is None else before), key_filter)
+        versions = self.versions() if before is None else before
+        return self._combine(_live_ranges(versions), key_filter)
 
     def changes(self, version: int) -> DataFrame:
         """What one upsert brought, one row per key."""

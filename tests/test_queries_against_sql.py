@@ -83,6 +83,7 @@ SQL_OF = {
     forum.community_daily_text: forum_sql.DAILY_TEXT,
     forum.post_term_counts: forum_sql.TERM_COUNTS,
     forum.post_collocations: forum_sql.COLLOCATIONS,
+    forum.forum_phrase_cloud: forum_sql.PHRASE_CLOUD,
     forum.community_top_terms: forum_sql.COMMUNITY_TERMS,
 }
 
