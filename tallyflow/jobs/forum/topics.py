@@ -19,9 +19,10 @@ SEED = 7
 
 # The model is a table of TOPICS by VOCABULARY weights, whatever the size of the forum.
 VOCABULARY = 2_000
+
+# Together the updates make one pass over a large forum, and several over a small one.
 UPDATES = 20
-SHARE_PER_UPDATE = 0.2
-POSTS_PER_UPDATE = 2_000
+LEAST_POSTS_PER_UPDATE = 2_000
 
 
 def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOPICS) -> DataFrame:
@@ -42,7 +43,7 @@ def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOP
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     counted = counter.transform(texts)
-    share = min(1.0, max(SHARE_PER_UPDATE, POSTS_PER_UPDATE / texts.count()))
+    share = min(1.0, max(1 / UPDATES, LEAST_POSTS_PER_UPDATE / texts.count()))
     learner = LDA(k=topics, maxIter=UPDATES, subsamplingRate=share, learningOffset=1, seed=SEED)
     model = learner.fit(counted)
 

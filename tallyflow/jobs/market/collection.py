@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.jobs.market.bars import BAR_HEADINGS, current_bars
 from tallyflow.operators.profile import group_sheet, moments
-from tallyflow.operators.relate import lookup, overlay
+from tallyflow.operators.relate import keep_matching, overlay
 from tallyflow.plans import storage
+from tallyflow.plans.sizing import fits_broadcast
 from tallyflow.plans.staging import materialize
 from tallyflow.schemas import BAR_VALUES, ddl
 from tallyflow.sinks.files import write_csv, write_table
@@ -82,7 +83,7 @@ def _outcomes(market: MarketData, recent: DataFrame, sectors: Sequence[str]) ->
         F.max("trade_date").alias("last_day"),
     )
     status = (
-        F.when(F.col("trading_days") == 0, "no_data")
+        F.when(F.col("last_day").isNull(), "no_data")
         .when(F.col("fetch_error").isNotNull(), "error")
         .otherwise("collected")
     )
@@ -113,20 +114,23 @@ def collect_prices(
     lookup is skipped; if all are, the last export stays.
     """
     recent = _look_back(market.prices, as_of)
-    outcomes = write_table(_outcomes(market, recent, sectors), f"{output}/tickers")
+    outcomes = _outcomes(market, recent, sectors).drop("trading_days")
+    outcomes = write_table(outcomes, f"{output}/tickers")
     statuses = ("collected", "no_data", "error")
     tally = outcomes.agg(*[F.count_if(F.col("status") == s).alias(s) for s in statuses]).first()
     log.info("Collected %d tickers; skipped %d without data and %d with an error", *tally)
 
     collected = outcomes.where("status = 'collected'").select("ticker", "sector", "description")
-    bars = lookup(current_bars(recent), collected, ["ticker"], "inner").select(
-        "ticker", "trade_date", *BAR_VALUES, "sector", "description"
-    )
+    if fits_broadcast(collected):
+        # A short watchlist is applied at the scan, so that only its own fetches are shuffled.
+        recent = keep_matching(recent, collected, ["ticker"])
+    bars = current_bars(recent).join(collected, "ticker")
     if tally.collected:
         write_csv(bars, f"{output}/prices", EXPORT_HEADINGS)
+        bars = read_exported_prices(bars.sparkSession, output)
     else:
         log.warning("No prices were collected, so nothing was written to %s/prices", output)
-    return bars
+    return bars.select("ticker", "trade_date", *BAR_VALUES, "sector", "description")
 
 
 def read_exported_prices(spark: SparkSession, output: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import band
-from tallyflow.functions.times import MINUTE, epoch_seconds, from_epoch
-from tallyflow.jobs.monitoring.samples import TARGET, sensor_samples
+from tallyflow.functions.times import MINUTE, ceil_time, epoch_seconds, from_epoch
+from tallyflow.jobs.monitoring.samples import SERIES, TARGET, sensor_samples
 from tallyflow.jobs.traffic.metrics import (
     BUSIEST,
     BUSIEST_COUNT,
@@ -21,14 +21,16 @@ from tallyflow.jobs.traffic.metrics import (
     SPEED,
     VOLUME,
     Metric,
+    by_metric,
 )
 from tallyflow.jobs.traffic.scrapes import SCRAPE_INTERVAL
 from tallyflow.operators.ranking import top_per_group, top_rows
-from tallyflow.operators.relate import stack
 from tallyflow.operators.timeseries import sum_over_time
 from tallyflow.plans.staging import materialize
 from tallyflow.sinks.files import write_csv, write_table
 
+PANELS = {VOLUME: "volume", SPEED: "speed", CONGESTION: "congestion", BUSIEST: "busiest"}
+
 # Display settings: the span on screen, the colour threshold, the greatest value that leaves a
 # heatmap cell blank, and the leaderboard's headings.
 SHOWN_SPAN = 5 * MINUTE
@@ -106,23 +108,46 @@ def _recent(samples: DataFrame, now: datetime, seconds: int) -> DataFrame:
     return samples.where((time > now - timedelta(seconds=seconds)) & (time <= now))
 
 
+def _series_on_screen(samples: DataFrame, now: datetime) -> DataFrame:
+    """The ``total`` and ``mean`` of every panel's series at each of the steps shown at ``now``.
+
+    So few steps are shown that each sample is simply added to all that it counts for.
+    """
+    last_shown = epoch_seconds(now)
+    own_step = F.unix_seconds(ceil_time("scraped_at", SCRAPE_INTERVAL))
+    later_steps = by_metric(lambda metric: metric.width - SCRAPE_INTERVAL, PANELS)
+    first = F.greatest(own_step, F.lit(last_shown - SHOWN_SPAN))
+    last = F.least(own_step + later_steps, F.lit(last_shown))
+    return (
+        sensor_samples(_recent(samples, now, SHOWN_SPAN + max(metric.width for metric in PANELS)))
+        .where(F.col("metric").isin([metric.name for metric in PANELS]) & (first <= last))
+        .distinct()
+        .withColumn("step", F.explode(F.sequence(first, last, F.lit(SCRAPE_INTERVAL))))
+        .groupBy(*SERIES, F.timestamp_seconds("step").alias("step_time"))
+        .agg(F.sum("sample_value").alias("total"), F.avg("sample_value").alias("mean"))
+    )
+
+
 def refresh_dashboard(samples: DataFrame, output: str, now: datetime | None = None) -> DataFrame:
-    """Store all panels for the five minutes up to ``now``, in place of the last refresh."""
-    now = _refresh_time(samples, now)
-    on_screen = F.col("step_time").between(now - timedelta(seconds=SHOWN_SPAN), now)
-    panels = [
-        panel(_recent(samples, now, SHOWN_SPAN + metric.width))
-        .where(on_screen)
-        .selectExpr(f"'{name}' AS panel", "step_time", "sensor_id", f"{value} AS panel_value")
-        for name, panel, metric, value in (
-            ("volume", volume_panel, VOLUME, "vehicle_sum"),
-            ("speed", speed_panel, SPEED, "mean_speed"),
-            ("congestion", congestion_panel, CONGESTION, "congestion_sum"),
-            ("busiest", busiest_panel, BUSIEST, "vehicle_sum"),
-        )
-    ]
+    """Store all panels for the five minutes up to ``now``, in place of the last refresh.
+
+    The four panels share one scan of the recent samples.
+    """
+    # Sensors compete on the leaderboard only; on the other panels each is ranked by itself.
+    contest = F.expr("IF(panel = 'busiest', NULL, sensor_id)")
+    cells = (
+        _series_on_screen(samples, _refresh_time(samples, now))
+        .withColumn("panel", by_metric(PANELS.get, PANELS))
+        .groupBy("panel", "step_time", "sensor_id")
+        .agg(F.expr("IF(panel = 'speed', avg(mean), sum(total)) AS panel_value"))
+        .where(f"panel != 'congestion' OR panel_value > {BLANK_CELL}")
+        .withColumn("contest", contest)
+    )
+    order = [F.desc("panel_value"), "sensor_id"]
+    shown = top_per_group(cells, ["panel", "step_time", "contest"], order, BUSIEST_COUNT, "place")
     colour = F.when(F.col("panel") != "congestion", _colour("panel_value"))
-    return write_table(stack(panels).withColumn("band", colour), f"{output}/dashboard")
+    dashboard = shown.drop("contest", "place").withColumn("band", colour)
+    return write_table(dashboard, f"{output}/dashboard")
 
 
 def export_leaderboard(samples: DataFrame, output: str, now: datetime | None = None) -> DataFrame:

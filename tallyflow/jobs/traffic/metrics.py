@@ -6,7 +6,7 @@ whole, so a backfill and a stream that adds batch after batch share the same def
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,6 +80,11 @@ BUSIEST = Metric("busiest_sensor", 30 * MINUTE, _vehicles)
 METRICS = (VOLUME, SPEED, CONGESTION, SPEED_DROP, BUSIEST)
 
 
+def by_metric(choose: Callable[[Metric], object], metrics: Iterable[Metric] = METRICS) -> Column:
+    """The column or constant that ``choose`` gives for the metric named in a row's ``metric``."""
+    return F.coalesce(*[F.when(F.col("metric") == m.name, choose(m)) for m in metrics])
+
+
 def _as_totals(readings: DataFrame) -> DataFrame:
     return readings.selectExpr(
         "*",
@@ -114,20 +119,35 @@ def window_totals(readings: DataFrame, metric: Metric) -> DataFrame:
     return add_totals(windowed.where("window_start IS NOT NULL"))
 
 
+def _per_metric(readings: DataFrame) -> DataFrame:
+    """Each reading as partial totals, once for every ``metric`` in which it counts."""
+    windows = [F.struct(F.lit(m.name).alias("metric"), _window_start(m)) for m in METRICS]
+    fanned_out = _as_totals(readings).select("*", F.inline(F.array(*windows)))
+    return fanned_out.where("window_start IS NOT NULL")
+
+
+def _half_hour() -> Column:
+    return floor_time("event_time", BUSIEST.width)
+
+
 def all_metric_totals(readings: DataFrame) -> DataFrame:
     """The totals of all five metrics, from one shuffle of the readings instead of five.
 
     Every window lies within a half hour, and a sensor has at most 1,800 readings in one. So the
     readings are shuffled by sensor and half hour, and only then fanned out to their windows.
     """
-    windows = [F.struct(F.lit(m.name).alias("metric"), _window_start(m)) for m in METRICS]
-    together = readings.withColumn("half_hour", floor_time("event_time", BUSIEST.width))
-    windowed = (
-        _as_totals(together.repartition("sensor_id", "half_hour"))
-        .select("*", F.inline(F.array(*windows)))
-        .where("window_start IS NOT NULL")
-    )
-    return add_totals(windowed, ["metric", *WINDOW_KEY, "half_hour"]).drop("half_hour")
+    together = readings.withColumn("half_hour", _half_hour()).repartition("sensor_id", "half_hour")
+    return add_totals(_per_metric(together), ["metric", *WINDOW_KEY, "half_hour"]).drop("half_hour")
+
+
+def recent_metric_totals(readings: DataFrame) -> DataFrame:
+    """Partial totals that cover each gauge's latest window, for ``latest_metric_totals``.
+
+    That window lies in the sensor's last half hour with congested readings, or its last with
+    other readings. Each task drops the earlier ones, so a backlog is never shuffled.
+    """
+    newest_first = Window.partitionBy("sensor_id", is_congested()).orderBy(_half_hour().desc())
+    return _per_metric(readings.withColumn("age", F.rank().over(newest_first)).where("age = 1"))
 
 
 def latest_metric_totals(totals: DataFrame) -> DataFrame:
@@ -139,10 +159,6 @@ def latest_metric_totals(totals: DataFrame) -> DataFrame:
 
 def metric_values(totals: DataFrame) -> DataFrame:
     """Turn totals that are labelled with their metric into that metric's value."""
-
-    def by_metric(choose: Callable[[Metric], Column | int]) -> Column:
-        return F.coalesce(*[F.when(F.col("metric") == m.name, choose(m)) for m in METRICS])
-
     return totals.select(
         "metric",
         *WINDOW_KEY,

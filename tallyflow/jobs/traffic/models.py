@@ -16,7 +16,7 @@ from tallyflow.jobs.evaluation import Evaluation
 from tallyflow.jobs.traffic.metrics import VOLUME, WINDOW_KEY, window_totals
 from tallyflow.jobs.traffic.readings import LEVELS, READING_KEY, is_congested, level_name
 from tallyflow.operators.profile import moments
-from tallyflow.operators.timeseries import trailing
+from tallyflow.operators.timeseries import Trailing, trailing
 from tallyflow.plans.staging import materialize
 
 log = logging.getLogger(__name__)
@@ -114,13 +114,13 @@ def forecast_volume(readings: DataFrame) -> tuple[DataFrame, Evaluation]:
     windows = materialize(totals.select(*WINDOW_KEY, "readings", "vehicles"))
     one, three, twelve = (count * VOLUME.width + 1 for count in (1, 3, 12))
     history = {
-        "previous_count": (F.sum("vehicles"), one),
-        "previous_readings": (F.sum("readings"), one),
-        "recent_vehicles": (F.avg("vehicles"), three),
-        "recent_readings": (F.avg("readings"), three),
-        "hourly_vehicles": (F.avg("vehicles"), twelve),
-        "hourly_readings": (F.avg("readings"), twelve),
-        "full_readings": (F.max("readings"), twelve),
+        "previous_count": Trailing(F.sum("vehicles"), one),
+        "previous_readings": Trailing(F.sum("readings"), one),
+        "recent_vehicles": Trailing(F.avg("vehicles"), three),
+        "recent_readings": Trailing(F.avg("readings"), three),
+        "hourly_vehicles": Trailing(F.avg("vehicles"), twelve),
+        "hourly_readings": Trailing(F.avg("readings"), twelve),
+        "full_readings": Trailing(F.max("readings"), twelve),
     }
     examples = materialize(
         trailing(windows, ["sensor_id"], "window_start", history, include_current=False)

@@ -17,7 +17,7 @@ from tallyflow.jobs.traffic.metrics import (
 )
 from tallyflow.jobs.traffic.readings import READING_KEY, is_congested, level_name
 from tallyflow.operators.ordered import consecutive_runs
-from tallyflow.operators.timeseries import trailing
+from tallyflow.operators.timeseries import Trailing, TrailingTotal, trailing
 
 SPEED_PERCENTILES = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
 RANK_ERROR = 0.001
@@ -26,9 +26,9 @@ RANK_ERROR = 0.001
 def trailing_metrics(readings: DataFrame) -> DataFrame:
     """Each reading with its sensor's vehicles over 30 minutes and mean speed over 10."""
     aggregates = {
-        "vehicles_30m": (F.sum("vehicle_count"), BUSIEST.width),
-        "readings_30m": (F.count("*"), BUSIEST.width),
-        "speed_10m": (F.avg("average_speed"), SPEED.width),
+        "vehicles_30m": TrailingTotal(F.sum("vehicle_count"), BUSIEST.width),
+        "readings_30m": TrailingTotal(F.count("*"), BUSIEST.width),
+        "speed_10m": Trailing(F.avg("average_speed"), SPEED.width),
     }
     with_ranges = trailing(readings, ["sensor_id"], "event_time", aggregates)
     return with_ranges.select(*READING_KEY, *aggregates)
@@ -39,7 +39,7 @@ def ordered_speed_drops(readings: DataFrame) -> DataFrame:
 
     Fixed windows miss a drop across their border and take a rise for a drop; this does neither.
     """
-    peak = {"earlier_peak": (F.max("average_speed"), SPEED_DROP.width)}
+    peak = {"earlier_peak": Trailing(F.max("average_speed"), SPEED_DROP.width)}
     ratio = drop_ratio(F.col("earlier_peak"), F.col("average_speed"))
     return (
         trailing(readings, ["sensor_id"], "event_time", peak, include_current=False)

@@ -139,7 +139,7 @@ def traffic_metrics_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def traffic_gauge_exposition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sensor's latest gauges, as the lines of text that a metric collector reads."""
-    latest = metrics.latest_metric_totals(metrics.all_metric_totals(_readings(spark, sf_dir)))
+    latest = metrics.latest_metric_totals(metrics.recent_metric_totals(_readings(spark, sf_dir)))
     return expose_gauges(metrics.gauge_values(latest), scratch_path(spark, "gauges"))
 
 

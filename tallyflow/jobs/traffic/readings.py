@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.functions.json_objects import decode_object, encode_object
 from tallyflow.functions.numbers import finite
 from tallyflow.functions.times import MINUTE, parse_time, utc_text
 from tallyflow.operators.quality import first_broken_rule, split_by_reason
 from tallyflow.operators.ranking import first_per_key
 from tallyflow.plans.staging import with_columns_once
+from tallyflow.sinks.bus import encode_payload
+from tallyflow.sources.bus import decode_payloads
 
 # The fields of a sensor's JSON message, in the order in which it writes them.
 PAYLOAD = {
@@ -36,7 +37,7 @@ READINGS = {
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add the payload's fields, ``event_time`` and, to an invalid message, a ``reason``."""
-    parsed = with_columns_once(messages, fields=decode_object(F.col("payload"), PAYLOAD))
+    parsed = decode_payloads(messages, PAYLOAD)
     timed = with_columns_once(parsed, event_time=parse_time(F.col("fields.timestamp"), "T"))
     reason = first_broken_rule(
         {
@@ -95,15 +96,12 @@ def to_messages(readings: DataFrame) -> DataFrame:
             "average_speed": F.bround(F.col("average_speed").cast("double"), 2),
         }
     )
-    return fields.select(
-        F.col("sensor_id").alias("msg_key"), encode_object(*PAYLOAD).alias("payload")
-    )
+    return fields.select(F.col("sensor_id").alias("msg_key"), encode_payload(*PAYLOAD))
 
 
 def from_messages(published: DataFrame) -> DataFrame:
     """What a consumer decodes from ``to_messages``, with the speed exactly as it was written."""
-    fields = decode_object(F.col("payload"), PAYLOAD | {"average_speed": "double"})
-    return with_columns_once(published, fields=fields).select(
+    return decode_payloads(published, PAYLOAD | {"average_speed": "double"}).select(
         "fields.sensor_id",
         parse_time(F.col("fields.timestamp"), "T").alias("event_time"),
         *[f"fields.{name}" for name in READING_VALUES],

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.plans.staging import materialize
 
+# Up to the count in this setting, Spark cuts each group short before it shuffles the rows.
+EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def _pick(
     choose: Callable[..., Column],
@@ -46,8 +49,15 @@ def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+    def top(candidates: DataFrame, *groups: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING)):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = top(by_task, *keys, "_task").drop("_task", rank)
+    return top(rows, *keys)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

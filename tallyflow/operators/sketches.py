@@ -27,8 +27,12 @@ def frequent_items(rows: DataFrame, item: Column, share: float) -> DataFrame:
         rows.select(sketch_shard(), item.alias("item"))
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(item, {size}) AS sketch"), F.expr("count(*) AS seen"))
-        .selectExpr(f"approx_top_k_combine(sketch, {size}) AS sketch", "sum(seen) AS row_count")
-        .where("row_count > 0")
+        # Without a key, a task that has no rows would emit an empty sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"),
+            F.expr("sum(seen) AS row_count"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "row_count")
         .where(F.col("count") >= 0.75 * share * F.col("row_count"))
         .withColumnRenamed("count", "estimated_count")

@@ -8,6 +8,7 @@ All durations are in seconds.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,33 @@ from tallyflow.operators.ranking import latest_per_key
 BLOCK = 4 * HOUR
 
 
+@dataclass(frozen=True)
+class Trailing:
+    """An aggregate over the range (t - reach, t]. Spark computes it afresh for every row."""
+
+    aggregate: Column
+    reach: int
+
+    def over(self, by_second: WindowSpec, end: int = 0) -> Column:
+        """The aggregate in a window ordered by second, with the range ending at t + ``end``."""
+        return self.aggregate.over(by_second.rangeBetween(1 - self.reach, end))
+
+
+class TrailingTotal(Trailing):
+    """A count or a sum of integers, as the difference of two running totals.
+
+    Its cost does not grow with the range. It is not for floating-point sums, in which values
+    from before the range would leave dust.
+    """
+
+    def over(self, by_second: WindowSpec, end: int = 0) -> Column:
+        until_end, until_start = (
+            F.zeroifnull(self.aggregate.over(by_second.rangeBetween(Window.unboundedPreceding, to)))
+            for to in (end, -self.reach)
+        )
+        return until_end - until_start
+
+
 def _into_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
     """Each row, once for every block within ``reach`` seconds from its whole-second time."""
     second = F.col("_second")
@@ -58,20 +86,16 @@ def trailing(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    aggregates: Mapping[str, tuple[Column, int]],
+    aggregates: Mapping[str, Trailing],
     include_current: bool = True,
 ) -> DataFrame:
-    """Add to each row aggregates over its key's rows in the range (t - reach, t].
+    """Add to each row, under the given names, aggregates over its key's latest rows.
 
-    ``aggregates`` maps a new column's name to an aggregate and its reach. Times are whole
-    seconds. Without ``include_current`` the range stops short of t.
+    Times are whole seconds. Without ``include_current`` the ranges stop short of the row's time.
     """
     end = 0 if include_current else -1
-    columns = {
-        name: aggregate.over(_in_block(keys).rangeBetween(1 - reach, end))
-        for name, (aggregate, reach) in aggregates.items()
-    }
-    longest = max(reach for _, reach in aggregates.values())
+    columns = {name: aggregate.over(_in_block(keys), end) for name, aggregate in aggregates.items()}
+    longest = max(aggregate.reach for aggregate in aggregates.values())
     return _without_copies(_into_blocks(rows, time, longest).withColumns(columns))
 
 
@@ -81,17 +105,16 @@ def sum_over_time(
     """The ``total`` and number of ``samples`` in (t - reach, t] at every ``step_time`` t.
 
     Steps are the multiples of ``step`` with a sample in range. Samples are first summed per
-    step, so the shuffle carries each step once however long the range is. Each range is summed
-    afresh: a difference of running totals would leave floating-point dust at thresholds.
+    step, so the shuffle carries each step once however long the range is.
     """
     cells = samples.groupBy(*keys, ceil_time(time, step).alias("step_time")).agg(
         F.sum(value).alias("total"), F.count(value).alias("samples")
     )
-    in_range = _in_block(keys).rangeBetween(1 - reach, 0)
     sums = {
-        name: F.sum(F.when(~F.col("_is_repeat"), F.col(name))).over(in_range)
-        for name in ("total", "samples")
+        "total": Trailing(F.expr("sum(IF(_is_repeat, 0, total))"), reach),
+        "samples": TrailingTotal(F.expr("sum(IF(_is_repeat, 0, samples))"), reach),
     }
+    sums = {name: aggregate.over(_in_block(keys)) for name, aggregate in sums.items()}
     return _without_copies(_held(cells, keys, reach, step).withColumns(sums)).drop("_is_repeat")
 
 

@@ -19,13 +19,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def fills_cores(rows: DataFrame) -> bool:
+    """Whether an input is large enough for its scan to give every core a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    An input large enough to fill the cores by itself is left alone, so this never shuffles more
-    than a few megabytes per core.
+    An input that fills the cores by itself is left alone, so this never shuffles more than a few
+    megabytes per core.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if fills_cores(rows):
         return rows
-    return rows.repartition(cores, *unique_key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there already is one."""
     file_system, location = _locate(spark, path)

@@ -21,15 +21,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The names that Spark gives to its part files, markers and checksums.
-OUTPUT_FILES = "{part-*,_*,.*}"
+# The names that Spark gives to its part files, markers, checksums and unfinished work.
+OUTPUT_FILES = "{part-[0-9]*,.part-[0-9]*.crc,_SUCCESS,._SUCCESS.crc,_temporary,__magic*}"
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at the path, but never anybody's other files."""
     entries = partial(storage.count_entries, rows.sparkSession, path)
-    if entries("*") > entries(OUTPUT_FILES):
-        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+    if storage.is_file(rows.sparkSession, path) or entries("*") > entries(OUTPUT_FILES):
+        raise FileExistsError(f"{path} is not just the output of a job, so it is not replaced")
     return rows.write.mode("overwrite")
 
 

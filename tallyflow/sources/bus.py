@@ -7,10 +7,13 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.schemas import TRAFFIC_MESSAGES
-from tallyflow.sources.tables import stream_parquet
+from tallyflow.plans.sizing import fills_cores
+from tallyflow.plans.staging import with_columns_once
+from tallyflow.schemas import TRAFFIC_MESSAGES, Schema, ddl
+from tallyflow.sources.tables import read_if_written, stream_parquet
 
 PARTITION_BITS = 16
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def kafka_topic(location: str) -> tuple[str, str] | None:
@@ -42,12 +45,19 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """Follow a topic from its latest offsets, or a folder from its first file."""
-    topic = kafka_topic(location)
-    if topic is None:
-        return stream_parquet(spark, location, TRAFFIC_MESSAGES, **options)
-    settings = {**subscription(*topic), "startingOffsets": "latest", **options}
-    return from_kafka(spark.readStream.format("kafka").options(**settings).load())
+    """Follow a topic from its latest offsets, or a folder from its first file.
+
+    All cores share the parsing: a busy bus partition is cut into ranges of offsets, and the
+    messages of a folder that holds little at the start are dealt out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if topic := kafka_topic(location):
+        settings = {**subscription(*topic), "startingOffsets": "latest", "minPartitions": cores}
+        return from_kafka(spark.readStream.format("kafka").options(**settings | options).load())
+    messages = stream_parquet(spark, location, TRAFFIC_MESSAGES, **options)
+    if fills_cores(read_if_written(spark, location, TRAFFIC_MESSAGES)):
+        return messages
+    return messages.repartition(cores, "message_id")
 
 
 def read_payloads(spark: SparkSession, location: str) -> DataFrame:
@@ -57,3 +67,17 @@ def read_payloads(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema("msg_key string, payload string").parquet(location)
     records = spark.read.format("kafka").options(**subscription(*topic)).load()
     return from_kafka(records).select("msg_key", "payload")
+
+
+def decode_payloads(messages: DataFrame, schema: Schema) -> DataFrame:
+    """Add the struct ``fields``, which is null unless the ``payload`` is exactly one JSON object.
+
+    A field of the wrong type is null on its own. Plain ``from_json`` ignores text after the
+    object and cannot tell ``{}`` from garbage; reading the payload as the first of two array
+    elements settles both within the one parse.
+    """
+    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    elements = F.from_json(listed, f"array<struct<{ddl(schema)}>>", STRICT_JSON)
+    fields = F.expr("IF(size(_elements) = 2 AND _elements[1] IS NULL, _elements[0], NULL)")
+    parsed = with_columns_once(messages, _elements=elements)
+    return parsed.select(*messages.columns, fields.alias("fields"))

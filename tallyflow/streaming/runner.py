@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +15,7 @@ from tallyflow.sinks.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
-POLL_SECONDS = 1
+POLL_SECONDS = 5
 
 # These apply to a stream unless the session has a value of its own.
 STREAM_DEFAULTS = {
@@ -46,13 +46,26 @@ class StreamRun:
     interval: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamReport:
-    """What streams did in their recent batches; Spark remembers 100 unless told otherwise."""
-
-    batches: int
-    input_rows: int
-    late_rows: int
+    """What streams have done since they were started."""
+
+    batches: int = 0
+    input_rows: int = 0
+    late_rows: int = 0
+    _last_batch: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        """Count and log the batches that the stream has finished since the last call."""
+        for batch in query.recentProgress:
+            if batch.numInputRows and batch.batchId > self._last_batch.get(query.id, -1):
+                self._last_batch[query.id] = batch.batchId
+                read = batch.numInputRows
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                log.info("Batch %d read %d rows and dropped %d as late", batch.batchId, read, late)
+                self.batches += 1
+                self.input_rows += read
+                self.late_rows += late
 
 
 @contextmanager
@@ -110,25 +123,15 @@ def start_appends(stream: DataFrame, name: str, run: StreamRun) -> StreamingQuer
 
 def wait_for(*queries: StreamingQuery) -> StreamReport:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    report = StreamReport()
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            for query in tuple(running):
+                if query.awaitTermination(POLL_SECONDS):
+                    running.remove(query)
+                report.catch_up(query)
     finally:
         for query in running:
             query.stop()
-
-    batches = [batch for query in queries for batch in query.recentProgress if batch.numInputRows]
-    states = [state for batch in batches for state in batch.stateOperators]
-    report = StreamReport(
-        batches=len(batches),
-        input_rows=sum(batch.numInputRows for batch in batches),
-        late_rows=sum(state.numRowsDroppedByWatermark for state in states),
-    )
-    log.info(
-        "Read %d rows in %d batches and dropped %d as late",
-        report.input_rows,
-        report.batches,
-        report.late_rows,
-    )
     return report
