@@ -11,28 +11,42 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyflow import schemas
+from tallyflow.jobs.activity import catalog, events, usage
 from tallyflow.jobs.activity import queries as activity
-from tallyflow.jobs.cricket import extract, rivalry
+from tallyflow.jobs.cricket import extract, rivalry, teams
 from tallyflow.jobs.cricket import queries as cricket
 from tallyflow.jobs.forum import posts, vocabulary
 from tallyflow.jobs.forum import queries as forum
 from tallyflow.jobs.landing import area
 from tallyflow.jobs.landing import queries as landing
-from tallyflow.jobs.market import collection
+from tallyflow.jobs.market import bars, collection
 from tallyflow.jobs.market import queries as market
-from tallyflow.jobs.monitoring import panels
+from tallyflow.jobs.monitoring import panels, samples
 from tallyflow.jobs.monitoring import queries as monitoring
 from tallyflow.jobs.summaries import MISSING_MARKS, summarise_csv, write_summary
+from tallyflow.jobs.traffic import metrics, readings, streams
 from tallyflow.jobs.traffic import queries as traffic
-from tallyflow.jobs.traffic import streams
 from tallyflow.jobs.traffic.exposition import expose_gauges
 from tallyflow.session import build_session
+from tallyflow.sinks.bus import publish
 from tallyflow.sinks.files import write_csv, write_table
+from tallyflow.sources.bus import stream_messages
 from tallyflow.sources.csv_files import read_files
-from tallyflow.sources.tables import read_table, read_word_lists
-from tallyflow.streaming.runner import StreamRun
+from tallyflow.sources.tables import read_table, read_word_lists, stream_parquet
+from tallyflow.streaming.runner import StreamRun, wait_for
 
 QUERY_MODULES = (traffic, monitoring, landing, activity, market, cricket, forum)
+METRICS = {metric.name: metric for metric in metrics.METRICS}
+
+# The tables that grow load by load: the columns of a load, and the job that merges one in.
+MERGES = {
+    "events": (schemas.ACTIVITY_LOGS, events.refile),
+    "catalog": (schemas.CONTENT_METADATA, catalog.upsert_snapshots),
+    "bars": (schemas.PRICE_HISTORY, bars.upsert_fetches),
+}
+
+Job = Callable[[SparkSession, Namespace], None]
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -45,10 +59,72 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.output, args.interval)
+
+
 def _gauges(spark: SparkSession, args: Namespace) -> None:
     """Keep every sensor's five traffic gauges current from the message stream."""
-    run = StreamRun(args.checkpoint, args.output, args.interval)
-    streams.run_gauge_job(spark, args.source, run, args.log_changes)
+    streams.run_gauge_job(spark, args.source, _stream_run(args), args.log_changes)
+
+
+def _readings(spark: SparkSession, args: Namespace) -> None:
+    """Store the message stream's valid readings once each, and quarantine invalid messages."""
+    wait_for(*streams.start_clean_readings(stream_messages(spark, args.source), _stream_run(args)))
+
+
+def _windows(spark: SparkSession, args: Namespace) -> None:
+    """Keep the totals of every window of one traffic metric from the message stream."""
+    messages = stream_messages(spark, args.source)
+    wait_for(streams.start_window_totals(messages, METRICS[args.metric], _stream_run(args)))
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert whenever the message stream shows a sensor's speed halving."""
+    messages = stream_messages(spark, args.source)
+    wait_for(streams.start_speed_drop_alerts(messages, _stream_run(args)))
+
+
+def _busiest(spark: SparkSession, args: Namespace) -> None:
+    """Rank the three busiest sensors of every half hour from the message stream."""
+    wait_for(streams.start_busiest_sensors(stream_messages(spark, args.source), _stream_run(args)))
+
+
+def _latest_samples(spark: SparkSession, args: Namespace) -> None:
+    """Keep the newest sample of every monitored series as samples arrive."""
+    arriving = stream_parquet(spark, args.source, schemas.METRIC_SAMPLES)
+    wait_for(samples.start_latest_samples(arriving, _stream_run(args)))
+
+
+def _category_hours(spark: SparkSession, args: Namespace) -> None:
+    """Count events and plays per hour and content category as activity logs arrive."""
+    logs = stream_parquet(spark, args.source, schemas.ACTIVITY_LOGS)
+    snapshots = read_table(spark, args.data, "content_metadata")
+    wait_for(usage.start_category_hours(logs, snapshots, _stream_run(args)))
+
+
+def _batting_profile(spark: SparkSession, args: Namespace) -> None:
+    """Keep each team's numeric profile current as deliveries arrive."""
+    deliveries = stream_parquet(spark, args.source, schemas.CRICKET_DELIVERIES)
+    wait_for(teams.start_batting_profile(deliveries, _stream_run(args)))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the history of all five traffic metrics from the stored messages."""
+    messages = read_table(spark, args.data, "traffic_messages")
+    metrics.backfill_metrics(readings.clean_readings(messages), args.output)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the stored messages' clean readings to a folder or kafka://host:port/topic."""
+    messages = read_table(spark, args.data, "traffic_messages")
+    publish(readings.to_messages(readings.clean_readings(messages)), args.output)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a load of activity logs, catalog snapshots or price fetches into its stored table."""
+    schema, merge = MERGES[args.table]
+    merge(spark.read.schema(schemas.ddl(schema)).parquet(args.load), args.output)
 
 
 def _expose(spark: SparkSession, args: Namespace) -> None:
@@ -58,9 +134,9 @@ def _expose(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the data of the dashboard's panels and its leaderboard."""
-    samples = read_table(spark, args.data, "metric_samples")
-    panels.refresh_dashboard(samples, args.output, args.now)
-    panels.export_leaderboard(samples, args.output, args.now).show()
+    stored = read_table(spark, args.data, "metric_samples")
+    panels.refresh_dashboard(stored, args.output, args.now)
+    panels.export_leaderboard(stored, args.output, args.now).show()
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -110,20 +186,33 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None], reads_tables=False):
+    def command(name: str, run: Job, reads_tables: bool = False, is_stream: bool = False):
         job = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        job.add_argument("--output", required=True, help="folder to keep the job's results in")
+        option = job.add_argument
+        option("--output", required=True, help="where to keep the job's results")
         if reads_tables:
-            job.add_argument("--data", required=True, help="folder of the stored Parquet tables")
-        return job.add_argument
-
-    option = command("gauges", _gauges)
-    option("--source", required=True, help="kafka://host:port/topic, or a folder of messages")
-    option("--checkpoint", required=True, help="shared folder for the stream's progress")
-    option("--interval", help="run until stopped, with a batch every e.g. '15 seconds'")
+            option("--data", required=True, help="folder of the stored Parquet tables")
+        if is_stream:
+            option("--source", required=True, help="Parquet folder, or a topic of messages")
+            option("--checkpoint", required=True, help="shared folder for the stream's progress")
+            option("--interval", help="run until stopped, with a batch every e.g. '15 seconds'")
+        return option
+
+    option = command("gauges", _gauges, is_stream=True)
     option("--log-changes", action="store_true", help="log the gauges that each batch changes")
 
+    option = command("windows", _windows, is_stream=True)
+    option("metric", choices=METRICS)
+
+    command("readings", _readings, is_stream=True)
+    command("alerts", _alerts, is_stream=True)
+    command("busiest", _busiest, is_stream=True)
+    command("latest-samples", _latest_samples, is_stream=True)
+    command("category-hours", _category_hours, is_stream=True, reads_tables=True)
+    command("batting-profile", _batting_profile, is_stream=True)
+    command("backfill", _backfill, reads_tables=True)
+    command("publish", _publish, reads_tables=True)
     command("expose", _expose)
 
     option = command("dashboard", _dashboard, reads_tables=True)
@@ -135,6 +224,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--metadata", help="file, folder or pattern of content-metadata CSV")
     option("--run-no", type=int, help="number of the delivery; default: the day's next")
 
+    option = command("merge", _merge)
+    option("table", choices=MERGES)
+    option("--load", required=True, help="Parquet file or folder; logs must be whole landing days")
+
     option = command("prices", _prices, reads_tables=True)
     option("--sectors", nargs="*", default=collection.SECTORS, help="whose funds to collect")
     option("--as-of", type=date.fromisoformat, help="default: the last trading day")

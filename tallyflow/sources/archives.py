@@ -8,7 +8,6 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
-from functools import partial
 from typing import IO
 
 import pyarrow as pa
@@ -22,7 +21,9 @@ from tallyflow.functions.delimited import RECORD
 # The helpers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PART_BYTES = 16 * 1024 * 1024
+# Spark reads 4,096 rows of a table at a time, so parts must be small to be read back safely.
+PART_BYTES = 32 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
 
 MEMBER_PARTS = pa.schema(
     {
@@ -57,7 +58,7 @@ def unpack(archives: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
                 for row in _archive_parts(archive.as_py(), part_bytes):
                     rows.append({"file_id": file_id.as_py(), **row})
                     held += len(row.get("content", b""))
-                    if held >= part_bytes:
+                    if held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, MEMBER_PARTS)
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, MEMBER_PARTS)
@@ -100,16 +101,14 @@ def _archive_parts(content: bytes, part_bytes: int) -> Iterator[dict]:
 
 
 def _digest(member: IO[bytes]) -> dict:
-    digest, size = hashlib.sha256(), 0
-    for block in iter(partial(member.read, PART_BYTES), b""):
-        digest.update(block)
-        size += len(block)
-    return {"size_bytes": size, "sha256": digest.hexdigest()}
+    digest = hashlib.file_digest(member, "sha256")
+    return {"size_bytes": member.tell(), "sha256": digest.hexdigest()}
 
 
 def _parts(member: IO[bytes], part_bytes: int, is_csv: bool) -> Iterator[bytes]:
     pending = member.read(part_bytes)
-    for block in iter(partial(member.read, part_bytes), b""):
+    # Reads double while one record outgrows them, so a long record is not rescanned often.
+    while block := member.read(max(part_bytes, len(pending) - part_bytes)):
         cut = _WHOLE_RECORDS.match(pending).end() if is_csv else len(pending)
         if cut:
             yield pending[:cut]

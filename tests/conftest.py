@@ -50,6 +50,13 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure) -> None:
+    """Treat every table as too large to broadcast, and leave uneven keys to the operators."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def tables(tmp_path_factory) -> Callable[[str], str]:
     """The folder of a set of tables: a scale such as ``sf0.001``, or ``odd``, or ``empty``."""

@@ -87,7 +87,26 @@ SQL_OF = {
     forum.community_top_terms: forum_sql.COMMUNITY_TERMS,
 }
 
+WITH_JOINS = (
+    traffic.traffic_feed_quality,
+    traffic.traffic_late_arrivals,
+    traffic.profile_readings_by_sensor,
+    activity.activity_with_content,
+    activity.activity_orphan_content,
+    activity.activity_sessions,
+    market.collect_price_history,
+    market.sponsor_returns_after_rivalry,
+    cricket.rivalry_deliveries,
+    cricket.head_to_head_records,
+    forum.post_collocations,
+)
+
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+
+@pytest.mark.parametrize("query", WITH_JOINS, ids=lambda query: query.__name__)
+def test_query_matches_sql_when_no_side_can_be_broadcast(spark, tables, no_broadcasts, query):
+    assert_matches_sql(query(spark, tables("odd")), SQL_OF[query], tables("odd"))
