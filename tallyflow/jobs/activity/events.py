@@ -70,6 +70,9 @@ def refile(logs: DataFrame, output: str) -> None:
     Only the event days that the logs touch are read and rewritten. An event remembers its copies
     per landing day, so days can come in any order, or twice. Rows without a real time go to
     ``quarantine``, filed by landing day.
+
+    Folders are not swapped atomically. After a stop in that last step, refile all landing days
+    that have events on the affected days.
     """
     timed, untimed = _judged(logs)
     run_together(

@@ -10,7 +10,7 @@ from tallyflow.operators.profile import describe_as_text
 from tallyflow.operators.quality import normalize_missing
 from tallyflow.plans.staging import scratch_path
 from tallyflow.sources.tables import read_table, read_word_lists
-from tallyflow.streaming.replay import scratch_run, unordered_stream
+from tallyflow.streaming.replay import replay_table, scratch_run
 from tallyflow.streaming.runner import wait_for
 
 
@@ -86,7 +86,7 @@ def approx_weekly_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_activity_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly events and plays per category, after the logs arrived in several batches."""
     run = scratch_run(spark, "category-hours")
-    arriving = unordered_stream(_logs(spark, sf_dir))
+    arriving = replay_table(spark, sf_dir, "activity_logs")
     wait_for(usage.start_category_hours(arriving, _snapshots(spark, sf_dir), run))
     return usage.category_hours_table(spark, run.output).read()
 

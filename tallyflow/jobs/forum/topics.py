@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from tallyflow.operators.terms import count_terms_and_texts
 from tallyflow.plans.staging import materialize
 
-TOPICS = 8
+# More than a forum is likely to have: spare topics stay small, but too few get merged.
+TOPICS = 16
 MAIN_WORDS = 10
 SEED = 7
 
 # The model is a table of TOPICS by VOCABULARY weights, whatever the size of the forum.
-VOCABULARY = 2_000
+VOCABULARY = 5_000
 
 # Together the updates make one pass over a large forum, and several over a small one.
-UPDATES = 20
-LEAST_POSTS_PER_UPDATE = 2_000
+UPDATES = 12
+LEAST_POSTS_PER_UPDATE = 1_000
 
 
 def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOPICS) -> DataFrame:
@@ -42,10 +43,10 @@ def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOP
         )
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    counted = counter.transform(texts)
-    share = min(1.0, max(1 / UPDATES, LEAST_POSTS_PER_UPDATE / texts.count()))
+    with_words = texts.where("size(tokens) > 0")
+    share = min(1.0, max(1 / UPDATES, LEAST_POSTS_PER_UPDATE / with_words.count()))
     learner = LDA(k=topics, maxIter=UPDATES, subsamplingRate=share, learningOffset=1, seed=SEED)
-    model = learner.fit(counted)
+    model = learner.fit(counter.transform(with_words))
 
     main_words = [
         ", ".join(vocabulary[index] for index in (-weights).argsort()[:MAIN_WORDS])
@@ -54,7 +55,7 @@ def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOP
     topic_share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic_no = (F.array_position("shares", topic_share) - 1).cast("int")
     return (
-        model.transform(counted)
+        model.transform(counter.transform(texts))
         .withColumn("shares", vector_to_array("topicDistribution"))
         .select(
             "post_id",

@@ -140,7 +140,8 @@ def _replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
 
 
 def landing_report(spark: SparkSession, root: str) -> DataFrame:
-    """What the landing area holds for each data set and day, counted from the stored rows."""
+    """What each data set and day holds, counted from the stored rows, and in which ``folder``."""
+    day_folders = [F.concat(F.lit(f"{name}="), name) for name in DAY]
     rows = []
     for dataset in LAYOUTS:
         good = read_landed(spark, root, dataset).withColumn("dataset", F.lit(dataset))
@@ -157,4 +158,5 @@ def landing_report(spark: SparkSession, root: str) -> DataFrame:
             F.count_distinct("content_id").alias("content_ids"),
         )
         .where("run_no IS NOT NULL")
+        .withColumn("folder", F.concat_ws("/", F.lit(root), "dataset", *day_folders))
     )

@@ -24,7 +24,7 @@ def land_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the landing area holds, per data set and day, after landing every delivered run."""
     root = scratch_path(spark, "landing")
     area.land_files(read_table(spark, sf_dir, "source_files"), root)
-    return area.landing_report(spark, root)
+    return area.landing_report(spark, root).drop("folder")
 
 
 def quarantine_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +39,10 @@ def read_if_written(spark: SparkSession, path: str, schema: Schema) -> DataFrame
 
 def stream_parquet(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """The Parquet file or folder at the path as a stream that picks up each new file once."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    pattern = re.sub(r"\.parquet$", "{.parquet}", path)
-    return spark.readStream.schema(ddl(schema)).options(**options).parquet(pattern)
+    if storage.is_file(spark, path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(ddl(schema)).options(**options).parquet(path)
 
 
 def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:

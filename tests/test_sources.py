@@ -5,8 +5,11 @@ from random import Random
 
 import pytest
 
+from tallyflow.schemas import WORD_LISTS
 from tallyflow.sources import archives, bus, tables
 from tallyflow.sources.csv_files import csv_records
+from tallyflow.streaming.replay import replay_table
+from tallyflow.streaming.runner import StreamRun, start_appends, wait_for
 from tests.builders import at, csv_bytes, frame, write_tables, zip_bytes
 from tests.compare import assert_rows, rows_of
 
@@ -64,3 +67,18 @@ def test_word_lists_that_are_too_long_to_be_settings_are_refused(spark, tmp_path
     monkeypatch.setattr(tables, "MOST_SETTING_TERMS", 2)
     with pytest.raises(ValueError, match="settings"):
         tables.read_word_lists(spark, data_dir)
+
+
+@pytest.mark.parametrize("in_folders", [False, True], ids=["one file", "partitioned folder"])
+def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, in_folders):
+    rows = [(f"term{number}", f"list{number % 3}") for number in range(9)]
+    if in_folders:
+        entries = frame(spark, WORD_LISTS, rows).coalesce(1)
+        entries.write.partitionBy("list_name").parquet(str(tmp_path / "word_lists.parquet"))
+    else:
+        write_tables(tmp_path, word_lists=rows)
+
+    run = StreamRun(str(tmp_path / "progress"), str(tmp_path))
+    report = wait_for(start_appends(replay_table(spark, str(tmp_path), "word_lists"), "copy", run))
+    assert report.batches == 3
+    assert_rows(spark.read.parquet(str(tmp_path / "copy")), rows)
