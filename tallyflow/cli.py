@@ -63,49 +63,57 @@ def _stream_run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.output, args.interval)
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_messages(spark, args.source, **dict(args.option))
+
+
+def _arriving(spark: SparkSession, args: Namespace, schema: schemas.Schema) -> DataFrame:
+    return stream_parquet(spark, args.source, schema, **dict(args.option))
+
+
 def _gauges(spark: SparkSession, args: Namespace) -> None:
     """Keep every sensor's five traffic gauges current from the message stream."""
-    streams.run_gauge_job(spark, args.source, _stream_run(args), args.log_changes)
+    options = dict(args.option)
+    streams.run_gauge_job(spark, args.source, _stream_run(args), args.log_changes, **options)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> None:
     """Store the message stream's valid readings once each, and quarantine invalid messages."""
-    wait_for(*streams.start_clean_readings(stream_messages(spark, args.source), _stream_run(args)))
+    wait_for(*streams.start_clean_readings(_messages(spark, args), _stream_run(args)))
 
 
 def _windows(spark: SparkSession, args: Namespace) -> None:
     """Keep the totals of every window of one traffic metric from the message stream."""
-    messages = stream_messages(spark, args.source)
+    messages = _messages(spark, args)
     wait_for(streams.start_window_totals(messages, METRICS[args.metric], _stream_run(args)))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert whenever the message stream shows a sensor's speed halving."""
-    messages = stream_messages(spark, args.source)
-    wait_for(streams.start_speed_drop_alerts(messages, _stream_run(args)))
+    wait_for(streams.start_speed_drop_alerts(_messages(spark, args), _stream_run(args)))
 
 
 def _busiest(spark: SparkSession, args: Namespace) -> None:
     """Rank the three busiest sensors of every half hour from the message stream."""
-    wait_for(streams.start_busiest_sensors(stream_messages(spark, args.source), _stream_run(args)))
+    wait_for(streams.start_busiest_sensors(_messages(spark, args), _stream_run(args)))
 
 
 def _latest_samples(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest sample of every monitored series as samples arrive."""
-    arriving = stream_parquet(spark, args.source, schemas.METRIC_SAMPLES)
+    arriving = _arriving(spark, args, schemas.METRIC_SAMPLES)
     wait_for(samples.start_latest_samples(arriving, _stream_run(args)))
 
 
 def _category_hours(spark: SparkSession, args: Namespace) -> None:
     """Count events and plays per hour and content category as activity logs arrive."""
-    logs = stream_parquet(spark, args.source, schemas.ACTIVITY_LOGS)
+    logs = _arriving(spark, args, schemas.ACTIVITY_LOGS)
     snapshots = read_table(spark, args.data, "content_metadata")
     wait_for(usage.start_category_hours(logs, snapshots, _stream_run(args)))
 
 
 def _batting_profile(spark: SparkSession, args: Namespace) -> None:
     """Keep each team's numeric profile current as deliveries arrive."""
-    deliveries = stream_parquet(spark, args.source, schemas.CRICKET_DELIVERIES)
+    deliveries = _arriving(spark, args, schemas.CRICKET_DELIVERIES)
     wait_for(teams.start_batting_profile(deliveries, _stream_run(args)))
 
 
@@ -197,6 +205,14 @@ def build_parser() -> argparse.ArgumentParser:
             option("--source", required=True, help="Parquet folder, or a topic of messages")
             option("--checkpoint", required=True, help="shared folder for the stream's progress")
             option("--interval", help="run until stopped, with a batch every e.g. '15 seconds'")
+            option(
+                "--option",
+                nargs=2,
+                action="append",
+                default=[],
+                metavar=("NAME", "VALUE"),
+                help="an option of Spark's stream reader, such as maxOffsetsPerTrigger",
+            )
         return option
 
     option = command("gauges", _gauges, is_stream=True)

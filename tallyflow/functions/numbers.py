@@ -28,7 +28,7 @@ def parse_integer(text: Column, kind: str = "bigint") -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent."""
-    return finite(F.when(text.rlike(DECIMAL), text.try_cast("double")))
+    return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

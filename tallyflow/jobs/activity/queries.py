@@ -30,7 +30,11 @@ def _backlog_and_newest_day(landed: DataFrame) -> list[DataFrame]:
 
 
 def refile_activity_by_event_day(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table of events by event day, after all landing days were merged into it."""
+    """The table of events by event day, after all landing days were merged into it.
+
+    Logs land up to a week late and sometimes twice; here each event is found once, under its own
+    day.
+    """
     output = scratch_path(spark, "refiled")
     for load in _backlog_and_newest_day(_logs(spark, sf_dir)):
         events.refile(load, output)
@@ -38,7 +42,10 @@ def refile_activity_by_event_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def content_catalog_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored catalog, after all snapshots were merged into it."""
+    """The stored catalog, after all snapshots were merged into it.
+
+    One row per item, as last seen. An item that later snapshots lack stays in.
+    """
     output = scratch_path(spark, "catalog")
     for load in _backlog_and_newest_day(_snapshots(spark, sf_dir)):
         catalog.upsert_snapshots(load, output)
@@ -59,12 +66,18 @@ def profile_activity_by_landing_day(spark: SparkSession, sf_dir: str) -> DataFra
 
 
 def activity_with_content(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every log row with the content metadata of its landing day."""
+    """Every log row with the content metadata of its landing day.
+
+    A later change to the catalog never rewrites history, and rows for unknown content stay.
+    """
     return usage.with_content(_logs(spark, sf_dir), _snapshots(spark, sf_dir))
 
 
 def activity_orphan_content(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The content that is played but in no snapshot."""
+    """The content that is played but in no snapshot.
+
+    These are the gaps in the catalog, with the number of log rows and users that each affects.
+    """
     return usage.orphan_content(_logs(spark, sf_dir), _snapshots(spark, sf_dir))
 
 
@@ -84,7 +97,10 @@ def approx_weekly_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_activity_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly events and plays per category, after the logs arrived in several batches."""
+    """Hourly events and plays per category, after the logs arrived in several batches.
+
+    An event counts once, however late or often it is delivered.
+    """
     run = scratch_run(spark, "category-hours")
     arriving = replay_table(spark, sf_dir, "activity_logs")
     wait_for(usage.start_category_hours(arriving, _snapshots(spark, sf_dir), run))
@@ -92,16 +108,25 @@ def stream_activity_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def activity_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A summary of each user's sessions."""
+    """A summary of each user's sessions.
+
+    Several users can have the same session id, so there is a row per user and id.
+    """
     return sessions.user_sessions(_logs(spark, sf_dir))
 
 
 def shared_session_user_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The groups of users that shared session ids tie together."""
+    """The groups of users that shared session ids tie together.
+
+    Ties pass through other users too. Every user has a row, with the smallest id in its group.
+    """
     return sessions.user_groups(_logs(spark, sf_dir))
 
 
 def content_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Five unplayed items for each user, best first."""
+    """Five unplayed items for each user, best first.
+
+    The latest three days of plays are held out, and the hit share on them is logged.
+    """
     lists, _ = recommendations.recommend(_logs(spark, sf_dir))
     return lists

@@ -18,6 +18,7 @@ from tallyflow.jobs.activity.events import (
 )
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.relate import lookup
+from tallyflow.operators.sketches import DISTINCT_SKETCH_BITS, sketch_shard
 from tallyflow.plans.staging import materialize
 from tallyflow.sinks.keyed_table import KeyedTable
 from tallyflow.streaming.dedup import first_arrivals
@@ -26,9 +27,6 @@ from tallyflow.streaming.runner import StreamRun, start_upserts
 TOP_CONTENT_COUNT = 3
 WEEK_DAYS = 7
 
-# Exact up to 16,384 users, and about 0.8% standard error beyond.
-USER_SKETCH_BITS = 14
-
 CATEGORY_HOUR = ("hour_start", "category")
 CATEGORY_HOURS = {
     "hour_start": "timestamp",
@@ -110,12 +108,14 @@ def weekly_active_users(logs: DataFrame) -> DataFrame:
     """
     days = (
         timed_rows(logs.where("user_id IS NOT NULL"))
-        .groupBy(or_unknown("user_region"), event_day())
-        .agg(F.theta_sketch_agg("user_id", USER_SKETCH_BITS).alias("users"))
+        .groupBy(or_unknown("user_region"), event_day(), sketch_shard())
+        .agg(F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("users"))
+        .groupBy("user_region", "event_day")
+        .agg(F.hll_union_agg("users").alias("users"))
     )
     by_day = Window.partitionBy("user_region").orderBy(F.unix_date("event_day"))
-    week = F.theta_union_agg("users", USER_SKETCH_BITS).over(by_day.rangeBetween(1 - WEEK_DAYS, 0))
-    return days.withColumn("users_estimate", F.theta_sketch_estimate(week)).drop("users")
+    week = F.hll_union_agg("users").over(by_day.rangeBetween(1 - WEEK_DAYS, 0))
+    return days.withColumn("users_estimate", F.hll_sketch_estimate(week)).drop("users")
 
 
 def category_hours_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -14,11 +14,12 @@ from tallyflow.functions.delimited import decode_text, split_fields, split_recor
 from tallyflow.functions.names import distinct_names
 from tallyflow.jobs.cricket.rivalry import MATCH_HEADINGS, RIVALS, Teams, is_between
 from tallyflow.operators.relate import lookup, stack
+from tallyflow.plans.sizing import SMALLEST_SPLIT_BYTES
 from tallyflow.plans.staging import materialize, run_together
 from tallyflow.schemas import CRICKET_DELIVERIES, CRICKET_MATCHES, Schema
 from tallyflow.sinks.files import write_csv, write_table
 from tallyflow.sources.archives import csv_member_files, unpack
-from tallyflow.sources.csv_files import columns_by_heading, csv_records, fits_header
+from tallyflow.sources.csv_files import csv_records, fits_header, with_typed_fields
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,9 @@ class Member:
 
     def records(self, parts: DataFrame) -> DataFrame:
         """The typed records of all archives; ``skipped`` holds any of the wrong length as text."""
+        records = csv_records(csv_member_files(parts, self.name), [*self.headings.values()])
         return (
-            csv_records(csv_member_files(parts, self.name), [*self.headings.values()])
-            .withColumns(columns_by_heading(self.schema))
+            with_typed_fields(records, self.schema)
             .withColumn("skipped", F.when(~fits_header(), F.col("raw_text")))
             .select("file_id", "member_name", "skipped", *self.schema)
         )
@@ -60,8 +61,12 @@ DELIVERIES = Member("ODI_Match_Data.csv", CRICKET_DELIVERIES, {n: n for n in CRI
 
 
 def store_members(archives: DataFrame, output: str) -> DataFrame:
-    """Unpack all archives into the table ``members``, and return it."""
-    return write_table(unpack(archives), f"{output}/members")
+    """Unpack all archives into the table ``members``, and return it.
+
+    Its row groups are small, so that many tasks can share the parsing of one large member.
+    """
+    row_groups = {"parquet.block.size": SMALLEST_SPLIT_BYTES}
+    return write_table(unpack(archives), f"{output}/members", **row_groups)
 
 
 def _with_all_columns(parts: DataFrame, *members: Member) -> list[Member]:

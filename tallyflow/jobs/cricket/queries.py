@@ -26,19 +26,28 @@ def _deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def extract_rivalry_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rivalry's matches that were exported from the archives, with their ball counts."""
+    """The rivalry's matches that were exported from the archives, with their ball counts.
+
+    Matches and balls are both exported as CSV. A damaged archive is reported and skipped.
+    """
     archives = read_inbox(spark, sf_dir, "cricket")
     return extract.extract_rivalry(archives, scratch_path(spark, "rivalry"))
 
 
 def extract_archive_members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every member stored from the archives, and every archive that could not be read."""
+    """Every member stored from the archives, and every archive that could not be read.
+
+    Sizes and digests let a delivery be checked against its source.
+    """
     archives = read_inbox(spark, sf_dir, "cricket")
     return list_members(extract.store_members(archives, scratch_path(spark, "archives")))
 
 
 def profile_rivalry_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The summary of every column of the rivalry's matches."""
+    """The summary of every column of the rivalry's matches.
+
+    Text gets its distinct and commonest values, numbers their moments and exact quartiles.
+    """
     return write_summary(
         _matches(spark, sf_dir).where(rivalry.is_between()),
         read_word_lists(spark, sf_dir).missing_marks,
@@ -74,7 +83,10 @@ def rivalry_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def head_to_head_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The record of every pair of teams."""
+    """The record of every pair of teams.
+
+    Matches, wins of either side, and the balls and runs that the deliveries cover.
+    """
     return teams.head_to_head(_matches(spark, sf_dir), _deliveries(spark, sf_dir))
 
 

@@ -35,7 +35,10 @@ def _exported(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, WordLists]:
 
 
 def export_keyword_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exported hundred top-scored posts of each search keyword."""
+    """The exported hundred top-scored posts of each search keyword.
+
+    A post matches if its title or body contains the keyword in any case, and may match several.
+    """
     keywords = read_word_lists(spark, sf_dir).keywords
     return posts.export_top_posts(_posts(spark, sf_dir), keywords, scratch_path(spark, "top-posts"))
 
@@ -48,30 +51,45 @@ def profile_exported_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exported_posts_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words and weights of the post export's word cloud."""
+    """The words and weights of the post export's word cloud.
+
+    These are the 200 commonest, without links, numbers and stop words, and with plurals merged.
+    """
     exported, lists = _exported(spark, sf_dir)
     return vocabulary.word_cloud(vocabulary.with_tokens(exported, "post_text", lists), lists)
 
 
 def parse_multiline_post_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The delivered post exports as a typed table."""
+    """The delivered post exports as a typed table.
+
+    Bodies that span lines keep CSV from being split between tasks, so it is converted once.
+    """
     marks = read_word_lists(spark, sf_dir).missing_marks
     files = read_inbox(spark, sf_dir, "posts")
     return posts.import_post_files(files, marks, scratch_path(spark, "post-files"))
 
 
 def preview_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five oldest posts."""
+    """The five oldest posts.
+
+    This is a first look at the table that does not depend on how it is stored.
+    """
     return posts.preview(_posts(spark, sf_dir))
 
 
 def clean_post_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every post, tidied for analysis."""
+    """Every post, tidied for analysis.
+
+    Links and outer white space are gone, a deleted author is named, and the time is readable.
+    """
     return posts.tidy(_posts(spark, sf_dir))
 
 
 def keyword_monthly_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each search keyword's reach per month."""
+    """Each search keyword's reach per month.
+
+    It counts all matching posts, not only the top ones that are exported.
+    """
     return posts.monthly_mentions(_posts(spark, sf_dir), read_word_lists(spark, sf_dir).keywords)
 
 

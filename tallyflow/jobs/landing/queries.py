@@ -21,14 +21,21 @@ BATCH_TABLES = ("cricket_matches", "activity_logs", "content_metadata", "forum_p
 
 
 def land_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What the landing area holds, per data set and day, after landing every delivered run."""
+    """What the landing area holds, per data set and day, after landing every delivered run.
+
+    A day's highest run replaces the others. Runs with an invalid date are refused, and bad lines
+    are quarantined.
+    """
     root = scratch_path(spark, "landing")
     area.land_files(read_table(spark, sf_dir, "source_files"), root)
     return area.landing_report(spark, root).drop("folder")
 
 
 def quarantine_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quarantine of bad lines in all delivered log and metadata files."""
+    """The quarantine of bad lines in all delivered log and metadata files.
+
+    Each comes with its file, line number and reason, so that the sender can correct it.
+    """
     bad = [layouts.bad_lines(read_inbox(spark, sf_dir, name), name) for name in layouts.LAYOUTS]
     return write_table(stack(bad), scratch_path(spark, "bad-lines"))
 
@@ -40,7 +47,10 @@ def parse_activity_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The type of every column in every delivered CSV file."""
+    """The type of every column in every delivered CSV file.
+
+    It helps to read files without a declared layout, and shows when a sender's layout drifts.
+    """
     marks = read_word_lists(spark, sf_dir).missing_marks
     return infer_column_types(read_inbox(spark, sf_dir, *CSV_DATASETS), marks)
 

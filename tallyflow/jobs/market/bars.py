@@ -13,7 +13,7 @@ from tallyflow.operators.relate import keep_matching, lookup
 from tallyflow.schemas import BAR_VALUES, PRICE_HISTORY
 from tallyflow.sinks.files import write_table, write_unless_empty
 from tallyflow.sinks.keyed_table import KeyedTable
-from tallyflow.sources.csv_files import columns_by_heading, csv_lines, fits_header
+from tallyflow.sources.csv_files import csv_lines, fits_header, with_typed_fields
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,8 @@ def stack_price_files(files: DataFrame, output: str) -> DataFrame:
 
     Files that gave no record are listed in ``files_without_records``.
     """
-    bars = (
-        csv_lines(files, PRICE_FILE_HEADINGS)
-        .where(fits_header())
-        .withColumns(columns_by_heading(PRICE_FILE))
-        .select("file_id", "line_no", *PRICE_FILE)
-    )
+    records = csv_lines(files, PRICE_FILE_HEADINGS).where(fits_header())
+    bars = with_typed_fields(records, PRICE_FILE).select("file_id", "line_no", *PRICE_FILE)
     bars = write_unless_empty(bars, f"{output}/bars")
     used = bars.select("file_id").distinct()
     unused = files.select("file_id", "file_name").join(used, "file_id", "left_anti")

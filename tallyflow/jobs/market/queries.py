@@ -18,7 +18,10 @@ PRICE_LOADS = 2
 
 
 def collect_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exported two years of daily bars of the watchlist."""
+    """The exported two years of daily bars of the watchlist.
+
+    Each ticker and day has its latest fetch, with the ticker's sector and description.
+    """
     return collection.collect_prices(MarketData.read(spark, sf_dir), scratch_path(spark, "prices"))
 
 
@@ -30,12 +33,18 @@ def profile_prices_by_ticker(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ticker_watchlist_overlay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The funds of all sectors and the sponsors, as one watchlist."""
+    """The funds of all sectors and the sponsors, as one watchlist.
+
+    Where a ticker is listed more than once, its latest sponsor entry wins.
+    """
     return collection.watchlist(read_table(spark, sf_dir, "ticker_lists"))
 
 
 def ticker_collection_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What became of each requested ticker."""
+    """What became of each requested ticker.
+
+    The price job skips a ticker without bars or with a failed lookup; this tells which, and why.
+    """
     return collection.collection_report(MarketData.read(spark, sf_dir))
 
 
@@ -46,7 +55,10 @@ def union_price_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def price_history_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored bar of each ticker and day, after all fetches were merged load by load."""
+    """The stored bar of each ticker and day, after all fetches were merged load by load.
+
+    A later fetch corrects an earlier one, whichever is loaded first.
+    """
     output = scratch_path(spark, "bars")
     fetches = read_table(spark, sf_dir, "price_history")
     for load in split_by_time(fetches, "fetched_at", PRICE_LOADS):
@@ -60,7 +72,10 @@ def approx_profile_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sponsor_returns_after_rivalry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each sponsor's share returns across the rivalry's match days, and at other times."""
+    """Each sponsor's share returns across the rivalry's match days, and at other times.
+
+    Comparing the two means shows whether these matches move a sponsor's shares.
+    """
     market = MarketData.read(spark, sf_dir)
     sponsors = market.lists.where(F.col("list_name") == collection.SPONSORS)
     days = match_days(read_table(spark, sf_dir, "cricket_matches"))

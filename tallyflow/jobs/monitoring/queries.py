@@ -16,22 +16,34 @@ def _samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def traffic_dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All four panels for the last five minutes of samples."""
+    """All four panels for the last five minutes of samples.
+
+    One row per panel, 15-second step and sensor. The stored refresh is what the dashboard draws.
+    """
     return panels.refresh_dashboard(_samples(spark, sf_dir), scratch_path(spark, "dashboard"))
 
 
 def panel_volume_over_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The volume panel over the whole history."""
+    """The volume panel over the whole history.
+
+    At every 15-second step, the sum of each sensor's volume scrapes in the past five minutes.
+    """
     return panels.volume_panel(_samples(spark, sf_dir))
 
 
 def panel_average_speed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The speed panel over the whole history."""
+    """The speed panel over the whole history.
+
+    At every 15-second step, each sensor's mean speed over the past ten minutes.
+    """
     return panels.speed_panel(_samples(spark, sf_dir))
 
 
 def panel_congestion_heatmap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The congestion heatmap over the whole history."""
+    """The congestion heatmap over the whole history.
+
+    At every 15-second step, the five-minute sum of each sensor's hotspot gauge, unless it is blank.
+    """
     return panels.congestion_panel(_samples(spark, sf_dir))
 
 
@@ -41,12 +53,19 @@ def panel_busiest_top3(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def busiest_leaderboard_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The leaderboard at the time of the newest sample."""
+    """The leaderboard at the time of the newest sample.
+
+    The three sensors with the greatest half-hour sums, which are also exported for display.
+    """
     return panels.export_leaderboard(_samples(spark, sf_dir), scratch_path(spark, "leaderboard"))
 
 
 def samples_resample_hold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every sensor's series on a regular 15-second grid."""
+    """Every sensor's series on a regular 15-second grid.
+
+    This lines up series that were scraped at different times. A value holds for five minutes at
+    most.
+    """
     return samples.resample(_samples(spark, sf_dir))
 
 
@@ -56,7 +75,10 @@ def samples_metrics_to_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def broker_metric_names(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The brokers' samples under their canonical names."""
+    """The brokers' samples under their canonical names.
+
+    ``matched`` is false for a raw name that the naming rule does not cover.
+    """
     return samples.name_broker_metrics(_samples(spark, sf_dir))
 
 

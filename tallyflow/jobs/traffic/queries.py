@@ -46,50 +46,77 @@ def _streamed_totals(spark: SparkSession, sf_dir: str, metric: metrics.Metric) -
 
 
 def traffic_stream_gauges(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each sensor's five gauges once the streaming job has worked off all messages."""
+    """Each sensor's five gauges once the streaming job has worked off all messages.
+
+    This is the live job from end to end. One row per metric and sensor, for its latest window.
+    """
     run = scratch_run(spark, "gauges")
     streams.run_gauge_job(spark, table_path(sf_dir, "traffic_messages"), run)
     return streams.read_gauges(spark, run.output)
 
 
 def stream_clean_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table of valid, deduplicated readings that the stream appends to."""
+    """The table of valid, deduplicated readings that the stream appends to.
+
+    Other consumers read this table instead of parsing the bus again. Invalid messages are
+    quarantined beside it.
+    """
     run = scratch_run(spark, "readings")
     wait_for(*streams.start_clean_readings(_stream(spark, sf_dir), run))
     return streams.readings_table(spark, run.output).read()
 
 
 def stream_volume_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vehicles per sensor and five minutes, as the stream maintains them."""
+    """Vehicles per sensor and five minutes, as the stream maintains them.
+
+    Windows that are still open are included, with what they hold so far.
+    """
     return metrics.volume_windows(_streamed_totals(spark, sf_dir, metrics.VOLUME))
 
 
 def stream_speed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean speed per sensor and ten minutes, as the stream maintains it."""
+    """Mean speed per sensor and ten minutes, as the stream maintains it.
+
+    Every reading weighs the same, also one without vehicles.
+    """
     return metrics.speed_windows(_streamed_totals(spark, sf_dir, metrics.SPEED))
 
 
 def stream_congestion_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Congested vehicles and readings per sensor and five minutes, from the stream."""
+    """Congested vehicles and readings per sensor and five minutes, from the stream.
+
+    Only readings at level HIGH count, so a window without any has no row.
+    """
     return metrics.congestion_windows(_streamed_totals(spark, sf_dir, metrics.CONGESTION))
 
 
 def stream_speed_drop_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The alerts that the stream raised for two-minute windows in which speed halved."""
+    """The alerts that the stream raised for two-minute windows in which speed halved.
+
+    An alert does not wait for its window to close. It compares the window's extremes, so a sharp
+    rise raises one too.
+    """
     run = scratch_run(spark, "alerts")
     wait_for(streams.start_speed_drop_alerts(_stream(spark, sf_dir), run))
     return streams.alerts_table(spark, run.output).read()
 
 
 def stream_busiest_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three busiest sensors of every half hour, as the stream ranks them."""
+    """The three busiest sensors of every half hour, as the stream ranks them.
+
+    Unlike the dashboard's leaderboard, these are true vehicle totals.
+    """
     run = scratch_run(spark, "busiest")
     wait_for(streams.start_busiest_sensors(_stream(spark, sf_dir), run))
     return streams.rankings_table(spark, run.output).read()
 
 
 def stream_volume_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Vehicles per five minutes when messages come as they were received, less the late ones."""
+    """Vehicles per five minutes when messages come as they were received, less the late ones.
+
+    The job is stopped and resumed between batches. Comparing the result with the backfill shows
+    what the lateness allowance costs.
+    """
     run = scratch_run(spark, "live-volume")
     reports = replay_in_order(
         _stored(spark, sf_dir),
@@ -103,7 +130,10 @@ def stream_volume_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_batch_report_log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The log of changed gauges, batch by batch, when messages come as they were received."""
+    """The log of changed gauges, batch by batch, when messages come as they were received.
+
+    It lets an operator follow the job. A speed drop of zero is no news and is left out.
+    """
     run = scratch_run(spark, "gauge-log")
     replay_in_order(
         _stored(spark, sf_dir),
@@ -115,25 +145,38 @@ def stream_batch_report_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish_traffic_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The clean readings, published as JSON messages and read back."""
+    """The clean readings, published as JSON messages and read back.
+
+    This replays a clean feed to consumers that expect the sensors' own format.
+    """
     topic = scratch_path(spark, "published")
     publish(readings.to_messages(_readings(spark, sf_dir)), topic)
     return readings.from_messages(read_payloads(spark, topic))
 
 
 def traffic_clean_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The first valid message for each sensor and time."""
+    """The first valid message for each sensor and time.
+
+    All metrics over stored messages start from these readings.
+    """
     return _readings(spark, sf_dir).select(*readings.READINGS)
 
 
 def traffic_rejected_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The quarantine of invalid messages, each with the first rule that it breaks."""
+    """The quarantine of invalid messages, each with the first rule that it breaks.
+
+    Payloads are kept as they came, so that a faulty sensor can be traced.
+    """
     rejected = readings.rejected_messages(_messages(spark, sf_dir))
     return write_table(rejected, scratch_path(spark, "rejected-messages"))
 
 
 def traffic_metrics_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored history of all five metrics, recomputed from all messages."""
+    """The stored history of all five metrics, recomputed from all messages.
+
+    Nothing is too late here, so it also repairs what the live job dropped. One row per metric,
+    sensor and window.
+    """
     return metrics.backfill_metrics(_readings(spark, sf_dir), scratch_path(spark, "history")).read()
 
 
@@ -144,12 +187,18 @@ def traffic_gauge_exposition(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def traffic_feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rejected, kept, resent and conflicting messages per sender and hour."""
+    """Rejected, kept, resent and conflicting messages per sender and hour.
+
+    The four add up to all messages. A conflicting one is a resend with other values.
+    """
     return feed.feed_quality(_messages(spark, sf_dir))
 
 
 def traffic_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The messages that the live jobs may drop for being ten minutes late."""
+    """The messages that the live jobs may drop for being ten minutes late.
+
+    ``seconds_behind`` shows how long the allowance would have to be to keep each.
+    """
     return feed.late_arrivals(_messages(spark, sf_dir))
 
 
@@ -159,17 +208,26 @@ def traffic_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def traffic_sensor_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The periods of over ten minutes in which a sensor sent no valid reading."""
+    """The periods of over ten minutes in which a sensor sent no valid reading.
+
+    A gauge keeps its last value through such a silence, so the dashboard hides it.
+    """
     return feed.sensor_outages(_messages(spark, sf_dir))
 
 
 def traffic_trailing_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every reading with its sensor's trailing vehicle total and mean speed."""
+    """Every reading with its sensor's trailing vehicle total and mean speed.
+
+    They cover the past 30 and 10 minutes, and do not jump at window borders as the gauges do.
+    """
     return patterns.trailing_metrics(_readings(spark, sf_dir))
 
 
 def traffic_congestion_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long each congestion hotspot lasted."""
+    """How long each congestion hotspot lasted.
+
+    One row per unbroken run of a sensor's congested five-minute windows.
+    """
     return patterns.congestion_episodes(_readings(spark, sf_dir))
 
 
@@ -184,7 +242,10 @@ def traffic_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_speed_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated speed percentiles per hour of the day and congestion level."""
+    """Estimated speed percentiles per hour of the day and congestion level.
+
+    The 15th, 50th and 85th percentiles stand for slow, usual and fast traffic on all roads.
+    """
     return patterns.speed_percentiles(_readings(spark, sf_dir))
 
 
@@ -195,7 +256,10 @@ def profile_readings_by_sensor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scrape_gauges_to_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a scrape every 15 seconds would have seen on each sensor's volume gauge."""
+    """What a scrape every 15 seconds would have seen on each sensor's volume gauge.
+
+    It rebuilds monitoring data that is missing. A scrape knows only the readings received by then.
+    """
     return scrapes.scrape_volume_gauge(_readings(spark, sf_dir))
 
 
@@ -205,18 +269,28 @@ def messages_to_volume_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def congestion_level_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every reading with the level that its count and speed suggest."""
+    """Every reading with the level that its count and speed suggest.
+
+    The suggestion fills in a missing level and puts an odd one in doubt.
+    """
     model_path = scratch_path(spark, "level-model")
     scored, _ = models.learn_congestion_levels(_readings(spark, sf_dir), model_path)
     return scored
 
 
 def traffic_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast and actual vehicles for the latest fifth of the five-minute windows."""
+    """Forecast and actual vehicles for the latest fifth of the five-minute windows.
+
+    The model never sees these windows. Its error is logged beside that of repeating the last
+    window.
+    """
     forecasts, _ = models.forecast_volume(_readings(spark, sf_dir))
     return forecasts
 
 
 def sensor_behaviour_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every sensor with one of four kinds of road."""
+    """Every sensor with one of four kinds of road.
+
+    Sensors of a kind have similar volumes, speeds and shares of congestion.
+    """
     return models.cluster_sensors(_readings(spark, sf_dir))

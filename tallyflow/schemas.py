@@ -1,4 +1,7 @@
-"""Declared columns of the stored tables, as maps from column name to Spark type."""
+"""Declared columns of the stored tables, as maps from column name to Spark type.
+
+Beyond what the comments say, any value may be null or malformed and any row may be repeated.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,8 @@ from collections.abc import Mapping
 
 Schema = Mapping[str, str]
 
+# Road-sensor messages as the bus hands them out, with JSON payloads. The unique message_id gives
+# the order of arrival; only the key and the payload can be null.
 TRAFFIC_MESSAGES = {
     "message_id": "bigint",
     "bus_partition": "bigint",
@@ -15,6 +20,8 @@ TRAFFIC_MESSAGES = {
     "payload": "string",
 }
 
+# What monitoring scraped, about every 15 seconds. Only the sensor and the value can be null, and
+# rows that agree in all but the value are copies.
 METRIC_SAMPLES = {
     "scraped_at": "timestamp",
     "scrape_job": "string",
@@ -24,6 +31,8 @@ METRIC_SAMPLES = {
     "sample_value": "double",
 }
 
+# The inbox of delivered files, one per unique file_id and without nulls. The landing date is as it
+# was typed; run_no rises when a date is delivered again.
 SOURCE_FILES = {
     "file_id": "bigint",
     "dataset": "string",
@@ -33,6 +42,7 @@ SOURCE_FILES = {
     "file_bytes": "binary",
 }
 
+# Media-player events, each with the day on which it was landed.
 ACTIVITY_LOGS = {
     "user_id": "bigint",
     "content_id": "bigint",
@@ -44,6 +54,7 @@ ACTIVITY_LOGS = {
     "ingest_date": "date",
 }
 
+# Snapshots of the content catalog, each with its day. The unique row_id gives the order of loading.
 CONTENT_METADATA = {
     "row_id": "bigint",
     "content_id": "bigint",
@@ -54,6 +65,7 @@ CONTENT_METADATA = {
     "ingest_date": "date",
 }
 
+# One-day matches. Dates are written as yyyy/MM/dd.
 CRICKET_MATCHES = {
     "match_id": "bigint",
     "season": "string",
@@ -75,6 +87,7 @@ CRICKET_MATCHES = {
     "umpire3": "string",
 }
 
+# The balls bowled in some of the matches.
 CRICKET_DELIVERIES = {
     "match_id": "bigint",
     "innings": "int",
@@ -101,8 +114,12 @@ BAR_VALUES = {
     "capital_gains": "double",
 }
 
+# Daily bars as they were fetched. Ticker, day and time of fetching are never null, and rows that
+# agree in all three are copies.
 PRICE_HISTORY = {"ticker": "string", "trade_date": "date", **BAR_VALUES, "fetched_at": "timestamp"}
 
+# The tickers to collect, listed under "sponsors" or a sector. The unique entry_id gives the order
+# of entry; only the description can be null.
 TICKER_LISTS = {
     "entry_id": "bigint",
     "list_name": "string",
@@ -110,6 +127,7 @@ TICKER_LISTS = {
     "description": "string",
 }
 
+# The outcome of looking a ticker up, at most once per ticker.
 TICKER_INFO = {
     "ticker": "string",
     "quote_type": "string",
@@ -117,6 +135,7 @@ TICKER_INFO = {
     "fetch_error": "string",
 }
 
+# Forum posts, one per unique post_id, with epoch seconds. Only the body and the author can be null.
 FORUM_POSTS = {
     "post_id": "bigint",
     "title": "string",
@@ -128,6 +147,7 @@ FORUM_POSTS = {
     "community": "string",
 }
 
+# Settings of the text jobs, in the lists "keyword", "stop" and "missing".
 WORD_LISTS = {"term": "string", "list_name": "string"}
 
 TABLES: Mapping[str, Schema] = {

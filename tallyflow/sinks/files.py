@@ -33,9 +33,9 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Store the rows as Parquet, in place of the earlier content, and return the stored table."""
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

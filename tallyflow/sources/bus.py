@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.plans.sizing import fills_cores
+from tallyflow.plans.sizing import deal_out, fills_cores
 from tallyflow.plans.staging import with_columns_once
 from tallyflow.schemas import TRAFFIC_MESSAGES, Schema, ddl
 from tallyflow.sources.tables import read_if_written, stream_parquet
@@ -50,14 +50,13 @@ def stream_messages(spark: SparkSession, location: str, **options: str) -> DataF
     All cores share the parsing: a busy bus partition is cut into ranges of offsets, and the
     messages of a folder that holds little at the start are dealt out.
     """
-    cores = spark.sparkContext.defaultParallelism
     if topic := kafka_topic(location):
+        cores = spark.sparkContext.defaultParallelism
         settings = {**subscription(*topic), "startingOffsets": "latest", "minPartitions": cores}
         return from_kafka(spark.readStream.format("kafka").options(**settings | options).load())
     messages = stream_parquet(spark, location, TRAFFIC_MESSAGES, **options)
-    if fills_cores(read_if_written(spark, location, TRAFFIC_MESSAGES)):
-        return messages
-    return messages.repartition(cores, "message_id")
+    waiting = read_if_written(spark, location, TRAFFIC_MESSAGES)
+    return messages if fills_cores(waiting) else deal_out(messages, "message_id")
 
 
 def read_payloads(spark: SparkSession, location: str) -> DataFrame:

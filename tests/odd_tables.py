@@ -103,7 +103,8 @@ def _samples(random: Random) -> list[tuple]:
         for second in sorted(seconds):
             row = (at(second), job, target, metric, sensor, random.choice(values))
             rows += [row] * random.choice([1, 1, 2])
-    rows += [(at(second), "streamer", "1", "congestion_hotspot", "dust", 1e-9) for second in (0, 60)]
+    dust = ("streamer", "1", "congestion_hotspot", "dust", 1e-9)
+    rows += [(at(second), *dust) for second in (0, 60)]
     random.shuffle(rows)
     return rows
 
@@ -142,10 +143,11 @@ def _snapshots(random: Random) -> list[tuple]:
 
 def _matches(random: Random) -> list[tuple]:
     days = [f"2024/03/{day:02}" for day in (1, 2, 3, 10, 11, 25)]
+    texts = ["NA", "", "x", "X", 'a "b", c', None]
     rows = []
     for _ in range(120):
         row = {
-            name: random.choice(["NA", "", "x", "X", 'a "b", c', None] if kind == "string" else [0, 7])
+            name: random.choice(texts if kind == "string" else [0, 7])
             for name, kind in CRICKET_MATCHES.items()
         }
         row |= {name: random.choice(TEAMS) for name in ("team1", "team2")}
@@ -308,7 +310,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     return {
         "traffic_messages": _messages(random),
         "metric_samples": _samples(random),
-        "source_files": [(n, *run, f"file-{n}", content) for n, (*run, content) in enumerate(files)],
+        "source_files": [(n, *run, f"file-{n}", data) for n, (*run, data) in enumerate(files)],
         "activity_logs": _logs(random),
         "content_metadata": _snapshots(random),
         "cricket_matches": _matches(random),

@@ -94,7 +94,8 @@ def test_the_exported_matches_are_profiled_with_their_inferred_types(spark, data
 
 def test_each_teams_rating_predicts_its_number_of_wins(spark, data_dir):
     opponents, wins = defaultdict(list), Counter()
-    for match in map(dict, {tuple(row.items()) for row in stored_rows(data_dir, "cricket_matches")}):
+    distinct_matches = {tuple(row.items()) for row in stored_rows(data_dir, "cricket_matches")}
+    for match in map(dict, distinct_matches):
         sides = {match["team1"], match["team2"]} - {None}
         if len(sides) == 2 and match["winner"] in sides:
             wins[match["winner"]] += 1

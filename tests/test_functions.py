@@ -50,7 +50,7 @@ def test_a_very_long_quoted_field_does_not_overflow_the_stack(check):
 
 
 def test_decoding_drops_the_byte_order_mark_and_replaces_bad_bytes(check):
-    cases = {b"\xef\xbb\xbfa": "a", b"a\xffb": "a�b", b"": "", None: None}
+    cases = {b"\xef\xbb\xbfa": "a", b"a\xffb": "a\ufffdb", b"": "", None: None}
     check(delimited.decode_text, cases, "binary")
 
 
@@ -121,11 +121,11 @@ def test_python_times_without_a_zone_are_utc():
 
 
 def test_strip_removes_all_unicode_white_space_at_the_ends(check):
-    check(text.strip, {"\n  a \t b　\r": "a \t b", "​a": "​a", " ": ""})
+    check(text.strip, {"\n\u00a0 a \t b\u3000\r": "a \t b", "\u200ba": "\u200ba", " ": ""})
 
 
 def test_links_start_anywhere_and_run_to_white_space(check):
-    cases = {"seehttp://a b": "see b", "www.a http WWW.b": " http WWW.b"}
+    cases = {"seehttp://a\u00a0b": "see\u00a0b", "www.a http WWW.b": " http WWW.b"}
     check(text.remove_links, cases)
     check(text.count_links, dict.fromkeys(cases, 1))
 

@@ -4,11 +4,13 @@ import hashlib
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyflow.plans import sizing
 from tallyflow.schemas import WORD_LISTS
 from tallyflow.sources import archives, bus, tables
 from tallyflow.sources.csv_files import csv_records
-from tallyflow.streaming.replay import replay_table
+from tallyflow.streaming.replay import replay_table, split_by_time
 from tallyflow.streaming.runner import StreamRun, start_appends, wait_for
 from tests.builders import at, csv_bytes, frame, write_tables, zip_bytes
 from tests.compare import assert_rows, rows_of
@@ -16,7 +18,7 @@ from tests.compare import assert_rows, rows_of
 
 def test_large_members_come_in_parts_that_can_be_parsed_apart(spark):
     random = Random(1)
-    records = [[str(number), random.choice(["x", 'a\n"b",\r\n', "é" * 90])] for number in range(200)]
+    records = [[str(n), random.choice(["x", 'a\n"b",\r\n', "é" * 90])] for n in range(200)]
     members = {"rows.csv": csv_bytes([["id", "text"], *records]), "blob": random.randbytes(1_000)}
     schema = {"file_id": "bigint", "file_bytes": "binary"}
     parts = archives.unpack(frame(spark, schema, [(1, zip_bytes(*members.items()))]), part_bytes=64)
@@ -31,6 +33,22 @@ def test_large_members_come_in_parts_that_can_be_parsed_apart(spark):
     assert_rows(parsed.select("fields"), zip(records))
 
 
+@pytest.mark.parametrize(("longest", "is_shared"), [(20, False), (2_000, True)])
+def test_only_an_outsized_file_is_parsed_by_several_tasks(
+    spark, tmp_path, monkeypatch, longest, is_shared
+):
+    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 1)
+    lengths = dict(enumerate([longest, *[20] * 4 * spark.sparkContext.defaultParallelism]))
+    contents = {n: csv_bytes(zip(range(length + 1))) for n, length in lengths.items()}
+    files = [(n, "logs", "", 1, "", content) for n, content in contents.items()]
+    inbox = tables.read_table(spark, write_tables(tmp_path, source_files=files), "source_files")
+
+    found = rows_of(csv_records(inbox).select("file_id", "record_no", F.spark_partition_id()))
+    expected = [(n, number + 1) for n, length in lengths.items() for number in range(length)]
+    assert_rows([row[:2] for row in found], expected)
+    assert (len({task for file_id, _, task in found if file_id == 0}) > 1) == is_shared
+
+
 def test_a_payload_must_be_exactly_one_json_object(spark):
     objects = {' {"n": 1} ': {"n": 1}, "{}": {"n": None}, '{"n": "1", "other": []}': {"n": None}}
     others = [None, "", "null", "1", '{"n": 1', '{"n": 1} x', "{},{}", "{},{}]", "[{}]", "{'n': 1}"]
@@ -82,3 +100,10 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, in_folder
     report = wait_for(start_appends(replay_table(spark, str(tmp_path), "word_lists"), "copy", run))
     assert report.batches == 3
     assert_rows(spark.read.parquet(str(tmp_path / "copy")), rows)
+
+
+def test_loads_rise_in_time_and_none_is_empty_although_most_rows_share_a_time(spark):
+    times = [at(second) for second in (0, 1, *[2] * 20, 3)]
+    loads = split_by_time(frame(spark, {"time": "timestamp"}, zip(times)), "time", 4)
+    expected = [[(at(second),)] * times.count(at(second)) for second in range(4)]
+    assert [rows_of(load) for load in loads] == expected
