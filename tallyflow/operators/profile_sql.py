@@ -18,6 +18,9 @@ def _cells(table: str, numeric: Sequence[str], text: Sequence[str], key: str, ma
         f"FROM {table}"
         for name in text
     ]
+    if not key:
+        # A missing value for each column, so that a table without rows still lists its columns.
+        selects.append(f"SELECT unnest({[*numeric, *text]}), NULL, NULL")
     return "(" + "\nUNION ALL ".join(selects) + ")"
 
 
