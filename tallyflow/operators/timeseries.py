@@ -110,11 +110,11 @@ def sum_over_time(
     cells = samples.groupBy(*keys, ceil_time(time, step).alias("step_time")).agg(
         F.sum(value).alias("total"), F.count(value).alias("samples")
     )
-    sums = {
+    aggregates = {
         "total": Trailing(F.expr("sum(IF(_is_repeat, 0, total))"), reach),
         "samples": TrailingTotal(F.expr("sum(IF(_is_repeat, 0, samples))"), reach),
     }
-    sums = {name: aggregate.over(_in_block(keys)) for name, aggregate in sums.items()}
+    sums = {name: aggregate.over(_in_block(keys)) for name, aggregate in aggregates.items()}
     return _without_copies(_held(cells, keys, reach, step).withColumns(sums)).drop("_is_repeat")
 
 

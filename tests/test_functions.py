@@ -1,4 +1,7 @@
-"""Column expressions give the right value, or null, for ordinary and odd input."""
+"""Column expressions give the right value, or null, for ordinary and odd input.
+
+The corrupted texts are made up for the tests.
+"""
 
 from datetime import UTC, date, datetime
 from math import inf, nan
