@@ -46,13 +46,11 @@ def user_groups(logs: DataFrame) -> DataFrame:
     visits = logs.where("user_id IS NOT NULL AND session_id != ''").select("user_id", "session_id")
     links = lookup(visits, _shared_sessions(visits), ["session_id"], "inner")
     members = connected_components(links.selectExpr("user_id AS one", "lowest_user AS other"))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
+    groups = members.groupBy("component").agg(F.count("*").alias("group_size"))
     linked = lookup(members, groups, ["component"]).withColumnRenamed("node", "user_id")
     users = logs.select("user_id").dropna().distinct()
     return users.join(linked, "user_id", "left").selectExpr(
         "user_id",
-        "coalesce(group_id, user_id) AS group_id",
+        "coalesce(component, user_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
     )

@@ -1,78 +1,65 @@
-"""Connected components, by randomised contraction.
+"""Connected components, by turning the graph into stars around each component's least node.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020). It needs a logarithmic number of passes, however long the chains are.
+The method is that of Kiveris et al., "Connected components in MapReduce and beyond" (SoCC 2014).
+It needs about a logarithmic number of passes, however long the chains are, and never holds more
+links than it was given. A node's neighbours are only ever reduced to their minimum, so the centre
+of a large star does not gather them in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.relate import lookup
-from tallyflow.plans.staging import materialize
-
-LAST_LINKS = 100_000
+from tallyflow.plans.staging import ScratchTables, materialize
 
 
-def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
-    """A ``component`` label for each ``node`` that the links (``one``, ``other``) join to another.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that the links (``one``, ``other``) join to another, with its ``component``.
 
-    Nodes are 64-bit integers, and a label is one of the component's nodes. In each pass every
-    node moves to the neighbour that draws the lowest lot, which shrinks the graph by a constant
-    share. Once it has at most ``last_links`` links, one task closes them.
+    A component is named after its least node. Links from a node to itself or to null are ignored.
     """
-    links = _stored_links(links)
-    passes: list[DataFrame] = []
-    while links.count() > last_links:
-        moves = materialize(_moves(links, seed=len(passes)))
-        passes.append(moves)
-        for end in ("one", "other"):
-            moved = lookup(links, moves.withColumnRenamed("node", end), [end])
-            links = moved.drop(end).withColumnRenamed("leader", end)
-        links = _stored_links(links)
-
-    labels = materialize(_close(links))
-    for moves in reversed(passes):
-        joined = lookup(moves, labels.withColumnRenamed("node", "leader"), ["leader"])
-        labels = materialize(joined.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+    spark = links.sparkSession
+    ordered = links.where("one != other").selectExpr(
+        "greatest(one, other) AS node", "least(one, other) AS parent"
+    )
+    with ScratchTables(spark) as passes:
+        graph = passes.advance(ordered.distinct())
+        while True:
+            with ScratchTables(spark) as scratch:
+                lifted = scratch.add(_skip_parents(graph, scratch.add(_least_parents(graph))))
+                least = scratch.add(_least_parents(lifted, moved=F.max("moved")))
+                if least.where("moved OR least_parent != greatest_parent").isEmpty():
+                    return materialize(_members(least))
+                graph = passes.advance(_merge_parents(lifted, least))
 
 
-def _stored_links(links: DataFrame) -> DataFrame:
-    ordered = links.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(ordered.where("one != other").distinct())
+def _least_parents(graph: DataFrame, **more: Column) -> DataFrame:
+    aggregates = {"least_parent": F.min("parent"), "greatest_parent": F.max("parent"), **more}
+    return graph.groupBy("node").agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("leader"))
+def _skip_parents(graph: DataFrame, least: DataFrame) -> DataFrame:
+    """The large-star step: a link to a parent moves on to that parent's own least parent.
 
-    return (
-        links.withColumn("lowest", F.least(lot("one"), lot("other")))
-        .select(F.explode(F.array("one", "other")).alias("node"), "lowest.*")
-        .groupBy("node")
-        .agg(F.min_by("leader", "lot").alias("leader"))
+    Both sides are stored tables and nothing is grouped after the join, which is what adaptive
+    execution needs to split a parent with many children over several tasks.
+    """
+    above = least.selectExpr("node AS parent", "least_parent")
+    return graph.join(above, "parent", "left").selectExpr(
+        "node", "coalesce(least_parent, parent) AS parent", "least_parent IS NOT NULL AS moved"
     )
 
 
-def _close(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _merge_parents(graph: DataFrame, least: DataFrame) -> DataFrame:
+    """The small-star step: a node keeps its least parent and hands it to its other parents."""
+    return (
+        graph.join(least.select("node", "least_parent"), "node")
+        .selectExpr("if(parent = least_parent, node, parent) AS node", "least_parent AS parent")
+        .distinct()
+    )
 
-        for batch in batches:
-            for one, other in zip(batch["one"].tolist(), batch["other"].tolist()):
-                parent[root(one)] = root(other)
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "component": [*map(root, nodes)]}, dtype="int64")
 
-    return links.coalesce(1).mapInPandas(union_find, "node bigint, component bigint")
+def _members(stars: DataFrame) -> DataFrame:
+    rays = stars.selectExpr("node", "least_parent AS component")
+    return rays.union(rays.selectExpr("component AS node", "component").distinct())

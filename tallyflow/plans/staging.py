@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,10 +44,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     filters down and see the true size when they choose a join. The table lasts as long as the
     application.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.mode("errorifexists").parquet(path)
-    storage.remove_at_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def _store(rows: DataFrame, new_path: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_path)
+    storage.remove_at_exit(rows.sparkSession, new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+
+
+class ScratchTables(AbstractContextManager):
+    """Tables like those of ``materialize`` that are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the rows beside the earlier tables."""
+        path = scratch_path(self._spark, "stage")
+        stored = _store(rows, path)
+        self._paths.append(path)
+        return stored
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass of a loop, then remove the earlier tables."""
+        stored = self.add(rows)
+        while len(self._paths) > 1:
+            storage.remove(self._spark, self._paths.pop(0))
+        return stored
+
+    def __exit__(self, *_error: object) -> None:
+        while self._paths:
+            storage.remove(self._spark, self._paths.pop())
 
 
 @contextmanager

@@ -36,11 +36,23 @@ def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of the files and folders in the folder that match the glob pattern."""
+    file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has made."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, own_folder)
