@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -38,7 +39,7 @@ FORECAST_FEATURES = (
 
 ROAD_KINDS = 4
 CLUSTER_FEATURES = ("mean_count", "mean_speed", "high_share")
-CLUSTER_ATTEMPTS = 8
+CLUSTER_TOLERANCE = 1e-6
 
 
 def _vector(*values: Column) -> Column:
@@ -175,13 +176,36 @@ def cluster_sensors(readings: DataFrame, kinds: int = ROAD_KINDS) -> DataFrame:
         (F.col(row.column_name) - row.mean_value) / row.std_value if row.std_value else F.lit(0)
         for row in moments(points).take(len(CLUSTER_FEATURES))
     ]
-    scaled = sensors.withColumn("features", _vector(*standardised))
-    # A run can end with a cluster empty; it is then repeated from a more careful start.
-    for attempt in range(CLUSTER_ATTEMPTS):
-        means = KMeans(k=wanted, seed=SEED + attempt, initSteps=2 + attempt, maxIter=300, tol=1e-6)
-        model = means.fit(scaled)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    else:
-        log.warning("The sensors did not separate into %d kinds of road", wanted)
-    return model.transform(scaled).selectExpr(*sensors.columns, "prediction AS cluster_no")
+    point = F.array(*[value.cast("double") for value in standardised])
+    points = sensors.select(point.alias("point"), array_to_vector(point).alias("features"))
+    start = KMeans(k=wanted, seed=SEED, maxIter=300, tol=CLUSTER_TOLERANCE).fit(points)
+    guesses = [centre.tolist() for centre in start.clusterCenters()]
+    centres = settle_centres(points, guesses, wanted)
+    return sensors.withColumn("cluster_no", _nearest(point, centres)["cluster_no"])
+
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    """The squared distance, ``gap``, to the nearest of the centres, and its ``cluster_no``."""
+    gaps = [sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres]
+    options = [F.struct(g.alias("gap"), F.lit(n).alias("cluster_no")) for n, g in enumerate(gaps)]
+    return F.array_min(F.array(*options))
+
+
+def settle_centres(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """Move each centre to the mean of its points until none moves and ``count`` are in use.
+
+    An empty cluster starts again at the point that lies farthest from its own centre. Either step
+    lowers the sum of squares, so this ends if there are at least ``count`` distinct points.
+    """
+    point = F.col("point")
+    mean = F.array(*[F.avg(point[axis]) for axis in range(len(centres[0]))])
+    while True:
+        assigned = points.select(point, F.inline(F.array(_nearest(point, centres))))
+        farthest = F.max(F.struct("gap", "point"))
+        clusters = sorted(assigned.groupBy("cluster_no").agg(mean, farthest).collect())
+        moved = [centre for _, centre, _ in clusters]
+        if len(moved) < count:
+            moved.append(max(outlier for *_, outlier in clusters).point)
+        elif max(map(math.dist, moved, centres)) <= CLUSTER_TOLERANCE:
+            return centres
+        centres = moved

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.jobs.traffic import feed, metrics, models, patterns, readings, scrapes, streams
-from tallyflow.jobs.traffic.exposition import expose_gauges
+from tallyflow.jobs.traffic.exposition import expose_gauges, metrics_page, read_page
 from tallyflow.operators.profile import describe
 from tallyflow.plans.sizing import spread
 from tallyflow.plans.staging import scratch_path
 from tallyflow.sinks.bus import publish
 from tallyflow.sinks.files import write_table
 from tallyflow.sources.bus import read_payloads, stream_messages
-from tallyflow.sources.tables import read_table, table_path
+from tallyflow.sources.tables import read_if_written, read_table, table_path
 from tallyflow.streaming.replay import replay_in_order, scratch_run
-from tallyflow.streaming.runner import wait_for
+from tallyflow.streaming.runner import StreamReport, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +39,13 @@ def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_messages(spark, table_path(sf_dir, "traffic_messages"))
+    return stream_messages(spark, table_path(sf_dir, "traffic_messages"), backlog_only=True)
+
+
+def _replay(
+    spark: SparkSession, sf_dir: str, start: Callable[[DataFrame], StreamingQuery]
+) -> list[StreamReport]:
+    return replay_in_order(_stored(spark, sf_dir), "received_at", REPLAY_BATCHES, start)
 
 
 def _streamed_totals(spark: SparkSession, sf_dir: str, metric: metrics.Metric) -> DataFrame:
@@ -118,13 +127,9 @@ def stream_volume_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     what the lateness allowance costs.
     """
     run = scratch_run(spark, "live-volume")
-    reports = replay_in_order(
-        _stored(spark, sf_dir),
-        "received_at",
-        REPLAY_BATCHES,
-        lambda messages: streams.start_window_totals(messages, metrics.VOLUME, run),
-    )
-    log.info("Dropped %d readings as late in all", sum(report.late_rows for report in reports))
+    start = partial(streams.start_counting_late, metric=metrics.VOLUME, run=run)
+    late_rows = sum(report.late_rows for report in _replay(spark, sf_dir, start))
+    log.info("Dropped %d messages as late in all", late_rows)
     totals = streams.totals_table(spark, run.output, metrics.VOLUME).read()
     return metrics.volume_windows(totals).drop("window_end")
 
@@ -135,15 +140,33 @@ def stream_batch_report_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     It lets an operator follow the job. A speed drop of zero is no news and is left out.
     """
     run = scratch_run(spark, "gauge-log")
-    replay_in_order(
-        _stored(spark, sf_dir),
-        "received_at",
-        REPLAY_BATCHES,
-        lambda messages: streams.start_gauges(messages, run, log_changes=True),
-    )
+    _replay(spark, sf_dir, partial(streams.start_gauges, run=run, log_changes=True))
     return streams.gauge_log_table(spark, run.output).read()
 
 
+def stream_metrics_page(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last page of typed and described gauges, when messages come as they were received.
+
+    The job rewrites the page after every batch, for a metric collector to read. One row per line.
+    """
+    run = scratch_run(spark, "page")
+    page = f"{run.output}/page"
+    _replay(spark, sf_dir, partial(streams.start_gauges, run=run, page=page))
+    return read_page(metrics_page(spark, page))
+
+
+def stream_publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean feed that the stream published, batch by batch, as its consumers read it.
+
+    Invalid, late and resent messages are not passed on.
+    """
+    run = scratch_run(spark, "feed")
+    sink = f"{run.output}/feed"
+    _replay(spark, sf_dir, partial(streams.start_feed, run=run, sink=sink))
+    published = read_if_written(spark, sink, streams.OUTGOING | {"batch_id": "bigint"})
+    return readings.from_messages(published, "batch_id")
+
+
 def publish_traffic_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The clean readings, published as JSON messages and read back.
 

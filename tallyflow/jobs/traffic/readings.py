@@ -99,11 +99,12 @@ def to_messages(readings: DataFrame) -> DataFrame:
     return fields.select(F.col("sensor_id").alias("msg_key"), encode_payload(*PAYLOAD))
 
 
-def from_messages(published: DataFrame) -> DataFrame:
+def from_messages(published: DataFrame, *passed_on: str) -> DataFrame:
     """What a consumer decodes from ``to_messages``, with the speed exactly as it was written."""
     return decode_payloads(published, PAYLOAD | {"average_speed": "double"}).select(
         "fields.sensor_id",
         parse_time(F.col("fields.timestamp"), "T").alias("event_time"),
+        *passed_on,
         *[f"fields.{name}" for name in READING_VALUES],
         "payload",
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tallyflow.plans import storage
 from tallyflow.schemas import Schema, ddl
 
 FOLD = 16
+# How long a folder stays after a fold has covered it, so that readers that have started can finish.
+GRACE_SECONDS = 3600
 
 
 def only_new_keys(rows: DataFrame) -> DataFrame:
@@ -39,8 +42,9 @@ class KeyedTable:
     """Each upsert writes only the changed keys, to a folder of its own, and then a marker.
 
     Readers see only folders with a marker, so a stop during a write leaves the table as it was.
-    Every ``FOLD`` folders of one size are folded into one, which keeps reads short. Nothing is
-    ever deleted, so a reader that has started is never disturbed. One writer at a time is assumed.
+    Every ``FOLD`` folders of one size are folded into one, which keeps reads short. A writer
+    removes the covered folders after a grace period, but only those that it wrote itself. One
+    writer at a time is assumed.
 
     ``merge`` reduces any rows to one per key and must not care how they were grouped before.
     Without it, each upsert holds a key once, and the last upsert wins.
@@ -51,6 +55,10 @@ class KeyedTable:
     schema: Schema
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    # The folders of this writer, each with the time at which a fold covered it.
+    _written: dict[range, float | None] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def versions(self) -> int:
         """The number of completed upserts, which is also the version of the next one."""
@@ -63,48 +71,85 @@ class KeyedTable:
             bound *= 2
         return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge the rows in. Streams pass their batch id, so that a replay changes nothing."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, unless_empty: bool = False
+    ) -> bool:
+        """Merge the rows in. Streams pass the version, so that a replay changes nothing.
+
+        Returns whether the version is stored, which with ``unless_empty`` needs at least one row.
+        """
         expected = self.versions()
         if version == expected - 1:
             # A stream saves its state only if the replayed batch is consumed.
             rows.write.format("noop").mode("append").save()
-            return
+            return True
         if version not in (None, expected):
             raise ValueError(f"{self.path} expects version {expected}, not {version}")
 
         added = range(expected, expected + 1)
         self._write(self.merge(rows) if self.merge else rows, added)
+        if unless_empty and self.changes(expected).isEmpty():
+            self._remove(added)
+            return False
         folded = _live_ranges(expected + 1)[-1]
         if folded != added:
             parts = [part for part in _live_ranges(expected) if part.start >= folded.start]
             self._write(self._combine([*parts, added]), folded)
         storage.create_marker(self.spark, self._marker(expected))
+        self._retire_covered(expected)
+        return True
+
+    def read(
+        self,
+        key_filter: Column | None = None,
+        before: int | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows, or those ``before`` a version.
+
+        Only the keys that pass ``key_filter``, and that occur in ``among``, are merged.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            rows = rows if key_filter is None else rows.where(key_filter)
+            return rows if among is None else rows.join(among, list(self.keys), "left_semi")
 
-    def read(self, key_filter: Column | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version. ``key_filter`` reaches the scan."""
-        versions = self.versions() if before is None else before
-        return self._combine(_live_ranges(versions), key_filter)
+        return self._combine(_live_ranges(self.versions() if before is None else before), narrow)
 
     def changes(self, version: int) -> DataFrame:
         """What one upsert brought, one row per key."""
         return self._scan([range(version, version + 1)])
 
-    def _combine(self, parts: list[range], key_filter: Column | None = None) -> DataFrame:
+    def _combine(
+        self, parts: list[range], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if len(parts) <= 1:
-            return self._scan(parts, key_filter)
+            return narrow(self._scan(parts)).select(*self.schema)
         if self.merge:
-            return self.merge(self._scan(parts, key_filter)).select(*self.schema)
-        dated = [self._scan([p], key_filter).withColumn("_version", F.lit(p.start)) for p in parts]
-        return latest_per_key(stack(dated), self.keys, "_version").select(*self.schema)
+            return self.merge(narrow(self._scan(parts))).select(*self.schema)
+        dated = [self._scan([part]).withColumn("_version", F.lit(part.start)) for part in parts]
+        return latest_per_key(narrow(stack(dated)), self.keys, "_version").select(*self.schema)
 
-    def _scan(self, parts: list[range], key_filter: Column | None = None) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(*map(self._folder, parts))
-        return rows if key_filter is None else rows.where(key_filter)
+    def _scan(self, parts: list[range]) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._folder, parts))
 
     def _write(self, rows: DataFrame, part: range) -> None:
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         rows.selectExpr(*typed).write.mode("overwrite").parquet(self._folder(part))
+        self._written[part] = None
+
+    def _retire_covered(self, version: int) -> None:
+        """Remove this writer's folders that neither readers nor a replay of the version need."""
+        needed = {*_live_ranges(version), range(version, version + 1), *_live_ranges(version + 1)}
+        now = time.monotonic()
+        for part in self._written.keys() - needed:
+            self._written[part] = self._written[part] or now
+            if now - self._written[part] >= GRACE_SECONDS:
+                self._remove(part)
+
+    def _remove(self, part: range) -> None:
+        del self._written[part]
+        storage.remove(self.spark, self._folder(part))
 
     def _folder(self, part: range) -> str:
         return f"{self.path}/versions-{part.start}-{part.stop - 1}"

@@ -44,19 +44,23 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_messages(spark: SparkSession, location: str, **options: str) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, location: str, backlog_only: bool = False, **options: str
+) -> DataFrame:
     """Follow a topic from its latest offsets, or a folder from its first file.
 
-    All cores share the parsing: a busy bus partition is cut into ranges of offsets, and the
-    messages of a folder that holds little at the start are dealt out.
+    Messages are parsed where they are read, with a busy bus partition cut into ranges of offsets.
+    A run that ends after the waiting files (``backlog_only``) knows its whole input, and deals
+    that out to all cores if it is too small to fill them.
     """
     if topic := kafka_topic(location):
         cores = spark.sparkContext.defaultParallelism
         settings = {**subscription(*topic), "startingOffsets": "latest", "minPartitions": cores}
         return from_kafka(spark.readStream.format("kafka").options(**settings | options).load())
     messages = stream_parquet(spark, location, TRAFFIC_MESSAGES, **options)
-    waiting = read_if_written(spark, location, TRAFFIC_MESSAGES)
-    return messages if fills_cores(waiting) else deal_out(messages, "message_id")
+    if backlog_only and not fills_cores(read_if_written(spark, location, TRAFFIC_MESSAGES)):
+        return deal_out(messages, "message_id")
+    return messages
 
 
 def read_payloads(spark: SparkSession, location: str) -> DataFrame:
@@ -73,10 +77,14 @@ def decode_payloads(messages: DataFrame, schema: Schema) -> DataFrame:
 
     A field of the wrong type is null on its own. Plain ``from_json`` ignores text after the
     object and cannot tell ``{}`` from garbage; reading the payload as the first of two array
-    elements settles both within the one parse.
+    elements settles both within the one parse. The second holds the payload's hash, which a
+    payload that closes the array by itself cannot supply.
     """
-    listed = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    elements = F.from_json(listed, f"array<struct<{ddl(schema)}>>", STRICT_JSON)
-    fields = F.expr("IF(size(_elements) = 2 AND _elements[1] IS NULL, _elements[0], NULL)")
+    seal = F.xxhash64("payload")
+    listed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(listed, f"array<struct<{ddl(schema)}, _seal bigint>>", STRICT_JSON)
+    first, second = F.get("_elements", 0), F.get("_elements", 1)
+    is_whole = (F.size("_elements") == 2) & first.isNotNull() & (second["_seal"] == seal)
     parsed = with_columns_once(messages, _elements=elements)
-    return parsed.select(*messages.columns, fields.alias("fields"))
+    fields = F.when(is_whole, first.dropFields("_seal"))
+    return with_columns_once(parsed, fields=fields).drop("_elements")

@@ -16,6 +16,7 @@ from tallyflow.sinks.keyed_table import KeyedTable
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # These apply to a stream unless the session has a value of its own.
 STREAM_DEFAULTS = {
@@ -25,8 +26,6 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Results never wait for the watermark, so a batch without data has nothing to emit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # With a single stateful step, lateness is judged by the newest watermark, not the one before.
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -39,16 +38,23 @@ class StreamRun:
 
     With an ``interval``, such as ``"15 seconds"``, the job runs until it is stopped. Without
     one it works off what is waiting and ends; the next run goes on from the checkpoint.
+
+    The checkpoint keeps the ``state_partitions`` of its first run for good, so choose them for the
+    largest cluster that the job will get. They default to the session's shuffle partitions.
     """
 
     checkpoint: str
     output: str
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass
 class StreamReport:
-    """What streams have done since they were started."""
+    """What streams have done since they were started.
+
+    Where a stream merges the copies of a key before its state, ``late_rows`` counts them as one.
+    """
 
     batches: int = 0
     input_rows: int = 0
@@ -69,25 +75,29 @@ class StreamReport:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults while a stream starts. It takes its own copy of the settings."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = STREAM_DEFAULTS | partitions
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _stream_settings(spark: SparkSession, run: StreamRun) -> Iterator[None]:
+    """Apply the settings while a stream starts. It takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in (*STREAM_DEFAULTS, PARTITIONS_SETTING)}
+    changed = {name: value for name, value in STREAM_DEFAULTS.items() if before[name] is None}
+    if run.state_partitions:
+        changed[PARTITIONS_SETTING] = str(run.state_partitions)
+    for name, value in changed.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, run: StreamRun
 ) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(spark):
+    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
+    with _stream_settings(spark, run):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -96,29 +106,37 @@ def start_upserts(
     table: KeyedTable,
     run: StreamRun,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    after_batch: Callable[[int], None] = lambda batch_id: None,
+    after_batch: Callable[[int], None] = lambda version: None,
 ) -> StreamingQuery:
     """Upsert each batch of the stream into the table, exactly once.
 
-    ``prepare`` turns a batch into the table's rows. ``after_batch`` gets the batch id once they
-    are stored; it runs again if the batch is replayed.
+    ``prepare`` turns a batch into the table's rows. ``after_batch`` gets the table's version once
+    they are stored; it runs again if the batch is replayed. A batch without rows, such as the one
+    in which Spark only releases old state, gets no version.
     """
+    spark = table.spark
     checkpoint = f"{run.checkpoint}/{table.path.rsplit('/', 1)[-1]}"
-    if not storage.exists(table.spark, checkpoint) and table.versions():
+    if not storage.exists(spark, checkpoint) and table.versions():
         raise ValueError(f"{table.path} was not written from the checkpoint {run.checkpoint}")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(prepare(batch), batch_id)
-        after_batch(batch_id)
+        # A batch claims its version before it writes, so that its replay finds the same one.
+        claim, version = f"{checkpoint}/claims/{batch_id}-for-", table.versions()
+        if storage.exists(spark, f"{claim}{version - 1}"):
+            version -= 1
+        elif not storage.exists(spark, f"{claim}{version}"):
+            storage.create_marker(spark, f"{claim}{version}")
+        if table.upsert(prepare(batch), version, unless_empty=True):
+            after_batch(version)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return _start(stream.sparkSession, writer, checkpoint, run.interval)
+    return _start(spark, writer, checkpoint, run)
 
 
 def start_appends(stream: DataFrame, name: str, run: StreamRun) -> StreamingQuery:
     """Append a stateless stream, exactly once, to the Parquet folder ``name`` of the output."""
     writer = stream.writeStream.format("parquet").option("path", f"{run.output}/{name}")
-    return _start(stream.sparkSession, writer, f"{run.checkpoint}/{name}", run.interval)
+    return _start(stream.sparkSession, writer, f"{run.checkpoint}/{name}", run)
 
 
 def wait_for(*queries: StreamingQuery) -> StreamReport:

@@ -1,11 +1,14 @@
 """Writers survive stops and reruns, and never destroy what they did not write."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyflow.sinks import files, keyed_table
+from tallyflow.sinks.editions import Editions
 from tallyflow.sinks.keyed_table import KeyedTable
 from tallyflow.sources.csv_files import read_export
 from tests.builders import exported_csv, frame
@@ -84,6 +87,38 @@ def test_folding_keeps_the_rows_and_shortens_reads(
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
 
 
+def test_a_writer_retires_only_its_own_covered_folders(totals, tmp_path, counts, monkeypatch):
+    def folders_after(table, upserts):
+        for _ in range(upserts):
+            table.upsert(counts(("a", 1)))
+        return sorted(path.name.removeprefix("versions-") for path in tmp_path.glob("versions-*"))
+
+    monkeypatch.setattr(keyed_table, "FOLD", 2)
+    later_run = replace(totals)
+    assert folders_after(totals, 1) == ["0-0"]
+    assert folders_after(later_run, 2) == ["0-0", "0-1", "1-1", "2-2"]
+    monkeypatch.setattr(keyed_table, "GRACE_SECONDS", 0)
+    assert folders_after(later_run, 2) == ["0-0", "0-3", "4-4"]
+    assert_rows(later_run.read(), [("a", 5)])
+
+
+def test_a_read_can_be_narrowed_to_some_keys_before_the_merge(totals, counts):
+    for _ in range(2):
+        totals.upsert(counts(("a", 1), ("b", 2)))
+    unmerged = replace(totals, merge=keyed_table.only_new_keys)
+    assert_rows(totals.read(among=counts(("b", 0), ("b", 0))), [("b", 4)])
+    assert_rows(unmerged.read(among=counts(("b", 0))), [("b", 2)] * 2)
+
+
+def test_old_editions_are_removed_only_by_the_run_that_wrote_them(spark, tmp_path, counts):
+    for writes in (1, 3):
+        editions = Editions(spark, str(tmp_path), keep=2)
+        for _ in range(writes):
+            editions.add(counts(("a", 1)).write.parquet)
+    assert sorted(editions.complete()) == [1, 3, 4]
+    assert editions.latest() == editions.complete()[4]
+
+
 def test_any_text_survives_an_export(spark, tmp_path, counts):
     texts = ["", None, " a ", '"', '""', "\\", '\\"', "a,b", "a\r\nb\rc\n", "#x", "🏏", "null"]
     rows = [(text, number) for number, text in enumerate(texts)] + [("last", None)]
