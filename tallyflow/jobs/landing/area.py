@@ -21,8 +21,7 @@ from tallyflow.operators.quality import split_by_reason
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.relate import lookup, stack
 from tallyflow.plans import storage
-from tallyflow.plans.sizing import spread
-from tallyflow.plans.staging import cached, materialize, run_together
+from tallyflow.plans.staging import ScratchTables, materialize, run_together
 from tallyflow.sinks.files import replace_partitions, write_table
 from tallyflow.sinks.keyed_table import KeyedTable
 from tallyflow.sources.csv_files import read_files
@@ -108,16 +107,15 @@ def land_files(files: DataFrame, root: str) -> None:
         log.warning("Refused %d files whose landing date is not a real YYYY-MM-DD date", refused)
 
     accepted = lookup(offered, runs, run_key, "left_semi")
-    # A day's files stay together, or every task would write a small file to every day.
-    accepted = spread(accepted.select("file_id", *LANDED_DAY, "file_bytes"), *DAY)
+    accepted = accepted.drop("file_name", "ingest_date", "run_no")
     run_together(spark, *[partial(_land, accepted, runs, root, dataset) for dataset in LAYOUTS])
     runs_table(spark, root).upsert(runs)
 
 
 def _land(files: DataFrame, runs: DataFrame, root: str, dataset: str) -> None:
     days = runs.where(F.col("dataset") == dataset).select(*DAY)
-    with cached(judge_lines(files, dataset)) as judged:
-        good, bad = split_by_reason(judged)
+    with ScratchTables(files.sparkSession) as scratch:
+        good, bad = split_by_reason(scratch.add(judge_lines(files, dataset)))
         good, bad = good.select(*LINE, *LAYOUTS[dataset], *DAY), bad.select(*QUARANTINE, *DAY)
         run_together(
             files.sparkSession,
@@ -131,7 +129,8 @@ def _replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
     """Make the table hold exactly these rows on these days."""
     spark = rows.sparkSession
     existed = storage.exists(spark, path)
-    replace_partitions(rows, path, [*DAY])
+    # Without this, every task would write a small file to every day that it meets.
+    replace_partitions(rows.hint("rebalance", *DAY), path, [*DAY])
     if not existed:
         return
     # A day for which the new run has no rows was not touched above and may hold the old run's.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.jobs.landing import area, layouts
+from tallyflow.jobs.summaries import summarise_by_group
 from tallyflow.operators.quality import count_missing, normalize_missing
 from tallyflow.operators.relate import stack
 from tallyflow.plans.staging import run_together, scratch_path
@@ -16,7 +17,13 @@ from tallyflow.sources.csv_files import infer_column_types
 from tallyflow.sources.inbox import read_inbox
 from tallyflow.sources.tables import read_table, read_word_lists
 
-CSV_DATASETS = ("logs", "metadata", "posts", "prices")
+# The data sets that are delivered as CSV, each with the heading by which it is summarised.
+CSV_DATASETS = {
+    "logs": "region",
+    "metadata": "category",
+    "posts": "Subreddit Name",
+    "prices": "Ticker",
+}
 BATCH_TABLES = ("cricket_matches", "activity_logs", "content_metadata", "forum_posts")
 
 
@@ -55,6 +62,22 @@ def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return infer_column_types(read_inbox(spark, sf_dir, *CSV_DATASETS), marks)
 
 
+def summarize_csv_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column of each delivered CSV data set, typed from its values and summarised per group.
+
+    No layout is declared, so a column that a sender adds shows up by itself.
+    """
+    marks = read_word_lists(spark, sf_dir).missing_marks
+    output = scratch_path(spark, "group-summaries")
+
+    def summarise(dataset: str, group: str) -> DataFrame:
+        files = read_inbox(spark, sf_dir, dataset)
+        summary = summarise_by_group(files, group, marks, f"{output}/{dataset}")
+        return summary.select(F.lit(dataset).alias("dataset"), "*")
+
+    return stack(run_together(spark, *[partial(summarise, *pair) for pair in CSV_DATASETS.items()]))
+
+
 def normalize_missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the batch tables with marks such as NA made null, and count what each column lacks."""
     marks = read_word_lists(spark, sf_dir).missing_marks

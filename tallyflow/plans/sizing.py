@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Spark gives no scan task less than about this much of a file.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-LARGEST_VALUE_BYTES = 2**31
 
 
 def _cores(rows: DataFrame) -> int:
@@ -30,18 +28,6 @@ def fills_cores(rows: DataFrame) -> bool:
     return estimated_bytes(rows) >= _cores(rows) * SMALLEST_SPLIT_BYTES
 
 
-def has_outsized_value(rows: DataFrame, column: str) -> bool:
-    """Whether one value is over a core's share of the column, so that its task holds up the rest.
-
-    The column is scanned only if the input is neither too small nor too large for that to matter.
-    """
-    if not SMALLEST_SPLIT_BYTES <= estimated_bytes(rows) < _cores(rows) * LARGEST_VALUE_BYTES:
-        return False
-    size = F.octet_length(column)
-    fair_share = F.greatest(F.sum(size) / _cores(rows), F.lit(SMALLEST_SPLIT_BYTES))
-    return bool(rows.agg(F.max(size) > fair_share).first()[0])
-
-
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Share the rows among all cores by their keys, so a retried task sends each the same way."""
     return rows.repartition(_cores(rows), *keys)

@@ -6,9 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyflow.plans import sizing
 from tallyflow.schemas import WORD_LISTS
-from tallyflow.sources import archives, bus, tables
+from tallyflow.sources import archives, bus, csv_files, tables
 from tallyflow.sources.csv_files import csv_records
 from tallyflow.streaming.replay import replay_table, split_by_time
 from tallyflow.streaming.runner import StreamRun, start_appends, wait_for
@@ -37,21 +36,38 @@ def test_large_members_come_in_parts_that_can_be_parsed_apart(spark):
 def test_only_an_outsized_file_is_parsed_by_several_tasks(
     spark, tmp_path, monkeypatch, longest, is_shared
 ):
-    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 1)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1_000)
     lengths = dict(enumerate([longest, *[20] * 4 * spark.sparkContext.defaultParallelism]))
-    contents = {n: csv_bytes(zip(range(length + 1))) for n, length in lengths.items()}
-    files = [(n, "logs", "", 1, "", content) for n, content in contents.items()]
-    inbox = tables.read_table(spark, write_tables(tmp_path, source_files=files), "source_files")
+    for number, length in lengths.items():
+        (tmp_path / str(number)).write_bytes(csv_bytes(zip(range(length + 1))))
 
-    found = rows_of(csv_records(inbox).select("file_id", "record_no", F.spark_partition_id()))
+    records = csv_records(csv_files.read_files(spark, str(tmp_path)))
+    file_no = F.substring_index("file_name", "/", -1).cast("int")
+    found = rows_of(records.select(file_no, "record_no", F.spark_partition_id()))
     expected = [(n, number + 1) for n, length in lengths.items() for number in range(length)]
     assert_rows([row[:2] for row in found], expected)
-    assert (len({task for file_id, _, task in found if file_id == 0}) > 1) == is_shared
+    assert (len({task for number, _, task in found if number == 0}) > 1) == is_shared
+
+
+def test_files_without_bytes_are_read_too_whatever_their_names(spark, tmp_path):
+    contents = {f"{name}{len(data)}": data for name in ("a", "é %41+") for data in (b"", b"x")}
+    for name, data in contents.items():
+        (tmp_path / name).write_bytes(data)
+    files = csv_files.read_files(spark, str(tmp_path))
+    named = files.select(F.substring_index("file_name", "/", -1), "file_bytes")
+    assert_rows(named, contents.items())
+
+
+def test_a_live_stream_never_shuffles_its_raw_messages(spark, tmp_path):
+    for backlog_only in (False, True):
+        plan = bus.stream_messages(spark, str(tmp_path), backlog_only)._jdf.logicalPlan().toString()
+        assert ("Repartition" in plan) == backlog_only
 
 
 def test_a_payload_must_be_exactly_one_json_object(spark):
     objects = {' {"n": 1} ': {"n": 1}, "{}": {"n": None}, '{"n": "1", "other": []}': {"n": None}}
     others = [None, "", "null", "1", '{"n": 1', '{"n": 1} x', "{},{}", "{},{}]", "[{}]", "{'n': 1}"]
+    others += ['{"n": 1},null]', '{"n": 1},null] junk', '{"n": 1},{"_seal": 0}]']
     messages = frame(spark, {"payload": "string"}, zip([*objects, *others]))
     decoded = bus.decode_payloads(messages, {"n": "int"})
     assert dict(rows_of(decoded)) == objects | dict.fromkeys(others)
