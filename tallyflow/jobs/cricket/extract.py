@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.delimited import decode_text, split_fields, split_records
 from tallyflow.functions.names import distinct_names
 from tallyflow.jobs.cricket.rivalry import MATCH_HEADINGS, RIVALS, Teams, is_between
-from tallyflow.operators.relate import lookup, stack
+from tallyflow.operators.relate import stack
 from tallyflow.plans.sizing import SMALLEST_SPLIT_BYTES
-from tallyflow.plans.staging import materialize, run_together
+from tallyflow.plans.staging import materialize, run_together, with_columns_once
 from tallyflow.schemas import CRICKET_DELIVERIES, CRICKET_MATCHES, Schema
 from tallyflow.sinks.files import write_csv, write_table
 from tallyflow.sources.archives import csv_member_files, unpack
@@ -23,41 +23,70 @@ from tallyflow.sources.csv_files import csv_records, fits_header, with_typed_fie
 
 log = logging.getLogger(__name__)
 
-MOST_HEADINGS = 10_000
-
 
 @dataclass(frozen=True)
 class Member:
-    """A CSV member of the archives: its name, its columns' types, and their headings."""
+    """A CSV member of the archives: its name, and its columns' types and headings.
+
+    One whose first line lacks any of the ``keys`` among its headings is not this kind of file.
+    """
 
     name: str
     schema: Schema
     headings: Mapping[str, str]
-
-    def widened(self, found: set[str]) -> Member:
-        """The member with a text column for every heading found that it doesn't declare."""
-        undeclared = sorted(found - set(self.headings.values()))
-        added = {f"undeclared_{index}": heading for index, heading in enumerate(undeclared)}
-        schema = {**self.schema, **dict.fromkeys(added, "string")}
-        return Member(self.name, schema, {**self.headings, **added})
+    keys: tuple[str, ...]
 
     def records(self, parts: DataFrame) -> DataFrame:
-        """The typed records of all archives; ``skipped`` holds any of the wrong length as text."""
-        records = csv_records(csv_member_files(parts, self.name), [*self.headings.values()])
+        """The typed records of all archives; ``skipped`` holds any of the wrong length as text.
+
+        ``undeclared`` maps the other headings of a record's own file to its fields.
+        """
+        declared = [*self.headings.values()]
+        records = csv_records(csv_member_files(self._parts(parts, True), self.name), declared)
+        others = F.array_except("header", F.lit(["", *declared]))
+        fields = F.transform(others, lambda name: F.get("fields", _place_in_header(name)))
+        has_others = F.expr("header_size > size(array_remove(places, -1))")
         return (
             with_typed_fields(records, self.schema)
             .withColumn("skipped", F.when(~fits_header(), F.col("raw_text")))
-            .select("file_id", "member_name", "skipped", *self.schema)
+            .withColumn("undeclared", F.when(has_others, F.map_from_arrays(others, fields)))
+            .select("file_id", "member_name", "skipped", "undeclared", *self.schema)
         )
 
+    def problems(self, parts: DataFrame, records: DataFrame) -> DataFrame:
+        """The members of this name that lack a key heading, and the records that were skipped."""
+        foreign = self._parts(parts.where("part_no = 0"), False)
+        skipped = records.where("skipped IS NOT NULL").withColumnRenamed("skipped", "raw_text")
+        kinds = {"missing_headings": foreign, "field_count": skipped}
+        listed = stack([rows.withColumn("problem", F.lit(kind)) for kind, rows in kinds.items()])
+        return listed.select("file_id", "problem", "member_name", "raw_text")
+
     def export(self, records: DataFrame, path: str) -> None:
-        """Write the records as CSV under the headings that they came with."""
-        write_csv(records, path, dict(zip(self.headings, distinct_names(self.headings.values()))))
+        """Write the whole records as CSV, with every column that any of them came with."""
+        whole = records.where("skipped IS NULL")
+        found = whole.select(F.explode(F.map_keys("undeclared"))).distinct().collect()
+        others = sorted(heading for (heading,) in found)
+        fields = [F.nullif(F.col("undeclared")[heading], F.lit("")) for heading in others]
+        headings = distinct_names([*self.headings.values(), *others])
+        write_csv(whole.select(*self.schema, *fields).toDF(*headings), path)
+
+    def _parts(self, parts: DataFrame, with_keys: bool) -> DataFrame:
+        own = parts.where(F.col("member_name") == self.name)
+        first_record = F.get(split_records(decode_text(F.col("csv_header"))), 0)
+        lacking = F.array_except(F.lit([*self.keys]), split_fields(F.col("first_record")))
+        has_keys = F.size(lacking).eqNullSafe(0)
+        return with_columns_once(own, first_record=first_record).where(has_keys == with_keys)
+
+
+def _place_in_header(heading: Column) -> Column:
+    return F.array_position("header", heading).cast("int") - 1
 
 
 # The archive members that hold the matches and the balls.
-MATCHES = Member("ODI_Match_info.csv", CRICKET_MATCHES, MATCH_HEADINGS)
-DELIVERIES = Member("ODI_Match_Data.csv", CRICKET_DELIVERIES, {n: n for n in CRICKET_DELIVERIES})
+MATCHES = Member("ODI_Match_info.csv", CRICKET_MATCHES, MATCH_HEADINGS, ("id", "team1", "team2"))
+DELIVERIES = Member(
+    "ODI_Match_Data.csv", CRICKET_DELIVERIES, {n: n for n in CRICKET_DELIVERIES}, ("match_id",)
+)
 
 
 def store_members(archives: DataFrame, output: str) -> DataFrame:
@@ -69,56 +98,44 @@ def store_members(archives: DataFrame, output: str) -> DataFrame:
     return write_table(unpack(archives), f"{output}/members", **row_groups)
 
 
-def _with_all_columns(parts: DataFrame, *members: Member) -> list[Member]:
-    """The members, widened so that the exports lose no column that any archive has."""
-    first_record = F.get(split_records(decode_text(F.col("csv_header"))), 0)
-    found = (
-        parts.where(F.col("member_name").isin([member.name for member in members]))
-        .withColumn("header", first_record)
-        .select("member_name", F.explode(split_fields(F.col("header"))).alias("heading"))
-        .where("heading != ''")
-        .distinct()
-        .take(MOST_HEADINGS + 1)
-    )
-    if len(found) > MOST_HEADINGS:
-        raise ValueError(f"The archives have over {MOST_HEADINGS} different column headings")
-    return [
-        member.widened({heading for name, heading in found if name == member.name})
-        for member in members
-    ]
+def _match_records(parts: DataFrame, teams: Teams) -> DataFrame:
+    return materialize(MATCHES.records(parts).where(F.isnotnull("skipped") | is_between(teams)))
+
+
+def export_matches(archives: DataFrame, output: str, teams: Teams = RIVALS) -> None:
+    """Export only the ``matches`` of ``extract_rivalry``. No delivery is stored or parsed."""
+    MATCHES.export(_match_records(unpack(archives), teams), f"{output}/matches")
 
 
 def extract_rivalry(archives: DataFrame, output: str, teams: Teams = RIVALS) -> DataFrame:
     """Export the teams' ``matches`` and ``deliveries``; return each match with its ball count.
 
-    Unreadable archives and records of the wrong length are listed in ``problems`` and skipped.
+    Unreadable archives, members without their key headings and records of the wrong length are
+    listed in ``problems`` and skipped.
     """
     parts = store_members(archives, output)
-    match_member, delivery_member = _with_all_columns(parts, MATCHES, DELIVERIES)
 
     # Each member is parsed once, keeping only what is exported or reported.
-    is_skipped = F.col("skipped").isNotNull()
-    match_records = materialize(match_member.records(parts).where(is_skipped | is_between(teams)))
-    matches = match_records.where(~is_skipped)
+    match_records = _match_records(parts, teams)
+    matches = match_records.where("skipped IS NULL")
     wanted = matches.selectExpr("match_id", "true AS is_wanted").distinct()
-    marked = lookup(delivery_member.records(parts), wanted, ["match_id"])
-    delivery_records = materialize(marked.where(is_skipped | F.col("is_wanted")))
-    deliveries = delivery_records.where(~is_skipped)
-
-    unreadable = parts.where("status = 'unreadable'").selectExpr("file_id", "status AS problem")
-    skipped = (
-        stack([match_records, delivery_records])
-        .where(is_skipped)
-        .selectExpr("file_id", "'field_count' AS problem", "member_name", "skipped AS raw_text")
-    )
+    marked = DELIVERIES.records(parts).join(wanted, "match_id", "left")
+    delivery_records = materialize(marked.where("skipped IS NOT NULL OR is_wanted"))
+
+    problems = [
+        parts.where("status = 'unreadable'").selectExpr("file_id", "status AS problem"),
+        MATCHES.problems(parts, match_records),
+        DELIVERIES.problems(parts, delivery_records),
+    ]
     problem_count, *_ = run_together(
         archives.sparkSession,
-        lambda: write_table(stack([unreadable, skipped]), f"{output}/problems").count(),
-        partial(match_member.export, matches, f"{output}/matches"),
-        partial(delivery_member.export, deliveries, f"{output}/deliveries"),
+        lambda: write_table(stack(problems), f"{output}/problems").count(),
+        partial(MATCHES.export, match_records, f"{output}/matches"),
+        partial(DELIVERIES.export, delivery_records, f"{output}/deliveries"),
     )
-    log.info("Skipped %d archives and records, listed in %s/problems", problem_count, output)
+    log.info("Skipped %d archives, members and records; see %s/problems", problem_count, output)
 
+    deliveries = delivery_records.where("skipped IS NULL")
     counts = deliveries.groupBy("match_id").agg(F.count("*").alias("deliveries"))
-    shown = matches.select("file_id", "match_id", "match_date", "team1", "team2", "winner", "venue")
-    return lookup(shown, counts, ["match_id"]).fillna({"deliveries": 0})
+    shown = ["file_id", "match_id", "match_date", "team1", "team2", "winner", "venue", "deliveries"]
+    return matches.join(counts, "match_id", "left").fillna({"deliveries": 0}).select(*shown)

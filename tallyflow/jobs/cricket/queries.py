@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyflow.jobs.cricket import extract, rivalry, teams
+from tallyflow.jobs.cricket import extract, players, rivalry, teams
 from tallyflow.jobs.summaries import write_summary
 from tallyflow.operators.profile import describe
 from tallyflow.operators.quality import normalize_missing
@@ -60,7 +60,7 @@ def profile_exported_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary of the matches exported from the archives, with types inferred from the CSV."""
     marks = read_word_lists(spark, sf_dir).missing_marks
     output = scratch_path(spark, "rivalry")
-    extract.extract_rivalry(read_inbox(spark, sf_dir, "cricket"), output)
+    extract.export_matches(read_inbox(spark, sf_dir, "cricket"), output)
     return write_summary(read_csv(spark, f"{output}/matches", marks), marks, output)
 
 
@@ -93,3 +93,9 @@ def head_to_head_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def team_strength_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings in which beating a strong opponent counts for more."""
     return teams.rate_teams(_matches(spark, sf_dir))
+
+
+def player_career_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each player's batting and bowling record, in the rivalry and in all other matches."""
+    marks = read_word_lists(spark, sf_dir).missing_marks
+    return players.career_records(_matches(spark, sf_dir), _deliveries(spark, sf_dir), marks)

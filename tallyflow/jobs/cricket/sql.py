@@ -50,3 +50,27 @@ WITH fixtures AS (
 SELECT results.*, coalesce(deliveries, 0) AS deliveries, coalesce(runs, 0) AS runs
 FROM results LEFT JOIN bowled USING (team_a, team_b)
 """
+
+CAREER_RECORDS = f"""
+WITH named AS (
+    SELECT *, unnest(list_distinct([striker, bowler, player_dismissed])) AS player
+    FROM cricket_deliveries WHERE match_id IS NOT NULL
+), per_match AS (
+    SELECT player, if(match_id IN (SELECT match_id FROM {_RIVALRY}), 'rivalry', 'other') AS kind,
+        count(*) FILTER (player = striker) AS faced,
+        sum(coalesce(runs_off_bat, 0)) FILTER (player = striker) AS scored,
+        count(*) FILTER (player = player_dismissed) AS outs,
+        count(*) FILTER (player = bowler) AS bowled,
+        sum(coalesce(runs_off_bat::BIGINT, 0) + coalesce(extras, 0))
+            FILTER (player = bowler) AS gave,
+        count(*) FILTER (player = bowler AND wicket_type IN
+            ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')) AS took
+    FROM named WHERE player NOT IN {MISSING_MARKS} GROUP BY player, match_id
+)
+SELECT player, kind AS match_kind, count(*) AS match_count, sum(faced)::BIGINT AS balls_faced,
+    coalesce(sum(scored), 0)::BIGINT AS runs_scored, max(scored)::BIGINT AS best_score,
+    sum(outs)::BIGINT AS dismissals, runs_scored / nullif(dismissals, 0) AS batting_average,
+    sum(bowled)::BIGINT AS balls_bowled, coalesce(sum(gave), 0)::BIGINT AS runs_conceded,
+    sum(took)::BIGINT AS wickets
+FROM per_match GROUP BY player, kind
+"""

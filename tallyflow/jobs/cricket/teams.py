@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.operators.profile import moments
 from tallyflow.operators.relate import lookup
-from tallyflow.plans.staging import materialize
+from tallyflow.plans.staging import ScratchTables, materialize
 from tallyflow.sinks.keyed_table import KeyedTable
 from tallyflow.streaming.runner import StreamRun, start_upserts
 
@@ -90,14 +90,15 @@ def rate_teams(matches: DataFrame) -> DataFrame:
     guesses = meetings.groupBy("team").agg(
         F.expr(f"pow((sum(won) + 1) / (sum(lost) + 1), {RATING_STEP}) AS strength")
     )
-    for passes in range(1, RATING_PASSES + 1):
-        ratings = materialize(_surprises(meetings, guesses))
-        if ratings.where(f"abs(upsets - letdowns) > {RATING_TOLERANCE} * (wins + 1)").isEmpty():
-            log.info("Team ratings settled after %d passes", passes)
-            return ratings.select("team", "games", "wins", "strength")
-        guesses = ratings.selectExpr(
-            "team", f"strength * pow(upsets / letdowns, {RATING_STEP}) AS strength"
-        )
+    with ScratchTables(matches.sparkSession) as scratch:
+        for passes in range(1, RATING_PASSES + 1):
+            ratings = scratch.advance(_surprises(meetings, guesses))
+            if ratings.where(f"abs(upsets - letdowns) > {RATING_TOLERANCE} * (wins + 1)").isEmpty():
+                log.info("Team ratings settled after %d passes", passes)
+                return materialize(ratings.select("team", "games", "wins", "strength"))
+            guesses = ratings.selectExpr(
+                "team", f"strength * pow(upsets / letdowns, {RATING_STEP}) AS strength"
+            )
     raise RuntimeError(f"Team ratings did not settle in {RATING_PASSES} passes")
 
 

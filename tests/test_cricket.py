@@ -2,7 +2,10 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from functools import partial
+from statistics import fmean, stdev
 
+import numpy as np
 import pytest
 
 from tallyflow.jobs.cricket import extract, queries, sql, teams
@@ -11,7 +14,7 @@ from tallyflow.sources.inbox import read_inbox
 from tallyflow.sources.tables import read_table, stream_parquet
 from tallyflow.streaming.runner import StreamRun, wait_for
 from tests import plain_python
-from tests.builders import exported_csv, stored_rows
+from tests.builders import csv_bytes, exported_csv, frame, stored_rows, zip_bytes
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.plain_python import delivered, integer
 
@@ -39,6 +42,14 @@ def rivalry(data_dir: str) -> tuple[list[dict], list[dict]]:
     return matches, [ball for ball in balls if integer(ball["match_id"]) in ids]
 
 
+def as_exported(record: dict, header: list[str], member: extract.Member) -> tuple[str, ...]:
+    """A record's fields in the export's order, with numbers in their plain spelling."""
+    parsers = {"int": partial(integer, bits=32), "bigint": integer, "double": plain_python.decimal}
+    kinds = {member.headings[name]: kind for name, kind in member.schema.items()}
+    values = [parsers.get(kinds.get(heading), str)(record.get(heading, "")) for heading in header]
+    return tuple("" if value is None else str(value) for value in values)
+
+
 def test_members_are_those_that_zipfile_finds(spark, data_dir):
     expected = []
     for file in delivered(data_dir, "cricket"):
@@ -71,25 +82,59 @@ def test_a_rerun_replaces_the_exports_which_keep_every_column(spark, tables, tmp
     extract.extract_rivalry(archives, str(tmp_path), ("India", "india"))
     extract.extract_rivalry(archives, str(tmp_path))
 
-    for name, expected in zip(("matches", "deliveries"), rivalry(tables("odd"))):
+    members = {"matches": extract.MATCHES, "deliveries": extract.DELIVERIES}
+    for (name, member), expected in zip(members.items(), rivalry(tables("odd"))):
         header, records = exported_csv(tmp_path / name)
         assert set(header) == expected[0].keys() - {"file_id"}
-        assert len(records) == len(expected)
+        assert_rows(records, [as_exported(record, header, member) for record in expected])
     problems = spark.read.parquet(str(tmp_path / "problems")).groupBy("problem").count()
-    assert_rows(problems, [("unreadable", 3), ("field_count", 3)])
+    assert_rows(problems, [("unreadable", 3), ("field_count", 3), ("missing_headings", 1)])
+
+
+def test_foreign_members_are_reported_and_change_neither_export(spark, tmp_path, no_broadcasts):
+    def archive(matches, balls):
+        members = {extract.MATCHES.name: matches, extract.DELIVERIES.name: balls}
+        return zip_bytes(*[(name, csv_bytes(records)) for name, records in members.items()])
+
+    keys = ["id", "team1", "team2"]
+    contents = [
+        archive([[*keys, "crowd"], [1, "India", "Pakistan", "9"]], [["match_id"], [1]]),
+        archive([[*keys, "spare"], [2, "Kenya", "Nepal", "x"]], [["match_id", "spare"], [2, "x"]]),
+        archive([["2019/05/05", 77, "Kenya", "Nepal", "Oval"]] * 2, [range(10_001), [1] * 10_001]),
+    ]
+    files = frame(spark, {"file_id": "bigint", "file_bytes": "binary"}, enumerate(contents))
+    for name, chosen in (("all", files), ("first", files.where("file_id = 0"))):
+        extract.extract_rivalry(chosen, str(tmp_path / name))
+
+    for export in ("matches", "deliveries"):
+        assert exported_csv(tmp_path / "all" / export) == exported_csv(tmp_path / "first" / export)
+    header, (record,) = exported_csv(tmp_path / "all/matches")
+    assert (header[-1], record[-1]) == ("crowd", "9")
+    problems = spark.read.parquet(str(tmp_path / "all/problems"))
+    assert_rows(problems.select("file_id", "problem"), [(2, "missing_headings")] * 2)
 
 
-def test_the_exported_matches_are_profiled_with_their_inferred_types(spark, data_dir):
+def test_every_cell_of_the_exported_matches_profile(spark, data_dir, monkeypatch):
     matches, _ = rivalry(data_dir)
-    marks = plain_python.missing_marks(data_dir)
-    venues = Counter(match["venue"] for match in matches if match["venue"] not in marks)
-    ids = [number for match in matches if (number := integer(match["id"])) is not None]
-
-    profile = queries.profile_exported_matches(spark, data_dir).collect()
-    found = {row.column_name: row for row in profile}
-    assert found["venue"].value_count == venues.total()
-    assert found["venue"].top_count == max(venues.values(), default=None)
-    assert (found["id"].value_count, found["id"].max_value) == (len(ids), max(ids, default=None))
+    marks, expected = plain_python.missing_marks(data_dir) | {""}, []
+    header = list(set(extract.MATCHES.headings.values()).union(*matches) - {"file_id"})
+    records = [as_exported(match, header, extract.MATCHES) for match in matches]
+    for place, heading in enumerate(header):
+        texts = Counter(record[place] for record in records if record[place] not in marks)
+        numbers = [plain_python.decimal(text) for text in texts.elements()]
+        if None in numbers:
+            top = min(texts.items(), key=lambda item: (-item[1], item[0]))
+            cells = [len(texts), *top, *[None] * 7]
+        elif numbers:
+            deviation = stdev(numbers) if len(numbers) > 1 else None
+            quartiles = np.quantile(numbers, [0, 0.25, 0.5, 0.75, 1]).tolist()
+            cells = [None, None, None, fmean(numbers), deviation, *quartiles]
+        else:
+            cells = [None] * 10
+        expected.append((heading, texts.total(), *cells))
+
+    monkeypatch.delattr(extract, "DELIVERIES")
+    assert_rows(queries.profile_exported_matches(spark, data_dir), expected)
 
 
 def test_each_teams_rating_predicts_its_number_of_wins(spark, data_dir):
