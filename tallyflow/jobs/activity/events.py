@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,13 @@ from tallyflow.operators.quality import first_broken_rule, split_by_reason
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.relate import stack
 from tallyflow.plans import storage
-from tallyflow.plans.staging import materialize, run_together, with_columns_once
+from tallyflow.plans.staging import run_together, with_columns_once
+from tallyflow.schemas import ddl
 from tallyflow.sinks.files import replace_partitions
 from tallyflow.sources.tables import read_if_written
 
 UNKNOWN = "N/A"
+SWAPPED = ".swapped"
 
 EVENT = {
     "user_id": "bigint",
@@ -28,6 +31,7 @@ EVENT = {
     "session_id": "string",
 }
 STORED_EVENTS = {**EVENT, "copies_by_landing_day": "map<date, bigint>", "event_day": "date"}
+SEEN_EVENTS = {**EVENT, "event_day": "date", "load_no": "bigint"}
 
 
 def or_unknown(name: str) -> Column:
@@ -71,19 +75,22 @@ def refile(logs: DataFrame, output: str) -> None:
     per landing day, so days can come in any order, or twice. Rows without a real time go to
     ``quarantine``, filed by landing day.
 
-    Folders are not swapped atomically. After a stop in that last step, refile all landing days
-    that have events on the affected days.
+    Folders cannot be swapped atomically, so the merged days are first stored under ``swaps``. If a
+    run stops while it swaps them in, the next one finishes that before anything else.
     """
     timed, untimed = _judged(logs)
     run_together(
         logs.sparkSession,
-        partial(_merge_events, timed, f"{output}/events"),
+        partial(_merge_events, timed, f"{output}/events", f"{output}/swaps"),
         partial(replace_partitions, untimed, f"{output}/quarantine", ["ingest_date"]),
     )
 
 
-def _merge_events(timed: DataFrame, path: str) -> None:
+def _merge_events(timed: DataFrame, path: str, swaps: str) -> None:
     spark = timed.sparkSession
+    for marker in storage.list_matches(spark, swaps, "*/_SUCCESS"):
+        _swap_in(spark, marker.removesuffix("/_SUCCESS"), path)
+
     sightings = timed.groupBy(*EVENT, "ingest_date").agg(F.count("*").alias("copies"))
     if storage.exists(spark, path):
         # Literal days, at most one per day of the calendar, let the scan skip all other folders.
@@ -93,13 +100,22 @@ def _merge_events(timed: DataFrame, path: str) -> None:
             .where(F.col("event_day").isin(touched))
             .select(*EVENT, F.explode("copies_by_landing_day").alias("ingest_date", "copies"))
         )
-        merged = latest_per_key(stack([stored, sightings]), [*EVENT, "ingest_date"], "copies")
-        # The merge must not depend on the folders that it is about to replace.
-        sightings = materialize(merged)
+        sightings = latest_per_key(stack([stored, sightings]), [*EVENT, "ingest_date"], "copies")
     per_day = F.map_from_entries(F.sort_array(F.collect_list(F.struct("ingest_date", "copies"))))
     events = sightings.groupBy(*EVENT).agg(per_day.alias("copies_by_landing_day"))
-    by_day = events.select("*", event_day()).hint("rebalance", "event_day")
-    replace_partitions(by_day, path, ["event_day"])
+    merged = f"{swaps}/{uuid.uuid4().hex}"
+    events.select("*", event_day()).write.parquet(merged)
+    _swap_in(spark, merged, path)
+    for own in (merged, merged + SWAPPED):
+        storage.remove(spark, own)
+
+
+def _swap_in(spark: SparkSession, merged: str, path: str) -> None:
+    """Replace the table's days by those in the folder ``merged``, unless that is marked as done."""
+    if not storage.exists(spark, merged + SWAPPED):
+        days = read_if_written(spark, merged, STORED_EVENTS).hint("rebalance", "event_day")
+        replace_partitions(days, path, ["event_day"])
+        storage.create_marker(spark, merged + SWAPPED)
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
@@ -110,3 +126,25 @@ def read_events(spark: SparkSession, output: str) -> DataFrame:
         "array_min(map_keys(copies_by_landing_day)) AS first_ingest_date",
         "aggregate(map_values(copies_by_landing_day), 0L, (sum, n) -> sum + n) AS copies",
     )
+
+
+def file_unseen(events: DataFrame, path: str, load_no: int) -> DataFrame:
+    """The distinct events that no earlier load had, after adding them to the table at the path.
+
+    The table is filed by event day and load, and only the days that the events touch are read.
+    Filing a load again replaces its own folders, so a replay gives the same events.
+    """
+    spark = events.sparkSession
+    days = events.agg(F.collect_set(utc_date("event_time"))).first()[0]
+
+    def filed() -> DataFrame:
+        folders = [f"{path}/event_day={day}" for day in days]
+        reader = spark.read.schema(ddl(SEEN_EVENTS)).option("basePath", path)
+        found = [folder for folder in folders if storage.exists(spark, folder)]
+        return reader.parquet(*found) if found else spark.createDataFrame([], ddl(SEEN_EVENTS))
+
+    earlier = filed().where(F.col("load_no") < load_no).select(*EVENT)
+    unseen = events.select(*EVENT).distinct().subtract(earlier)
+    dated = unseen.select("*", event_day(), F.lit(load_no).alias("load_no"))
+    replace_partitions(dated.hint("rebalance", "event_day"), path, ["event_day", "load_no"])
+    return filed().where(F.col("load_no") == load_no).select(*EVENT)

@@ -9,6 +9,8 @@ so learning and scoring both grow linearly with the plays.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ LIST_LENGTH = 5
 HELD_OUT_DAYS = 3
 
 TASTES = 16
-LEARNING_PASSES = 2
+# Learning ends when a pass raises the mean log-likelihood of a play by less than this.
+TOLERANCE = 0.01
 # Every taste is credited with this share of each item's listeners, so no play rules a taste out.
 SMOOTHING = 0.005
 
@@ -59,10 +62,13 @@ def _sum_per_taste(name: str) -> Column:
 
 def _learn_tastes(known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each user's ``shares`` in the tastes, and each item's listeners in each taste."""
-    users = _first_guess(known)
-    for _ in range(LEARNING_PASSES):
-        users = _explain_users(known, _audiences(known, users))
-    return users, _audiences(known, users)
+    audiences, likelihood = _audiences(known, _first_guess(known)), -math.inf
+    while True:
+        users = _explain_users(known, audiences)
+        audiences = _audiences(known, users)
+        earlier, (likelihood,) = likelihood, users.agg(F.sum("fit") / F.sum("played")).first()
+        if likelihood is None or likelihood - earlier < TOLERANCE:
+            return users, audiences
 
 
 def _first_guess(known: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ def _explain_users(known: DataFrame, audiences: DataFrame) -> DataFrame:
         lookup(known, credited.select("content_id", fit.alias("fit")), ["content_id"])
         .groupBy("user_id")
         .agg(F.count("*").alias("played"), _sum_per_taste("fit"))
-        .select("user_id", "played", odds.alias("odds"))
+        .select("user_id", "played", odds.alias("odds"), F.array_max("fit").alias("fit"))
     )
 
 

@@ -12,6 +12,7 @@ from tallyflow.jobs.activity.events import (
     EVENT,
     distinct_events,
     event_day,
+    file_unseen,
     is_action,
     or_unknown,
     timed_rows,
@@ -19,9 +20,8 @@ from tallyflow.jobs.activity.events import (
 from tallyflow.operators.ranking import top_per_group
 from tallyflow.operators.relate import lookup
 from tallyflow.operators.sketches import DISTINCT_SKETCH_BITS, sketch_shard
-from tallyflow.plans.staging import materialize
+from tallyflow.plans.staging import cached, materialize
 from tallyflow.sinks.keyed_table import KeyedTable
-from tallyflow.streaming.dedup import first_arrivals
 from tallyflow.streaming.runner import StreamRun, start_upserts
 
 TOP_CONTENT_COUNT = 3
@@ -57,16 +57,21 @@ def with_content(logs: DataFrame, snapshots: DataFrame) -> DataFrame:
 def orphan_content(logs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The content that the logs mention and no snapshot has."""
     known = snapshots.select("content_id").distinct()
-    mentions = logs.where("content_id IS NOT NULL").select("content_id", "user_id", "ingest_date")
+    visits = (
+        logs.where("content_id IS NOT NULL")
+        .groupBy("content_id", "user_id")
+        .agg(F.count("*"), F.min("ingest_date"), F.max("ingest_date"))
+        .toDF("content_id", "user_id", "rows", "first_day", "last_day")
+    )
     return (
-        lookup(mentions, known, ["content_id"], "left_anti")
-        .groupBy("content_id")
+        visits.groupBy("content_id")
         .agg(
-            F.count("*").alias("log_rows"),
-            F.count_distinct("user_id").alias("users"),
-            F.min("ingest_date").alias("first_ingest_date"),
-            F.max("ingest_date").alias("last_ingest_date"),
+            F.sum("rows").alias("log_rows"),
+            F.count("user_id").alias("users"),
+            F.min("first_day").alias("first_ingest_date"),
+            F.max("last_day").alias("last_ingest_date"),
         )
+        .join(known, "content_id", "left_anti")
     )
 
 
@@ -131,16 +136,18 @@ def category_hours_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_category_hours(logs: DataFrame, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
     """Count each newly landed event under the category that its content has at the start.
 
-    No delivery is too late, so the stream remembers every event, in state that is kept on disk.
+    No delivery is too late. The stream keeps no state for that: each batch is compared with the
+    table ``seen_events``, on the event days that it touches.
     """
     categories = materialize(current_catalog(snapshots).select("content_id", "category"))
+    table = category_hours_table(logs.sparkSession, run.output)
 
-    def count_by_category(events: DataFrame) -> DataFrame:
+    def count_by_category(batch: DataFrame) -> DataFrame:
+        with cached(batch):
+            events = file_unseen(batch, f"{run.output}/seen_events", table.versions())
         hour = floor_time("event_time", HOUR).alias("hour_start")
         counts = events.groupBy(hour, "content_id").agg(*event_counts())
         labelled = counts.join(categories, "content_id", "left")
         return labelled.select(*counts.columns, or_unknown("category"))
 
-    new_events = first_arrivals(timed_rows(logs).select(*EVENT), [*EVENT], "event_time")
-    table = category_hours_table(logs.sparkSession, run.output)
-    return start_upserts(new_events, table, run, count_by_category)
+    return start_upserts(timed_rows(logs).select(*EVENT), table, run, count_by_category)

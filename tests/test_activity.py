@@ -1,8 +1,11 @@
 """Incremental loads of activity data, and groups of users."""
 
+import shutil
 from collections import defaultdict
 from datetime import date
 
+import pytest
+
 from tallyflow.jobs.activity import catalog, events, queries, sql, usage
 from tallyflow.schemas import ACTIVITY_LOGS, CONTENT_METADATA
 from tallyflow.sources.tables import read_table, stream_parquet
@@ -38,6 +41,36 @@ def test_refiling_leaves_other_event_days_alone_and_quarantines_bad_times(spark,
     assert_rows(quarantine.select("reason"), [("no_time",), ("bad_time",)])
 
 
+def test_a_rerun_completes_a_refile_that_stopped_in_its_swap(spark, tmp_path, monkeypatch):
+    def stop_with_the_day_gone(rows, path, partition_by):
+        if partition_by == ["event_day"]:
+            shutil.rmtree(tmp_path / "events/event_day=2024-03-01")
+            raise RuntimeError("lost power")
+
+    first, second = ([play(f"2024-03-01 0{day}:00:00", day)] for day in (2, 3))
+    events.refile(frame(spark, ACTIVITY_LOGS, first), str(tmp_path))
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError, match="lost power"):
+        stopped.setattr(events, "replace_partitions", stop_with_the_day_gone)
+        events.refile(frame(spark, ACTIVITY_LOGS, second), str(tmp_path))
+    for load in (second, [play("2024-03-01 04:00:00", 4)], second):
+        events.refile(frame(spark, ACTIVITY_LOGS, load), str(tmp_path))
+
+    stored = events.read_events(spark, str(tmp_path)).select("first_ingest_date", "copies")
+    assert_rows(stored, [(date(2024, 3, day), 1) for day in (2, 3, 4)])
+
+
+def test_a_load_is_compared_with_its_own_event_days_only_and_can_be_replayed(spark, tmp_path):
+    def unseen(load_no, *days):
+        logs = frame(spark, ACTIVITY_LOGS, [play(f"2024-03-{day}:00:00", 9) for day in days])
+        return events.file_unseen(events.timed_rows(logs), str(tmp_path), load_no).count()
+
+    assert unseen(0, "01 10", "02 10", "02 10") == 2
+    for part in tmp_path.glob("event_day=2024-03-01/*/*.parquet"):
+        part.write_bytes(b"damage that is made up for the test, and must not be read")
+    assert [unseen(1, "02 10", "02 11") for _ in range(2)] == [1, 1]
+    assert unseen(2, "02 10", "02 11") == 0
+
+
 def test_snapshots_can_be_merged_in_any_order_and_twice(spark, tables, tmp_path):
     snapshots = read_table(spark, tables("odd"), "content_metadata")
     for load in loads_out_of_order(snapshots):
@@ -57,7 +90,8 @@ def test_an_event_that_is_redelivered_after_a_restart_counts_once(spark, tmp_pat
     for batch in (first, second):
         frame(spark, ACTIVITY_LOGS, batch).write.mode("append").parquet(inbox)
         logs = stream_parquet(spark, inbox, ACTIVITY_LOGS)
-        wait_for(usage.start_category_hours(logs, snapshots, run))
+        wait_for(query := usage.start_category_hours(logs, snapshots, run))
+        assert query.lastProgress.stateOperators == []
     hours = usage.category_hours_table(spark, run.output).read()
     assert_rows(hours, [(at(0), "Folk", 2, 2), (at(0), "N/A", 1, 1)])
 
