@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyflow.jobs.market.bars import BAR_HEADINGS, current_bars
 from tallyflow.operators.profile import group_sheet, moments
-from tallyflow.operators.relate import keep_matching, overlay
+from tallyflow.operators.relate import overlay
 from tallyflow.plans import storage
-from tallyflow.plans.sizing import fits_broadcast
-from tallyflow.plans.staging import materialize
+from tallyflow.plans.staging import materialize, run_together
 from tallyflow.schemas import BAR_VALUES, ddl
 from tallyflow.sinks.files import write_csv, write_table
 from tallyflow.sources.csv_files import read_export
@@ -76,9 +75,27 @@ def _look_back(prices: DataFrame, as_of: date | None) -> DataFrame:
     return prices.where(F.col("trade_date").between(first_day, last_day))
 
 
-def _outcomes(market: MarketData, recent: DataFrame, sectors: Sequence[str]) -> DataFrame:
-    traded = recent.groupBy("ticker").agg(
-        F.count_distinct("trade_date").alias("trading_days"),
+def _watched(market: MarketData, sectors: Sequence[str]) -> DataFrame:
+    """The watchlist, with what was looked up about each ticker."""
+    looked_up = watchlist(market.lists, sectors).join(market.info, "ticker", "left")
+    return looked_up.fillna({"sector": NO_SECTOR})
+
+
+def _watched_bars(market: MarketData, sectors: Sequence[str], as_of: date | None) -> DataFrame:
+    """The current bars of the listed tickers. Other tickers' fetches are dropped before a merge."""
+    listed = market.lists.where(F.col("list_name").isin(SPONSORS, *sectors))
+    return current_bars(_look_back(market.prices, as_of).join(listed, "ticker", "left_semi"))
+
+
+def _collected(watched: DataFrame, bars: DataFrame) -> DataFrame:
+    labelled = bars.join(watched.where("fetch_error IS NULL"), "ticker")
+    is_sponsor = (F.col("list_name") == SPONSORS).alias("is_sponsor")
+    return labelled.select("ticker", "trade_date", *BAR_VALUES, "sector", "description", is_sponsor)
+
+
+def _outcomes(watched: DataFrame, bars: DataFrame) -> DataFrame:
+    traded = bars.groupBy("ticker").agg(
+        F.count("*").alias("trading_days"),
         F.min("trade_date").alias("first_day"),
         F.max("trade_date").alias("last_day"),
     )
@@ -88,11 +105,9 @@ def _outcomes(market: MarketData, recent: DataFrame, sectors: Sequence[str]) ->
         .otherwise("collected")
     )
     return (
-        watchlist(market.lists, sectors)
-        .join(market.info, "ticker", "left")
-        .join(traded, "ticker", "left")
-        .fillna({"trading_days": 0, "sector": NO_SECTOR})
-        .withColumn("status", status)
+        watched.join(traded, "ticker", "left")
+        .fillna({"trading_days": 0})
+        .select("ticker", status.alias("status"), *traded.columns[1:], "fetch_error")
     )
 
 
@@ -100,9 +115,14 @@ def collection_report(
     market: MarketData, sectors: Sequence[str] = SECTORS, as_of: date | None = None
 ) -> DataFrame:
     """Whether each requested ticker's prices were collected, absent or lost to an error."""
-    return _outcomes(market, _look_back(market.prices, as_of), sectors).select(
-        "ticker", "status", "trading_days", "first_day", "last_day", "fetch_error"
-    )
+    return _outcomes(_watched(market, sectors), _watched_bars(market, sectors, as_of))
+
+
+def collected_bars(
+    market: MarketData, sectors: Sequence[str] = SECTORS, as_of: date | None = None
+) -> DataFrame:
+    """The rows that ``collect_prices`` would export, each with whether it ``is_sponsor``."""
+    return _collected(_watched(market, sectors), materialize(_watched_bars(market, sectors, as_of)))
 
 
 def collect_prices(
@@ -113,24 +133,22 @@ def collect_prices(
     The table ``tickers`` tells what became of each ticker. One that has no bars or failed its
     lookup is skipped; if all are, the last export stays.
     """
-    recent = _look_back(market.prices, as_of)
-    outcomes = _outcomes(market, recent, sectors).drop("trading_days")
-    outcomes = write_table(outcomes, f"{output}/tickers")
+    watched, current = run_together(
+        market.prices.sparkSession,
+        lambda: materialize(_watched(market, sectors)),
+        lambda: materialize(_watched_bars(market, sectors, as_of)),
+    )
+    outcomes = write_table(_outcomes(watched, current), f"{output}/tickers")
     statuses = ("collected", "no_data", "error")
     tally = outcomes.agg(*[F.count_if(F.col("status") == s).alias(s) for s in statuses]).first()
     log.info("Collected %d tickers; skipped %d without data and %d with an error", *tally)
 
-    collected = outcomes.where("status = 'collected'").select("ticker", "sector", "description")
-    if fits_broadcast(collected):
-        # A short watchlist is applied at the scan, so that only its own fetches are shuffled.
-        recent = keep_matching(recent, collected, ["ticker"])
-    bars = current_bars(recent).join(collected, "ticker")
+    bars = _collected(watched, current).drop("is_sponsor")
     if tally.collected:
         write_csv(bars, f"{output}/prices", EXPORT_HEADINGS)
-        bars = read_exported_prices(bars.sparkSession, output)
     else:
         log.warning("No prices were collected, so nothing was written to %s/prices", output)
-    return bars.select("ticker", "trade_date", *BAR_VALUES, "sector", "description")
+    return bars
 
 
 def read_exported_prices(spark: SparkSession, output: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyflow.jobs.cricket.rivalry import match_days
 from tallyflow.jobs.market import bars, collection
 from tallyflow.jobs.market.collection import MarketData
+from tallyflow.jobs.market.sensitivity import sector_sensitivity
 from tallyflow.operators.profile import describe_approximately
 from tallyflow.plans.staging import scratch_path
 from tallyflow.sources.inbox import read_inbox
@@ -80,3 +81,8 @@ def sponsor_returns_after_rivalry(spark: SparkSession, sf_dir: str) -> DataFrame
     sponsors = market.lists.where(F.col("list_name") == collection.SPONSORS)
     days = match_days(read_table(spark, sf_dir, "cricket_matches"))
     return bars.returns_around(market.prices, sponsors, days)
+
+
+def sponsor_sector_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How strongly and how closely each sponsor's daily returns follow the sector's funds."""
+    return sector_sensitivity(collection.collected_bars(MarketData.read(spark, sf_dir)))

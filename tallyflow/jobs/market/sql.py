@@ -69,3 +69,20 @@ SELECT ticker, count(*) FILTER (is_match) AS match_returns,
     avg(gain) FILTER (NOT is_match) AS mean_other_return
 FROM classed GROUP BY ticker
 """
+
+SECTOR_SENSITIVITY = f"""{_BARS}, closes AS (
+    SELECT ticker, close_price, dense_rank() OVER (ORDER BY trade_date) AS day_no,
+        ticker IN (SELECT ticker FROM ticker_lists WHERE list_name = 'sponsors') AS is_sponsor
+    FROM collected WHERE close_price > 0
+), gains AS (
+    SELECT later.*, later.close_price / earlier.close_price - 1 AS gain
+    FROM closes later JOIN closes earlier
+        ON later.ticker = earlier.ticker AND later.day_no = earlier.day_no + 1
+), sector AS (
+    SELECT day_no, avg(gain) AS funds FROM gains WHERE NOT is_sponsor GROUP BY day_no
+)
+SELECT ticker, count(*) AS day_count,
+    if(count(DISTINCT funds) > 1, regr_slope(gain, funds), NULL) AS beta,
+    if(count(DISTINCT funds) > 1 AND count(DISTINCT gain) > 1, corr(gain, funds), NULL) correlation
+FROM gains JOIN sector USING (day_no) WHERE is_sponsor GROUP BY ticker
+"""
