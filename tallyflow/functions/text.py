@@ -41,14 +41,21 @@ def null_if_marked(text: Column, marks: Sequence[str]) -> Column:
     return F.when(~text.isin(*marks), text)
 
 
-def tokens(text: Column) -> Column:
-    """The text's lower-case tokens in order, without links, numbers or a final apostrophe-s."""
+def written_tokens(text: Column) -> Column:
+    """The text's tokens in order and as written, without links."""
+    return F.regexp_extract_all(remove_links(text), F.lit(TOKEN), 0)
+
 
-    def without_possessive(token: Column) -> Column:
-        return F.when(token.endswith("'s"), F.left(token, F.length(token) - 2)).otherwise(token)
+def without_possessive(token: Column) -> Column:
+    """The token without a final apostrophe-s in either case."""
+    is_possessive = token.endswith("'s") | token.endswith("'S")
+    return F.when(is_possessive, F.left(token, F.length(token) - 2)).otherwise(token)
 
-    found = F.regexp_extract_all(remove_links(text), F.lit(TOKEN), 0)
-    folded = F.transform(F.transform(found, lambda token: F.lower(token)), without_possessive)
+
+def tokens(text: Column) -> Column:
+    """The text's lower-case tokens in order, without links, numbers or a final apostrophe-s."""
+    lowered = F.transform(written_tokens(text), lambda token: F.lower(token))
+    folded = F.transform(lowered, without_possessive)
     return F.filter(folded, lambda token: ~token.rlike(DIGITS_ONLY))
 
 

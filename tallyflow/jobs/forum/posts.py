@@ -17,6 +17,7 @@ from tallyflow.plans.staging import cached, materialize, run_together
 from tallyflow.sinks.files import write_csv, write_table
 from tallyflow.sources.csv_files import csv_records, read_export
 
+COMMUNITY_DAY = ("community", "post_day")
 POSTS_PER_KEYWORD = 100
 PREVIEW_ROWS = 5
 BUZZ_DAYS = 3
@@ -148,30 +149,58 @@ def buzz_around(posts: DataFrame, keywords: Sequence[str], match_days: DataFrame
     )
 
 
-def daily_text(posts: DataFrame, missing_marks: Sequence[str]) -> DataFrame:
-    """Each community's post bodies of one day as a single text, in posting order.
-
-    Posts are sorted and joined per ten minutes, so a busy day is spread over many tasks, and its
-    last task only strings 144 pieces together. The result must still fit one value of 2 GB.
-    """
-
-    def join_in_order(pieces: DataFrame, *keys: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("created_utc", "post_id", "joined_text")))
-        return pieces.groupBy(*keys).agg(
-            F.min("created_utc").alias("created_utc"),
-            F.min("post_id").alias("post_id"),
-            F.sum("post_count").alias("post_count"),
-            F.array_join(in_order["joined_text"], " ").alias("joined_text"),
-        )
-
-    bodies = posts.select(
+def _bodies(posts: DataFrame, missing_marks: Sequence[str], slot_seconds: int) -> DataFrame:
+    return posts.select(
         "community",
         _post_day(),
-        floor_time(F.timestamp_seconds("created_utc"), 10 * MINUTE).alias("slot"),
+        floor_time(F.timestamp_seconds("created_utc"), slot_seconds).alias("slot"),
         "created_utc",
         "post_id",
         F.lit(1).alias("post_count"),
         strip(F.col("selftext")).alias("joined_text"),
     ).where(~F.col("joined_text").isin("", *missing_marks))
-    slots = join_in_order(bodies, "community", "post_day", "slot")
-    return join_in_order(slots, "community", "post_day").drop("created_utc", "post_id")
+
+
+def _join_in_order(pieces: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("created_utc", "post_id", "joined_text")))
+    return pieces.groupBy(*keys).agg(
+        F.min("created_utc").alias("created_utc"),
+        F.min("post_id").alias("post_id"),
+        F.sum("post_count").alias("post_count"),
+        F.array_join(in_order["joined_text"], " ").alias("joined_text"),
+    )
+
+
+def daily_text(posts: DataFrame, missing_marks: Sequence[str]) -> DataFrame:
+    """Each community's post bodies of one day as a single text, in posting order.
+
+    Posts are sorted and joined per ten minutes, so a busy day is spread over many tasks, and its
+    last task only strings 144 pieces together. The result must still fit one value of 2 GB;
+    ``daily_text_parts`` has no such limit.
+    """
+    slots = _join_in_order(_bodies(posts, missing_marks, 10 * MINUTE), *COMMUNITY_DAY, "slot")
+    return _join_in_order(slots, *COMMUNITY_DAY).drop("created_utc", "post_id")
+
+
+def daily_text_parts(
+    posts: DataFrame, missing_marks: Sequence[str], part_bytes: int = 2**20
+) -> DataFrame:
+    """The ``daily_text`` in parts, which joined by spaces in the order of ``part_no`` give it all.
+
+    Part n holds the whole posts that start in the n-th ``part_bytes`` of the day's text, so a
+    number is skipped after a post longer than that. Offsets are summed per minute, then per day,
+    so no task sees a whole day's posts.
+    """
+    size = F.octet_length("joined_text").cast("long") + 1
+    bodies = _bodies(posts, missing_marks, MINUTE)
+    in_day = Window.partitionBy(*COMMUNITY_DAY).orderBy("slot")
+    starts = bodies.groupBy(*COMMUNITY_DAY, "slot").agg(
+        (F.sum(F.sum(size)).over(in_day) - F.sum(size)).alias("slot_start")
+    )
+    in_slot = Window.partitionBy(*COMMUNITY_DAY, "slot").orderBy("created_utc", "post_id")
+    numbered = (
+        bodies.join(starts, [*COMMUNITY_DAY, "slot"])
+        .withColumn("start", F.col("slot_start") + F.sum(size).over(in_slot) - size)
+        .withColumn("part_no", F.expr(f"start div {part_bytes} + 1"))
+    )
+    return _join_in_order(numbered, *COMMUNITY_DAY, "part_no").drop("created_utc", "post_id")

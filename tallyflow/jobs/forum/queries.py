@@ -104,6 +104,18 @@ def community_daily_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return posts.daily_text(_posts(spark, sf_dir), read_word_lists(spark, sf_dir).missing_marks)
 
 
+def community_daily_text_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each community's post bodies of one day in numbered parts, for days of any size."""
+    marks = read_word_lists(spark, sf_dir).missing_marks
+    return posts.daily_text_parts(_posts(spark, sf_dir), marks)
+
+
+def word_cloud_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spelling in which a word cloud shows each word, so that names keep their capitals."""
+    dealt = spread(_posts(spark, sf_dir), "post_id")
+    return vocabulary.display_spellings(dealt, "selftext", read_word_lists(spark, sf_dir))
+
+
 def post_term_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often, and in how many posts, each word is used."""
     texts, lists = _tokenised(spark, sf_dir)
@@ -139,4 +151,5 @@ def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
 def post_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every post with its main topic and that topic's main words."""
     texts, lists = _tokenised(spark, sf_dir)
-    return topics.assign_topics(texts, lists.stop_words)
+    assigned, _ = topics.assign_topics(texts, lists.stop_words)
+    return assigned

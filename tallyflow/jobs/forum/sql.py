@@ -19,7 +19,7 @@ def _without_links(text: str) -> str:
 def _tokens(table: str, text: str) -> str:
     """Each token of each text as ``term``, stop words included, with its ``place``."""
     return rf"""(
-        SELECT post_id, community, place,
+        SELECT post_id, community, place, ltrim(run, '''') AS written,
             regexp_replace(lower(ltrim(run, '''')), '''s$', '') AS term
         FROM (
             SELECT post_id, community, unnest(runs) AS run, generate_subscripts(runs, 1) AS place
@@ -158,3 +158,21 @@ WITH phrases AS ({COLLOCATIONS}), words AS (
     )
     GROUP BY term HAVING uses > 0
 ), {_CLOUD_OF_WORDS}"""
+
+DISPLAY_SPELLINGS = f"""
+WITH words AS (
+    SELECT *, regexp_replace(written, '''[sS]$', '') AS spelling
+    FROM {_ALL_TOKENS} WHERE term NOT IN {_STOP_WORDS}
+), marked AS (
+    SELECT *,
+        term LIKE '%s' AND term NOT LIKE '%ss' AND term[:-2] IN (SELECT term FROM words) AS cut
+    FROM words
+), spellings AS (
+    SELECT if(cut, term[:-2], term) AS word, if(cut, spelling[:-2], spelling) AS shown,
+        count(*) AS uses, min([post_id, place]) AS first_use
+    FROM marked GROUP BY word, shown
+)
+SELECT word AS term, first(shown ORDER BY uses DESC, first_use) AS display_term,
+    max(uses) AS display_count, count(*) AS spelling_count, sum(uses)::BIGINT AS occurrences
+FROM spellings GROUP BY word
+"""

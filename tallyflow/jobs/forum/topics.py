@@ -1,66 +1,144 @@
-"""Discussion topics, learned from the post bodies by latent Dirichlet allocation."""
+"""Discussion topics, learned from all words of all posts as a mixture of word distributions.
+
+Learning alternates between counting each topic's words and sharing each post among the topics
+(Nigam et al., "Text classification from labeled and unlabeled documents using EM", 2000). A post
+is judged by the counts of all other posts, so its own rare words cannot hold it in the topic where
+it started, and the perplexity that ends the learning is a held-out one. The topics' word counts
+are a table, so neither the vocabulary nor the forum has to fit anywhere.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.operators.terms import count_terms_and_texts
-from tallyflow.plans.staging import materialize
+from tallyflow.jobs.evaluation import Evaluation
+from tallyflow.operators.ranking import top_per_group
+from tallyflow.operators.terms import words
+from tallyflow.plans.staging import ScratchTables, materialize
 
-# More than a forum is likely to have: spare topics stay small, but too few get merged.
-TOPICS = 16
+TOPICS = 8
 MAIN_WORDS = 10
 SEED = 7
+# Each topic's word distribution is blended with this share of the whole forum's.
+SMOOTHING = 0.1
+# A topic that shrinks below this part of an even share of the words is spare, and is dissolved.
+LEAST_SIZE = 0.05
+# Learning ends when a pass lowers the perplexity by less than this share.
+TOLERANCE = 0.002
 
-# The model is a table of TOPICS by VOCABULARY weights, whatever the size of the forum.
-VOCABULARY = 5_000
-
-# Together the updates make one pass over a large forum, and several over a small one.
-UPDATES = 12
-LEAST_POSTS_PER_UPDATE = 1_000
 
-
-def assign_topics(posts: DataFrame, stop_words: Sequence[str], topics: int = TOPICS) -> DataFrame:
+def assign_topics(
+    posts: DataFrame, stop_words: Sequence[str], topics: int = TOPICS
+) -> tuple[DataFrame, Evaluation]:
     """Each tokenised post's ``topic_no``, that topic's ``topic_share`` and its ``topic_words``.
 
-    All three are null for a post that has none of the vocabulary's words.
+    All three are null only for a post without words. The evaluation is the perplexity of the
+    words that also occur in another post.
     """
-    texts = materialize(posts.select("post_id", "tokens"))
-    widespread = count_terms_and_texts(texts, stop_words).orderBy(F.desc("text_count"), "term")
-    vocabulary = [row.term for row in widespread.take(VOCABULARY)]
-    if not vocabulary:
-        return texts.selectExpr(
+    spark = posts.sparkSession
+    with ScratchTables(spark) as scratch, ScratchTables(spark) as passes:
+        texts = scratch.add(posts.select("post_id", "tokens"))
+        bags = passes.advance(_first_guess(texts, stop_words, topics))
+        perplexity = math.inf
+        while True:
+            counts = passes.add(_count_words(bags, topics))
+            bags = passes.advance(_share_posts(bags, counts, topics))
+            earlier, (cases, perplexity, baseline) = perplexity, _perplexities(bags)
+            if not cases or perplexity > earlier * (1 - TOLERANCE):
+                break
+
+        labels = _main_words(passes.add(_count_words(bags, topics)), topics)
+        chosen = bags.selectExpr(
             "post_id",
-            "int(NULL) AS topic_no",
-            "double(NULL) AS topic_share",
-            "string(NULL) AS topic_words",
-        )
+            "int(array_position(shares, array_max(shares))) - 1 AS topic_no",
+            "array_max(shares) AS topic_share",
+        ).withColumn("topic_words", F.get(F.lit(labels), "topic_no"))
+        result = materialize(texts.select("post_id").join(chosen, "post_id", "left"))
+    return result, Evaluation("perplexity", "one topic", cases or 0, perplexity, baseline).logged()
+
+
+def _sums(values: Column, topics: int) -> Column:
+    return F.array(*[F.coalesce(F.sum(values[topic]), F.lit(0.0)) for topic in range(topics)])
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    with_words = texts.where("size(tokens) > 0")
-    share = min(1.0, max(1 / UPDATES, LEAST_POSTS_PER_UPDATE / with_words.count()))
-    learner = LDA(k=topics, maxIter=UPDATES, subsamplingRate=share, learningOffset=1, seed=SEED)
-    model = learner.fit(counter.transform(with_words))
-
-    main_words = [
-        ", ".join(vocabulary[index] for index in (-weights).argsort()[:MAIN_WORDS])
-        for weights in model.topicsMatrix().toArray().T
-    ]
-    topic_share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic_no = (F.array_position("shares", topic_share) - 1).cast("int")
+
+def _first_guess(texts: DataFrame, stop_words: Sequence[str], topics: int) -> DataFrame:
+    """Each post's ``bag`` of distinct words, and ``shares`` that give it to a topic by lot."""
+    lot = F.pmod(F.xxhash64("post_id", F.lit(SEED)), F.lit(topics))
     return (
-        model.transform(counter.transform(texts))
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .select(
-            "post_id",
-            topic_no.alias("topic_no"),
-            topic_share.alias("topic_share"),
-            F.get(F.lit(main_words), topic_no).alias("topic_words"),
+        words(texts, stop_words, "post_id")
+        .groupBy("post_id", "term")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("post_id")
+        .agg(F.collect_list(F.struct("term", "uses")).alias("bag"))
+        .withColumn("shares", F.array(*[(lot == topic).cast("double") for topic in range(topics)]))
+    )
+
+
+def _count_words(bags: DataFrame, topics: int) -> DataFrame:
+    """Each word's uses ``in_topics``, and ``in_forum`` as a whole."""
+    shared = F.array(*[F.col("uses") * F.col("shares")[topic] for topic in range(topics)])
+    return (
+        bags.select("shares", F.inline("bag"))
+        .groupBy("term")
+        .agg(_sums(shared, topics).alias("in_topics"), F.sum("uses").alias("in_forum"))
+    )
+
+
+def _topic_sizes(counts: DataFrame, topics: int) -> list[float]:
+    return counts.agg(_sums(F.col("in_topics"), topics)).first()[0]
+
+
+def _share_posts(bags: DataFrame, counts: DataFrame, topics: int) -> DataFrame:
+    """The posts with new ``shares``, and the log-likelihoods of their ``tested`` words."""
+    sizes = _topic_sizes(counts, topics)
+    uses, length = F.col("uses"), F.col("length")
+    overall = F.try_divide(F.nullif(F.col("in_forum") - uses, F.lit(0)), sum(sizes) - length)
+
+    def log_chance(topic: int) -> Column:
+        share = F.col("shares")[topic]
+        others = F.greatest(F.col("in_topics")[topic] - uses * share, F.lit(0))
+        within = others / F.greatest(sizes[topic] - length * share, F.lit(1))
+        return uses * F.log((1 - SMOOTHING) * within + SMOOTHING * overall)
+
+    least = LEAST_SIZE * sum(sizes) / topics
+    priors = F.lit([math.log(size / sum(sizes)) if size > least else -math.inf for size in sizes])
+    return (
+        bags.withColumn("length", F.expr("aggregate(bag.uses, 0L, (total, uses) -> total + uses)"))
+        .select("post_id", "shares", "length", F.inline("bag"))
+        .join(counts, "term")
+        .groupBy("post_id")
+        .agg(
+            F.collect_list(F.struct("term", "uses")).alias("bag"),
+            _sums(F.array(*map(log_chance, range(topics))), topics).alias("fits"),
+            F.sum(uses * F.log(overall)).alias("plain_fit"),
+            F.sum(F.when(overall.isNotNull(), uses)).alias("tested"),
+        )
+        .withColumn("fits", F.zip_with("fits", priors, lambda fit, prior: fit + prior))
+        .withColumn("odds", F.expr("transform(fits, fit -> exp(fit - array_max(fits)))"))
+        .withColumn("total", F.expr("aggregate(odds, 0D, (total, part) -> total + part)"))
+        .selectExpr(
+            *("post_id", "bag", "plain_fit", "tested"),
+            "transform(odds, part -> part / total) AS shares",
+            "array_max(fits) + ln(total) AS fit",
         )
     )
+
+
+def _perplexities(bags: DataFrame) -> tuple[int | None, float | None, float | None]:
+    per_word = [f"exp(-sum({fit}) / sum(tested))" for fit in ("fit", "plain_fit")]
+    return tuple(bags.selectExpr("sum(tested)", *per_word).first())
+
+
+def _main_words(counts: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that are both common in it and commoner than elsewhere."""
+    sizes = _topic_sizes(counts, topics)
+    lift = F.col("uses") / F.get(F.lit(sizes), "topic_no") / (F.col("in_forum") / sum(sizes))
+    entries = counts.select("*", F.posexplode("in_topics").alias("topic_no", "uses"))
+    order = [(F.col("uses") * F.log(lift)).desc(), F.desc("uses"), "term"]
+    best = top_per_group(entries.where("uses > 0"), ["topic_no"], order, MAIN_WORDS, "place")
+    found = sorted(best.select("place", "topic_no", "term").collect())
+    return [", ".join(term for _, own, term in found if own == topic) for topic in range(topics)]

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import null_if_marked, tokens
+from tallyflow.functions.text import (
+    DIGITS_ONLY,
+    null_if_marked,
+    singular,
+    tokens,
+    without_possessive,
+    written_tokens,
+)
 from tallyflow.operators import terms
-from tallyflow.plans.staging import materialize
+from tallyflow.plans.staging import materialize, with_columns_once
 from tallyflow.sources.tables import WordLists
 
 # A word cloud's number of words, and the score above which a word pair counts as one phrase.
@@ -31,3 +38,36 @@ def phrase_cloud(texts: DataFrame, lists: WordLists, size: int = CLOUD_WORDS) ->
     stored = materialize(texts.select("tokens"))
     counts = terms.count_terms_and_phrases(stored, lists.stop_words, PHRASE_SCORE)
     return terms.commonest(terms.merge_plurals(counts), size)
+
+
+def display_spellings(posts: DataFrame, text: str, lists: WordLists) -> DataFrame:
+    """Each word's commonest spelling, plurals merged; of equally common ones, the first used.
+
+    Tokens are counted as written, so all else is done once per distinct token, not once per use.
+    """
+    written = written_tokens(null_if_marked(F.col(text), lists.missing_marks))
+    # Post and place in one number, since the least of a pair would need a sort instead of a hash.
+    moment = F.col("post_id").cast("decimal(19)") * 2**31 + F.col("place")
+    first_use, uses = F.min("first_use").alias("first_use"), F.sum("uses").alias("uses")
+    token, word, spelling = F.col("token"), F.col("word"), F.col("spelling")
+    shortened = F.when(word != F.col("term"), F.left(spelling, F.length(spelling) - 1))
+    counted = (
+        posts.select("post_id", F.posexplode_outer(written).alias("place", "token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("uses"), F.min(moment).alias("first_use"))
+    )
+    return (
+        with_columns_once(counted, word=without_possessive(F.lower(token)))
+        .where(~word.rlike(DIGITS_ONLY) & ~word.isin(*lists.stop_words))
+        .withColumn("term", F.min("word").over(Window.partitionBy(singular(word))))
+        .withColumn("spelling", without_possessive(token))
+        .groupBy("term", shortened.otherwise(spelling).alias("spelling"))
+        .agg(uses, first_use)
+        .groupBy("term")
+        .agg(
+            F.min_by("spelling", F.struct(-F.col("uses"), "first_use")).alias("display_term"),
+            F.max("uses").alias("display_count"),
+            F.count("*").alias("spelling_count"),
+            F.sum("uses").alias("occurrences"),
+        )
+    )

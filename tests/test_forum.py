@@ -1,5 +1,7 @@
 """Exporting and importing posts."""
 
+from itertools import groupby
+
 from tallyflow.jobs.forum import posts, queries
 from tallyflow.sources.inbox import read_inbox
 from tallyflow.sources.tables import read_table
@@ -38,3 +40,14 @@ def test_the_export_is_standard_csv_and_a_rerun_replaces_it(spark, tables, tmp_p
     assert len(expected) == 40
     assert_rows(records, [tuple(map(str, row)) for row in expected])
     assert_rows(posts.read_exported_posts(spark, str(tmp_path)), expected)
+
+
+def test_the_parts_of_a_day_add_up_to_its_whole_text(spark, data_dir):
+    stored, marks = read_table(spark, data_dir, "forum_posts"), plain_python.missing_marks(data_dir)
+    parts = sorted(rows_of(posts.daily_text_parts(stored, list(marks), part_bytes=16)))
+    days = [(day, list(own)) for day, own in groupby(parts, lambda part: part[:2])]
+    joined = [(*day, sum(p[3] for p in own), " ".join(p[4] for p in own)) for day, own in days]
+
+    assert_rows(queries.community_daily_text(spark, data_dir), joined)
+    assert_rows(queries.community_daily_text_parts(spark, data_dir).drop("part_no"), joined)
+    assert len(parts) > len(days) or not parts

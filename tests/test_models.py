@@ -7,20 +7,25 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyflow.jobs.activity import queries as activity
+from tallyflow.jobs.activity.events import is_action, timed_rows
 from tallyflow.jobs.activity.recommendations import recommend
 from tallyflow.jobs.forum import queries as forum
 from tallyflow.jobs.forum.topics import assign_topics
+from tallyflow.jobs.forum.vocabulary import with_tokens
 from tallyflow.jobs.traffic import models, sql
 from tallyflow.jobs.traffic import queries as traffic
 from tallyflow.jobs.traffic.readings import LEVELS, clean_readings
 from tallyflow.schemas import ACTIVITY_LOGS
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_table, read_word_lists
 from tests import plain_python
 from tests.builders import frame, stored_rows
 from tests.compare import assert_rows, duck, rows_of
 
+PREDICTED = ["sensor_id", "event_time", "predicted_level"]
+
 
 @pytest.fixture
 def readings(spark, tables):
@@ -138,21 +143,79 @@ def test_recommendations_beat_popularity_on_the_stored_logs(spark, tables):
     assert evaluation.cases >= 1_000 and evaluation.model > evaluation.baseline
 
 
+def test_held_out_levels_do_not_change_the_level_model(spark, tables, tmp_path):
+    readings = clean_readings(read_table(spark, tables("sf0.001"), "traffic_messages"))
+    is_held_out = F.unix_seconds("event_time") % 3600 >= 48 * 60
+    altered = readings.withColumn("level_no", F.when(is_held_out, 0).otherwise(F.col("level_no")))
+    one, other = (
+        rows_of(models.learn_congestion_levels(rows, str(tmp_path / name))[0].select(PREDICTED))
+        for name, rows in (("one", readings), ("other", altered))
+    )
+    assert not readings.where(is_held_out & (F.col("level_no") > 0)).isEmpty()
+    assert_rows(one, other)
+
+
+def test_held_out_counts_do_not_change_the_first_forecasts(spark, tables):
+    readings = clean_readings(read_table(spark, tables("sf0.01"), "traffic_messages"))
+    forecasts, _ = models.forecast_volume(readings)
+    (seconds,) = forecasts.agg(F.unix_seconds(F.min("window_start"))).first()
+    start = F.timestamp_seconds(F.lit(seconds))
+    raised = F.col("vehicle_count") + F.when(F.col("event_time") >= start, 500).otherwise(0)
+    altered, _ = models.forecast_volume(readings.withColumn("vehicle_count", raised))
+    is_first = F.col("window_start") == start
+    one, other = (
+        dict(rows_of(rows.where(is_first).select("sensor_id", "forecast_count")))
+        for rows in (forecasts, altered)
+    )
+    assert one and one == pytest.approx(other)
+
+
+def test_held_out_plays_do_not_change_the_recommendations(spark, tables):
+    logs = read_table(spark, tables("sf0.001"), "activity_logs")
+    last_day = timed_rows(logs.where(is_action("play"))).agg(F.max("event_ts")).first()[0][:10]
+    content = F.when(F.col("event_ts").startswith(last_day), -1).otherwise(F.col("content_id"))
+    altered = logs.withColumn("content_id", content)
+    assert_rows(recommend(altered)[0], rows_of(recommend(logs)[0]))
+
+
+def test_an_empty_cluster_starts_again_at_an_outlying_point(spark):
+    points = spark.createDataFrame([([x],) for x in (0.0, 0.0, 1.0, 10.0, 20.0)], ["point"])
+    centres = models.settle_centres(points, [[5.0], [99.0], [-99.0]], count=4)
+    assert sorted(centres) == [[0.0], [1.0], [10.0], [20.0]]
+
+
 def test_every_post_is_listed_once_with_its_topic_if_it_has_words(spark, data_dir):
+    lists = read_word_lists(spark, data_dir)
+    posts = with_tokens(read_table(spark, data_dir, "forum_posts"), "selftext", lists)
+    tokens = rows_of(posts.select("post_id", "tokens"))
+    has_words = {post_id: bool(set(own) - set(lists.stop_words)) for post_id, own in tokens}
+
     found = rows_of(forum.post_topics(spark, data_dir))
-    post_ids = [post["post_id"] for post in stored_rows(data_dir, "forum_posts")]
-    assert sorted(row[0] for row in found) == sorted(post_ids)
+    assert_rows([(row[0], row[1] is not None) for row in found], has_words.items())
     for _, topic, share, words in found:
         assert (topic, share, words) == (None, None, None) or (0 < share <= 1 and words)
 
 
+def test_a_theme_of_rare_words_is_found_beyond_thousands_of_commoner_ones(spark):
+    random = Random(4)
+    common, rare = [f"a{n}" for n in range(6_000)], [f"z{n}" for n in range(900)]
+    texts = [(n, random.sample(common, 300)) for n in range(600)]
+    texts += [(-n, random.sample(rare, 50)) for n in range(1, 101)]
+    posts = spark.createDataFrame(texts, "post_id bigint, tokens array<string>")
+
+    assigned, evaluation = assign_topics(posts, [], topics=2)
+    kinds = {(post_id < 0, topic, words[0]) for post_id, topic, _, words in rows_of(assigned)}
+    assert sorted((is_rare, letter) for is_rare, _, letter in kinds) == [(False, "a"), (True, "z")]
+    assert evaluation.cases > 184_000 and evaluation.model < 0.95 * evaluation.baseline
+
+
 def test_topics_separate_posts_that_share_only_stop_words(spark):
     random = Random(3)
     themes = [[f"{theme}{number}" for number in range(12)] for theme in ("bat", "price")]
     texts = [(n, ["the", *random.choices(themes[n % 2], k=20)]) for n in range(200)]
     posts = spark.createDataFrame([*texts, (200, ["the"])], "post_id bigint, tokens array<string>")
 
-    *found, wordless = sorted(rows_of(assign_topics(posts, ["the"], topics=2)))
+    *found, wordless = sorted(rows_of(assign_topics(posts, ["the"], topics=2)[0]))
     assert wordless == (200, None, None, None)
     for post_id, _, share, words in found:
         assert share > 0.9 and set(words.split(", ")) <= set(themes[post_id % 2])
