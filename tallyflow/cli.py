@@ -24,7 +24,12 @@ from tallyflow.jobs.market import bars, collection
 from tallyflow.jobs.market import queries as market
 from tallyflow.jobs.monitoring import panels, samples
 from tallyflow.jobs.monitoring import queries as monitoring
-from tallyflow.jobs.summaries import MISSING_MARKS, summarise_csv, write_summary
+from tallyflow.jobs.summaries import (
+    MISSING_MARKS,
+    summarise_by_group,
+    summarise_csv,
+    write_summary,
+)
 from tallyflow.jobs.traffic import metrics, readings, streams
 from tallyflow.jobs.traffic import queries as traffic
 from tallyflow.jobs.traffic.exposition import expose_gauges
@@ -60,11 +65,11 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.output, args.interval)
+    return StreamRun(args.checkpoint, args.output, args.interval, args.state_partitions)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_messages(spark, args.source, **dict(args.option))
+    return stream_messages(spark, args.source, not args.interval, **dict(args.option))
 
 
 def _arriving(spark: SparkSession, args: Namespace, schema: schemas.Schema) -> DataFrame:
@@ -73,8 +78,13 @@ def _arriving(spark: SparkSession, args: Namespace, schema: schemas.Schema) -> D
 
 def _gauges(spark: SparkSession, args: Namespace) -> None:
     """Keep every sensor's five traffic gauges current from the message stream."""
-    options = dict(args.option)
-    streams.run_gauge_job(spark, args.source, _stream_run(args), args.log_changes, **options)
+    run, options = _stream_run(args), dict(args.option)
+    streams.run_gauge_job(spark, args.source, run, args.log_changes, args.page, **options)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Publish each new valid reading of the message stream to a folder or topic."""
+    streams.run_feed_job(spark, args.source, _stream_run(args), args.sink, **dict(args.option))
 
 
 def _readings(spark: SparkSession, args: Namespace) -> None:
@@ -180,8 +190,12 @@ def _rivalry(spark: SparkSession, args: Namespace) -> None:
 
 
 def _summary(spark: SparkSession, args: Namespace) -> None:
-    """Summarise every column of any CSV data set."""
-    summarise_csv(spark, args.csv, args.missing, args.output).show()
+    """Summarise every column of any CSV data set, as a whole or for each group."""
+    if args.group is None:
+        summarise_csv(spark, args.csv, args.missing, args.output, not args.single_line).show()
+    else:
+        files = read_files(spark, args.csv)
+        summarise_by_group(files, args.group, args.missing, args.output).show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -205,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
             option("--source", required=True, help="Parquet folder, or a topic of messages")
             option("--checkpoint", required=True, help="shared folder for the stream's progress")
             option("--interval", help="run until stopped, with a batch every e.g. '15 seconds'")
+            option("--state-partitions", type=int, help="fixed by the checkpoint's first run")
             option(
                 "--option",
                 nargs=2,
@@ -217,6 +232,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("gauges", _gauges, is_stream=True)
     option("--log-changes", action="store_true", help="log the gauges that each batch changes")
+    option("--page", help="folder in which to rewrite the metrics page after each batch")
+
+    option = command("feed", _feed, is_stream=True)
+    option("--sink", required=True, help="folder, or kafka://host:port/topic, to publish to")
 
     option = command("windows", _windows, is_stream=True)
     option("metric", choices=METRICS)
@@ -260,6 +279,8 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("summary", _summary)
     option("--csv", required=True, help="file, folder or pattern of CSV with a header")
     option("--missing", nargs="*", default=MISSING_MARKS, help="texts that mean 'no value'")
+    option("--group", help="heading of the column whose values to summarise apart")
+    option("--single-line", action="store_true", help="no field spans lines, so split large files")
 
     option = command("query", _query, reads_tables=True)
     option("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

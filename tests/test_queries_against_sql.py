@@ -85,6 +85,9 @@ SQL_OF = {
     forum.post_collocations: forum_sql.COLLOCATIONS,
     forum.forum_phrase_cloud: forum_sql.PHRASE_CLOUD,
     forum.community_top_terms: forum_sql.COMMUNITY_TERMS,
+    forum.word_cloud_spellings: forum_sql.DISPLAY_SPELLINGS,
+    cricket.player_career_records: cricket_sql.CAREER_RECORDS,
+    market.sponsor_sector_sensitivity: market_sql.SECTOR_SENSITIVITY,
 }
 
 WITH_JOINS = (
