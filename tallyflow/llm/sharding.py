@@ -7,7 +7,6 @@ All of it is DataFrame code; the windows without a partition see one row per slo
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column, distinct_names
 from tallyflow.operators.relate import stack
-from tallyflow.plans import storage
 from tallyflow.plans.staging import ScratchTables
+from tallyflow.sinks.editions import Editions
 
 # Bounds the map, which is broadcast and is edited within one task.
 MOST_SLOTS = 2**20
@@ -43,11 +42,12 @@ class SlotMap:
 
     def latest_version(self) -> int:
         """The number of the last completely written version, or 0 if there is none."""
-        return max(self._folders(), default=0)
+        return max(self._versions.complete(), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Every ``virtual_slot`` with its ``shard``, and its ``bytes`` when that was decided."""
-        entries = self.spark.read.parquet(self._folders()[version or self.latest_version()])
+        folder = self._versions.complete()[version or self.latest_version()]
+        entries = self.spark.read.parquet(folder)
         if entries.count() != self.slots:
             raise ValueError(f"The map at {self.path} does not have {self.slots} slots")
         return entries
@@ -67,11 +67,8 @@ class SlotMap:
         else:
             turn = F.row_number().over(Window.orderBy(F.desc("bytes"), "virtual_slot")) - 1
             placed = loads.withColumn("shard", turn % shards)
-        # Each attempt has a folder of its own, so one that was stopped is simply never read.
         with ScratchTables(self.spark) as scratch:
-            edited = _level(scratch.add(placed), shards)
-            edited.write.parquet(f"{self.path}/version-{version + 1}-{uuid.uuid4().hex}")
-        return version + 1
+            return self._versions.add(_level(scratch.add(placed), shards).write.parquet)
 
     def moves(self, version: int) -> DataFrame:
         """The slots that this version took ``from_shard`` and gave to ``shard``."""
@@ -105,10 +102,9 @@ class SlotMap:
         """Write the records to a new folder, in a subfolder per shard that many tasks share."""
         self.place(records, version).write.partitionBy("shard").parquet(folder)
 
-    def _folders(self) -> dict[int, str]:
-        markers = storage.list_matches(self.spark, self.path, "version-*/_SUCCESS")
-        names = [marker.split("/")[-2] for marker in markers]
-        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
+    @property
+    def _versions(self) -> Editions:
+        return Editions(self.spark, self.path)
 
     def _slot(self) -> Column:
         return F.pmod(F.xxhash64(column(self.key)), F.lit(self.slots))
