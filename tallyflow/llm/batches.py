@@ -54,16 +54,19 @@ def map_partitions(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in work(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, layout) for columns in work(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows, one portion of their ``text`` column at a time."""
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, text: str = "text"
+) -> DataFrame:
+    """Apply ``work`` to the rows, one portion of their text or binary column at a time."""
 
     def each_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (work(batch[run]) for batch in batches for run in portions(batch["text"]))
+        return (work(batch[run]) for batch in batches for run in portions(batch[text]))
 
     return map_partitions(rows, each_portion, schema)
 
@@ -81,12 +84,20 @@ def map_groups(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(work(group), layout)
+        result = pa.Table.from_pydict(work(group), layout)
+        if group.nbytes > PORTION_BYTES:
+            _release_memory()
+        return result
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    # Workers outlive their tasks, and Arrow's allocator would keep the peak of every one of them.
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -26,14 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column
-from tallyflow.llm.batches import (
-    Columns,
-    id_and_text,
-    list_array,
-    map_groups,
-    map_partitions,
-    map_texts,
-)
+from tallyflow.llm.batches import Columns, id_and_text, list_array, map_groups, map_texts
 from tallyflow.llm.parity import Bands, bit_sketches, hamming_distances
 from tallyflow.llm.selection import only_listed, without_listed
 from tallyflow.llm.words import shingle_sets
@@ -276,7 +269,7 @@ def _neighbourhoods(sets: DataFrame, bands: Bands, store: Store) -> DataFrame:
         }
 
     schema = "doc_id long, band tinyint, allowance long, cells array<long>"
-    cells = map_partitions(sets, partial(map, list_cells), schema).selectExpr(
+    cells = map_texts(sets, list_cells, schema, "shingles").selectExpr(
         "doc_id", "band", "size(cells) - allowance AS needed", "explode(cells) AS cell"
     )
     shared = cells.groupBy("cell").agg(F.count("*").alias("uses"), F.min("doc_id").alias("anchor"))
