@@ -5,8 +5,11 @@
    own than its band allows has no partner there, which settles most documents.
 3. Of the other sketches' cells, the rarest are kept: one more than the allowance. By the
    pigeonhole principle two similar documents share one of these.
-4. Documents that share such cells meet in tiles of bounded size, where the Hamming distance of
-   their bit sketches rules out most pairs and the shingle sets decide on the rest.
+4. Documents that share such cells gather around a hub document. Those within half the allowed
+   distance of it are all similar to each other, by the triangle inequality, so a crowd of close
+   copies is settled by one comparison each.
+5. All other pairs at a hub meet in tiles of bounded size, where the Hamming distance of their bit
+   sketches rules out most of them and the shingle sets decide on the rest.
 
 No step lists pairs: a tile reports how many links each document has, and a spanning forest.
 The result is exact unless two 64-bit shingle hashes collide.
@@ -22,7 +25,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column
@@ -73,10 +76,13 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.75)
         originals = store(_originals(members))
         unsettled = store(_unsettled(texts, originals, shingling))
         sets = store(_shingles_of(unsettled, texts, shingling))
-        tiles = _tiles(_neighbourhoods(sets, shingling.bands, store), sets, store)
+        visitors = store(_visitors(sets, shingling.bands, store))
+        cores = store(_cores(visitors, sets, shingling.bands))
+        tiles = _tiles(visitors, cores, sets, store)
         verify = partial(_verify_tile, shingling.bands)
         schema = "doc_id long, root long, partners long"
-        found = store(map_groups(tiles, ["hub", "low_side", "high_side"], verify, schema))
+        verified = map_groups(tiles, ["hub", "low_side", "high_side"], verify, schema)
+        found = store(verified.union(_links_within(cores, store)))
 
         labels = connected_components(found.selectExpr("doc_id AS one", "root AS other"))
         partners = found.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
@@ -239,10 +245,11 @@ def _shingles_of(unsettled: DataFrame, texts: DataFrame, shingling: _Shingling)
         return {
             "doc_id": docs["doc_id"],
             "digest": [xxhash.xxh3_128_digest(tokens) for tokens in sets],
+            "size": [len(tokens) for tokens in sets],
             "shingles": [tokens.tobytes() for tokens in sets],
         }
 
-    schema = "doc_id long, digest binary, shingles binary"
+    schema = "doc_id long, digest binary, size long, shingles binary"
     sets = map_texts(only_listed(texts, unsettled), pack, schema)
     keys = ["doc_id", "digest"]
     return sets.dropDuplicates(keys).join(unsettled, keys).drop("digest")
@@ -252,7 +259,7 @@ def _unpack(sets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint64) for packed in sets.to_pylist()]
 
 
-def _neighbourhoods(sets: DataFrame, bands: Bands, store: Store) -> DataFrame:
+def _visitors(sets: DataFrame, bands: Bands, store: Store) -> DataFrame:
     """The ``hubs`` of each document that may have a partner. Similar documents share a hub."""
 
     def list_cells(docs: pa.RecordBatch) -> Columns:
@@ -290,20 +297,60 @@ def _neighbourhoods(sets: DataFrame, bands: Bands, store: Store) -> DataFrame:
     return anchored.join(hubs, "anchor").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
 
 
-def _tiles(neighbourhoods: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """Deal each hub's documents to sides, and send each to the tiles that its side is part of."""
-    visits = sets.join(store(neighbourhoods), "doc_id").withColumn("hub", F.explode("hubs"))
-    for_memory = F.ceil(F.sum(F.octet_length("shingles") / 8) / SHINGLES_PER_TILE_SIDE)
-    for_balance = F.least(
-        F.ceil(F.count("*") / DOCUMENTS_PER_TILE_SIDE), F.lit(MOST_SIDES_FOR_BALANCE)
+def _cores(visitors: DataFrame, sets: DataFrame, bands: Bands) -> DataFrame:
+    """The documents that lie within half the allowed Jaccard distance of their least ``hub``."""
+    most_difference = Bands((1 + bands.threshold) / 2).most_difference
+
+    def keep_close(docs: pa.RecordBatch) -> Columns:
+        is_close = [
+            len(np.setxor1d(own, hub, assume_unique=True)) <= most_difference(len(own) + len(hub))
+            for own, hub in zip(_unpack(docs["shingles"]), _unpack(docs["hub_shingles"]))
+        ]
+        return {name: docs[name].filter(is_close) for name in ("doc_id", "hub", "copies")}
+
+    paired = (
+        visitors.selectExpr("doc_id", "array_min(hubs) AS hub")
+        .join(sets.drop("bands"), "doc_id")
+        .join(sets.selectExpr("doc_id AS hub", "shingles AS hub_shingles"), "hub")
+    )
+    return map_texts(paired, keep_close, "doc_id long, hub long, copies long", "shingles")
+
+
+def _links_within(cores: DataFrame, store: Store) -> DataFrame:
+    """What tiles would find within each core: every document is linked to all the others."""
+    totals = store(cores.groupBy("hub").agg(F.sum("copies").alias("total")))
+    counted = cores.join(totals, "hub")
+    return counted.selectExpr("doc_id", "hub AS root", "total - copies AS partners")
+
+
+def _tiles(visitors: DataFrame, cores: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """Deal each hub's documents to sides, and send each to the tiles that its side is part of.
+
+    The sides of the core are numbered after those of the rim, and face only these.
+    """
+
+    def count_sides(belongs: Column) -> Column:
+        for_memory = F.ceil(F.sum(F.when(belongs, F.col("size"))) / SHINGLES_PER_TILE_SIDE)
+        for_balance = F.ceil(F.count_if(belongs) / DOCUMENTS_PER_TILE_SIDE)
+        return F.greatest(for_memory, F.least(for_balance, F.lit(MOST_SIDES_FOR_BALANCE)))
+
+    visits = (
+        visitors.withColumn("hub", F.explode("hubs"))
+        .join(cores.selectExpr("doc_id", "hub AS home"), "doc_id", "left")
+        .join(sets, "doc_id")
     )
-    sizes = visits.groupBy("hub").agg(
-        F.greatest(for_memory, for_balance).alias("sides"), F.count("*").alias("visitors")
+    is_core, lot = F.expr("hub <=> home"), F.xxhash64("doc_id")
+    sides = visits.groupBy("hub").agg(
+        count_sides(~is_core).alias("rim"),
+        count_sides(is_core).alias("core"),
+        F.count("*").alias("documents"),
     )
+    side = F.when(is_core, F.col("rim") + F.pmod(lot, "core")).otherwise(F.pmod(lot, "rim"))
+    last_faced = F.col("rim") - 1 + F.when(is_core, 0).otherwise(F.col("core"))
     return (
-        visits.join(store(sizes.where("visitors > 1")), "hub")
-        .withColumn("side", F.pmod(F.xxhash64("doc_id"), "sides"))
-        .withColumn("facing", F.expr("explode(sequence(0, sides - 1))"))
+        visits.join(store(sides.where("documents > 1 AND rim > 0")), "hub")
+        .withColumn("side", side)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), last_faced)))
         .selectExpr(
             "hub",
             "least(side, facing) AS low_side",
