@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.schemas import TABLES, Schema
@@ -96,3 +97,14 @@ def exported_csv(folder: Path | str) -> tuple[list[str], list[tuple[str, ...]]]:
             header, *found = csv.reader(lines)
         records += map(tuple, found)
     return header, records
+
+
+def counted(rows: DataFrame, counter: Accumulator) -> DataFrame:
+    """The same rows, adding to the counter each time that one of them is computed."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)

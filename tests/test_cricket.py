@@ -14,7 +14,7 @@ from tallyflow.sources.inbox import read_inbox
 from tallyflow.sources.tables import read_table, stream_parquet
 from tallyflow.streaming.runner import StreamRun, wait_for
 from tests import plain_python
-from tests.builders import csv_bytes, exported_csv, frame, stored_rows, zip_bytes
+from tests.builders import counted, csv_bytes, exported_csv, frame, stored_rows, zip_bytes
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.plain_python import delivered, integer
 
@@ -114,6 +114,14 @@ def test_foreign_members_are_reported_and_change_neither_export(spark, tmp_path,
     assert_rows(problems.select("file_id", "problem"), [(2, "missing_headings")] * 2)
 
 
+def test_each_record_is_parsed_once_without_broadcasts(spark, tables, no_broadcasts, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), extract.csv_records
+    monkeypatch.setattr(extract, "csv_records", lambda *files: counted(parse(*files), parsed))
+    queries.extract_rivalry_archives(spark, tables("odd")).count()
+    whole = [archived(tables("odd"), member) for member in (extract.MATCHES, extract.DELIVERIES)]
+    assert parsed.value == sum(map(len, whole)) + 3
+
+
 def test_every_cell_of_the_exported_matches_profile(spark, data_dir, monkeypatch):
     matches, _ = rivalry(data_dir)
     marks, expected = plain_python.missing_marks(data_dir) | {""}, []

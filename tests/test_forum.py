@@ -50,4 +50,4 @@ def test_the_parts_of_a_day_add_up_to_its_whole_text(spark, data_dir):
 
     assert_rows(queries.community_daily_text(spark, data_dir), joined)
     assert_rows(queries.community_daily_text_parts(spark, data_dir).drop("part_no"), joined)
-    assert len(parts) > len(days) or not parts
+    assert len(parts) > len(days) or all(post_count == 1 for _, _, post_count, _ in joined)

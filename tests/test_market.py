@@ -1,5 +1,6 @@
 """Stacking, collecting and merging daily bars."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from tallyflow.schemas import PRICE_HISTORY, TICKER_INFO, TICKER_LISTS
 from tallyflow.sources.tables import read_table
 from tallyflow.streaming.replay import split_by_time
 from tests import plain_python
-from tests.builders import at, exported_csv, frame
+from tests.builders import at, counted, exported_csv, frame
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -94,3 +95,11 @@ def test_without_prices_nothing_is_exported(market, tmp_path, caplog):
     assert_rows(collection.collect_prices(market, str(tmp_path), sectors=[]), [])
     assert not (tmp_path / "prices").exists()
     assert "nothing was written" in caplog.text
+
+
+def test_collecting_reads_the_fetches_at_most_twice(spark, tables, tmp_path):
+    market = collection.MarketData.read(spark, tables("sf0.001"))
+    read = spark.sparkContext.accumulator(0)
+    watched = replace(market, prices=counted(market.prices, read))
+    assert collection.collect_prices(watched, str(tmp_path)).count() > 0
+    assert read.value <= 2 * market.prices.count()
