@@ -84,7 +84,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
     *_, found = distinct_names([*docs.columns, "found"])
     with ScratchTables(docs.sparkSession) as scratch:
-        # With both sides read from tables, adaptive execution can split a very common span.
+        # Stored, because adaptive execution splits a very common span only next to a plain table.
         cuts = materialize(
             spans.join(scratch.add(repeated), ["high", "low"])
             .where("is_echo OR rank > first_rank")

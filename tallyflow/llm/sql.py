@@ -51,3 +51,13 @@ SELECT doc_id,
 FROM reached
 GROUP BY doc_id
 """
+
+KNOWN_SECRET_COUNTS = """
+SELECT doc_id,
+    len([value FOR value IN regexp_extract_all(text,
+        '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 2)
+        IF len(value) >= 6]) AS n_assign,
+    len([key FOR key IN regexp_extract_all(text, 'AKIA[A-Z0-9]+') IF len(key) >= 20]) AS n_access,
+    len([key FOR key IN regexp_extract_all(text, '[0-9a-f]+') IF len(key) >= 24]) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+"""
