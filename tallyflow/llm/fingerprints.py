@@ -58,7 +58,11 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Every row, repeated ones too, with the fingerprint of its text. Nothing is shuffled."""
+    """Every row with the ``fingerprint`` of its whole text, however long. Nothing is shuffled.
+
+    Repeated rows and rows without an id get one like any other, and an empty table stays empty.
+    Other columns stay, except one that already has the result's name.
+    """
     return docs.withColumn(name, fingerprint(F.col(text).cast("string")))
 
 

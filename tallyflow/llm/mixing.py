@@ -85,7 +85,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     Documents are taken whole, however long, so a source misses its target by at most half a
     document. Those without words are never taken. Rows equal in id, source and text, with null as
     a value, count as one document of their total size. The plan depends on the rows and the seed
-    only, not on how the rows are partitioned.
+    only, not on how the rows are partitioned. Other columns are ignored, and an empty table has an
+    empty plan.
     """
     spark = docs.sparkSession
     names = list(mix.weights)
@@ -118,7 +119,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_documents(docs: DataFrame, mix: Mix, shard: str | None = "shard") -> DataFrame:
     """The mix of ``plan_mix``: each row as often as it is taken, and its shard if that is named.
 
-    A shard lies within one partition, in its shuffled order, so it can be written as it is.
+    A shard lies within one partition, in its shuffled order, so it can be written as it is. All
+    columns stay, except one with the name given for the shard.
     """
     *_, planned = distinct_names([*docs.columns, shard or "", "planned"])
     taken = plan_mix(docs, mix).where("size(copies) > 0").select(F.struct("*").alias(planned))

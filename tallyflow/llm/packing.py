@@ -77,6 +77,7 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
     A sequence is filled from 0 without gaps, longest piece first. Repeated rows each get a place.
     A row whose length is null, not positive or beyond the capacity gets none: both are null.
+    An empty table stays empty. Other columns stay, unless they have one of these two names.
     """
     *_, key = distinct_names([*pieces.columns, "piece_key"])
     keyed = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())

@@ -79,7 +79,8 @@ class SlotMap:
         """The records with their ``virtual_slot``, ``shard`` and ``position`` in it, from 0.
 
         A shard is ordered by slot, then by key, and each slot is numbered by itself. Rows with
-        equal keys get consecutive positions.
+        equal keys get consecutive positions. Other columns stay, unless they have one of these
+        three names. An empty table stays empty; its map shares the slots evenly.
         """
         *_, first = distinct_names([*records.columns, "first_position"])
         slotted = records.withColumn("virtual_slot", self._slot())

@@ -70,7 +70,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Null and empty texts stay as they are, and long ones are treated whole. Rows without an id count
     as one last document. Rows with the same id never remove each other's spans, and equal rows get
-    equal results.
+    equal results. An empty table stays empty. Other columns stay, unless they have an added name.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     identity = F.xxhash64(text_of())

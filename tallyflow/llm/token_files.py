@@ -41,7 +41,8 @@ def write_token_files(
 
     Documents follow each other by ``doc_id``, null first, and rows with the same id by their text;
     every row is written. A null or empty text is just the end id, and a long one makes its frame
-    longer. Other columns are left out. ``shards`` defaults to the session's shuffle partitions.
+    longer. Other columns are left out, and an empty table gives an empty stream. ``shards``
+    defaults to the session's shuffle partitions.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -53,13 +53,14 @@ class ToxicityModel:
         """Every row with ``score``, the probability that its whole text is toxic.
 
         Only the text counts, so equal texts score equally; null scores like the empty text.
-        Nothing is shuffled.
+        Nothing is shuffled, so repeated rows stay and an empty table stays empty. Other columns
+        stay too, except an earlier one named ``score``.
         """
         kept = [name for name in docs.columns if name.lower() != "score"]
         return self._scored(docs, kept).select("row.*", "score")
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score below the threshold, unchanged."""
+        """The rows that score below the threshold, with all their columns unchanged."""
         return self._scored(docs, docs.columns).where(F.col("score") < threshold).select("row.*")
 
     def _scored(self, docs: DataFrame, kept: list[str]) -> DataFrame:

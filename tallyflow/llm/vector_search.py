@@ -35,7 +35,7 @@ def top_inner_products(
     A query is not matched with its own id, and gets fewer rows if there are fewer candidates. Ties
     go to the smaller id. Rows with a null id, vector or component take no part, and of a repeated
     id the least vector counts. Shorter vectors count as filled up with zeros, and a score beyond
-    64 bits is cut to that range. Other columns are ignored.
+    64 bits is cut to that range. Other columns are ignored, and an empty side gives no rows.
     """
     if min(k, query_block, data_block) < 1:
         raise ValueError("k and the block sizes must be positive")
