@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-stored tables. All but the last return the columns that they were given. For nulls, repeated rows
-and other odd input, each does what its operator's docstring says.
+stored tables. All but the last return the columns that they were given. Extra columns pass through
+these four whatever their names, texts of any length count whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +19,42 @@ from tallyflow.plans.staging import ScratchTables, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the stored labels finds more likely toxic than not."""
+    """Drop the documents that a model of the stored labels finds more likely toxic than not.
+
+    Each row is judged by its text alone, null as empty. A score of exactly one half is toxic.
+    """
     return settings.toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates.
+
+    One row of a repeated id stays, and so do all rows without an id or without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in the texts, and correct ``n_chars`` where that changed a text."""
+    """Replace the secrets in the texts, and correct ``n_chars`` where that changed a text.
+
+    Every row stays, and a null text stays null.
+    """
     return redact_secrets(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources meet their weights."""
+    """Take each document up to twice, under its own id, so that the sources meet their weights.
+
+    Null is a source of its own. Texts without words are left out, and equal rows go together.
+    """
     return mix_documents(docs, settings.training_mix(docs), shard=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its 16-bit token ids and its place in a sequence."""
+    """Each piece of each document with its 16-bit token ids and its place in a sequence.
+
+    Every row is packed, so a repeated document appears twice. A null text is just the end id.
+    """
     pieces = cut_pieces(docs, settings.packing_vocabulary(), SEQUENCE_TOKENS, id_bytes=2)
     return pack(pieces, SEQUENCE_TOKENS)
 
