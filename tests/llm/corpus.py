@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import accumulate
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.builders import frame
+from tests.compare import rows_of
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu vé wö".split()
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï çödé 漢字 🙂 x", "a\0b"]
+# Nonsense words that stand in for insults.
+INSULTS = ("grolch", "fnazzle", "zorkhead", "quibnit")
+LABELS = {"doc_id": "bigint", "toxic": "int"}
 
 
 def word(lots: Random) -> str:
@@ -37,6 +43,20 @@ def reworded(text: str, seed: object, changes: int) -> str:
     return " ".join(words)
 
 
+def is_toxic(number: int) -> bool:
+    """Whether the example of this number holds insults."""
+    return number % 6 == 0
+
+
+def example(number: int) -> str:
+    """A text to learn or test toxicity on."""
+    lots = Random(number)
+    words = prose(number, lots.randint(5, 300)).split(" ")
+    for _ in range(lots.randint(1, 4) * is_toxic(number)):
+        words.insert(lots.randrange(len(words)), lots.choice(INSULTS))
+    return " ".join(words)
+
+
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -55,6 +75,18 @@ def library_ids(file: str, texts: Iterable[str | None], end_id: int) -> list[lis
     return [[*encoding.ids, end_id] for encoding in encoded]
 
 
+def count_sequences(packed: DataFrame, capacity: int) -> int:
+    """The number of sequences, after checking that each is gapless and within the capacity."""
+    sequences = defaultdict(list)
+    for sequence, *place in rows_of(packed.select("sequence_id", "offset", "length")):
+        sequences[sequence].append(place)
+    for places in sequences.values():
+        offsets, lengths = zip(*sorted(places))
+        assert list(offsets) == list(accumulate(lengths, initial=0))[:-1]
+        assert sum(lengths) <= capacity
+    return len(sequences)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,6 @@
 """Packing loses no token, overfills no sequence, and improves on best-fit decreasing."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +13,7 @@ from tallyflow.llm.packing import Evolution, assemble_sequences, cut_pieces, pac
 from tallyflow.llm.tokens import Vocabulary
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, count_sequences, documents, library_ids, prose
 
 FILE = "word_bpe_49k.json"
 
@@ -26,18 +26,6 @@ def triplets(bins: int) -> np.ndarray:
     return np.concatenate([large, small, 1_000 - large - small])
 
 
-def count_sequences(packed, capacity: int) -> int:
-    """The number of sequences, after checking that each is gapless and within the capacity."""
-    sequences = defaultdict(list)
-    for sequence, *place in rows_of(packed.select("sequence_id", "offset", "length")):
-        sequences[sequence].append(place)
-    for places in sequences.values():
-        offsets, lengths = zip(*sorted(places))
-        assert list(offsets) == list(accumulate(lengths, initial=0))[:-1]
-        assert sum(lengths) <= capacity
-    return len(sequences)
-
-
 def test_a_child_inherits_a_well_filled_bin_whole_and_stays_valid():
     island = Island(triplets(30), 1_000, np.random.default_rng(1))
     for _ in range(20):

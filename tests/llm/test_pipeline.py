@@ -10,9 +10,16 @@ from tallyflow.llm.secret_scan import PLACEHOLDER
 from tallyflow.plans.staging import materialize
 from tests.builders import arrow_table
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import library_ids, prose, reworded, words_of
-from tests.llm.test_packing import count_sequences
-from tests.llm.test_toxicity import LABELS, example, is_toxic
+from tests.llm.corpus import (
+    LABELS,
+    count_sequences,
+    example,
+    is_toxic,
+    library_ids,
+    prose,
+    reworded,
+    words_of,
+)
 
 EXTRAS = ("score", "component_id", "redacted", "shard", "length")
 DOCUMENTS = {

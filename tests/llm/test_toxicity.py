@@ -3,8 +3,6 @@
 The insults are nonsense words that are made up for the tests.
 """
 
-from random import Random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,22 +11,16 @@ from tallyflow.llm.toxicity import fit_toxicity
 from tallyflow.llm.toxicity_features import FEATURES, Lexicon
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
-
-INSULTS = ("grolch", "fnazzle", "zorkhead", "quibnit")
-LABELS = {"doc_id": "bigint", "toxic": "int"}
-
-
-def is_toxic(number: int) -> bool:
-    return number % 6 == 0
-
-
-def example(number: int) -> str:
-    lots = Random(number)
-    words = prose(number, lots.randint(5, 300)).split(" ")
-    for _ in range(lots.randint(1, 4) * is_toxic(number)):
-        words.insert(lots.randrange(len(words)), lots.choice(INSULTS))
-    return " ".join(words)
+from tests.llm.corpus import (
+    INSULTS,
+    LABELS,
+    ODD_TEXTS,
+    documents,
+    example,
+    is_toxic,
+    plan_of,
+    prose,
+)
 
 
 @pytest.fixture(scope="module")
