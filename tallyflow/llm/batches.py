@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -72,15 +72,31 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, keys: Iterable[str], work: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply ``work`` to each group, whose size the caller must have bounded.
 
     The groups cost far more than their bytes suggest, so the partition count is stated, which
     keeps adaptive execution from merging them into a few tasks.
     """
-    spark = rows.sparkSession
-    import_in_tasks(spark)
+    return _apply_to_groups(rows.repartition(task_count(rows), *keys), keys, work, schema)
+
+
+def map_buckets(rows: DataFrame, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Like ``map_groups`` for the integer column ``bucket``, whose values are dealt out in turn."""
+    dealt = rows.repartitionById(task_count(rows), "bucket")
+    return _apply_to_groups(dealt, ["bucket"], work, schema)
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    import_in_tasks(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -89,8 +105,7 @@ def map_groups(
             _release_memory()
         return result
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
 def _release_memory() -> None:

@@ -29,10 +29,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column
-from tallyflow.llm.batches import Columns, id_and_text, list_array, map_groups, map_texts
+from tallyflow.llm.batches import (
+    Columns,
+    id_and_text,
+    list_array,
+    map_buckets,
+    map_groups,
+    map_texts,
+    task_count,
+)
 from tallyflow.llm.parity import Bands, bit_sketches, hamming_distances
 from tallyflow.llm.selection import only_listed, without_listed
-from tallyflow.llm.words import shingle_sets
+from tallyflow.llm.words import scramble, shingle_sets
 from tallyflow.operators.components import connected_components
 from tallyflow.plans.staging import ScratchTables, materialize
 
@@ -165,14 +173,12 @@ def _originals(members: DataFrame) -> DataFrame:
 def _unsettled(texts: DataFrame, originals: DataFrame, shingling: _Shingling) -> DataFrame:
     """The originals that may have a partner, with the ``bands`` in which they may."""
     buckets = (originals.agg(F.sum("all_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
-    buckets = max(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    schema = "bucket long, keys array<int>, doc_ids array<long>, bands array<tinyint>"
-    parcels = map_texts(texts, partial(_parcel_cells, shingling, buckets), schema)
-    own_cells = (
-        map_groups(parcels, ["bucket"], _count_own_cells, "doc_id long, band tinyint, own long")
-        .groupBy("doc_id", "band")
-        .agg(F.sum("own").alias("own"))
-    )
+    buckets = max(buckets, task_count(texts))
+    # Cells go to buckets by value, and their counts on to buckets by document, as rows of arrays.
+    parcel = "bucket int, doc_id array<long>, band array<tinyint>"
+    cells = map_texts(texts, partial(_send_cells, shingling, buckets), f"{parcel}, key array<int>")
+    counts = map_buckets(cells, partial(_count_own_cells, buckets), f"{parcel}, own array<int>")
+    own_cells = map_buckets(counts, _add_own_cells, "doc_id long, band tinyint, own int")
     sketches = originals.select("*", F.explode("allowances").alias("band", "allowance"))
     # The cells counted for a repeated id may come from several texts, and so settle nothing.
     return (
@@ -183,60 +189,63 @@ def _unsettled(texts: DataFrame, originals: DataFrame, shingling: _Shingling) ->
     )
 
 
-def _sketch_cells(
-    bands: Bands, sketches: list[tuple[int, np.ndarray, int]]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The value, document and band of every cell of the sketches (id, tokens, band)."""
-    rows = [bands.wide_sketch(tokens, band) for _, tokens, band in sketches]
-    widths = [len(row) for row in rows]
-    return (
-        np.concatenate([np.empty(0, np.uint64), *rows]),
-        np.array([doc_id for doc_id, _, _ in sketches], np.int64).repeat(widths),
-        np.array([band for _, _, band in sketches], np.int8).repeat(widths),
-    )
+def _parcels(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> Columns:
+    """The columns as one row of arrays for each bucket, which a hash's upper half decides."""
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+    offsets = np.append(starts, len(order))
+    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": bucket[order[starts]], **lists}
+
 
+def _contents(parcels: pa.Table, *names: str) -> list[np.ndarray]:
+    return [parcels[name].combine_chunks().flatten().to_numpy() for name in names]
 
-def _parcel_cells(shingling: _Shingling, buckets: int, docs: pa.RecordBatch) -> Columns:
-    """The distinct cell values of some documents, as one row of arrays for each hash bucket.
+
+def _send_cells(shingling: _Shingling, buckets: int, docs: pa.RecordBatch) -> Columns:
+    """Parcels with the distinct cell values of some documents' sketches.
 
     A value that several of these documents have is sent once, with band -1, so that a common one
     does not swell its bucket. Within a bucket 32 bits tell values apart; if two collide, both
     only look shared.
     """
-    sketches = [
-        (doc_id, tokens, band)
-        for doc_id, tokens in zip(docs["doc_id"].to_numpy(), shingling.sets(docs))
-        for band in shingling.bands.allowances(len(tokens))
-    ]
-    values, doc_ids, bands = _sketch_cells(shingling.bands, sketches)
-    bucket = (values >> np.uint64(32)) % np.uint64(buckets)
+    owners, rows = [], [np.empty(0, np.uint64)]
+    for doc_id, tokens in zip(docs["doc_id"].to_pylist(), shingling.sets(docs)):
+        for band in shingling.bands.allowances(len(tokens)):
+            rows.append(shingling.bands.wide_sketch(tokens, band))
+            owners.append((doc_id, band, len(rows[-1])))
+    doc_ids, bands, widths = np.array(owners, np.int64).reshape(-1, 3).T
+    values, bands = np.concatenate(rows), bands.astype(np.int8).repeat(widths)
+
     ordered = np.argsort(values)
     repeats = np.diff(values[ordered]) == 0
     bands[ordered[:-1][repeats]] = -1
     sent = np.delete(np.arange(len(values)), ordered[1:][repeats])
-    sent = sent[np.argsort(bucket[sent].astype(np.min_scalar_type(buckets)), kind="stable")]
-    starts = np.flatnonzero(np.diff(bucket[sent].astype(np.int64), prepend=-1))
-    offsets = np.append(starts, len(sent))
-    return {
-        "bucket": bucket[sent[starts]],
-        "keys": list_array(values[sent].astype(np.int32), offsets),
-        "doc_ids": list_array(doc_ids[sent], offsets),
-        "bands": list_array(bands[sent], offsets),
-    }
-
-
-def _count_own_cells(bucket: pa.Table) -> Columns:
-    """How many of a bucket's values each sketch has that no other sketch has."""
-    keys, doc_ids, bands = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "doc_ids", "bands")
-    )
+    columns = {"doc_id": doc_ids.repeat(widths), "band": bands, "key": values.astype(np.int32)}
+    return _parcels(values[sent], buckets, {name: whole[sent] for name, whole in columns.items()})
+
+
+def _count_own_cells(buckets: int, parcels: pa.Table) -> Columns:
+    """Parcels with how many of a bucket's values each sketch has that no other sketch has."""
+    keys, doc_ids, bands = _contents(parcels, "key", "doc_id", "band")
     ordered = np.argsort(keys)
     repeats = np.diff(keys[ordered]) == 0
     is_own = bands >= 0
     is_own[ordered[1:][repeats]] = is_own[ordered[:-1][repeats]] = False
-    owners = pa.table({"doc_id": doc_ids[is_own], "band": bands[is_own]})
-    counts = owners.group_by(["doc_id", "band"], use_threads=False).aggregate([([], "count_all")])
-    return {"doc_id": counts["doc_id"], "band": counts["band"], "own": counts["count_all"]}
+    counts = _sum_by_sketch(doc_ids[is_own], bands[is_own], is_own[is_own])
+    return _parcels(scramble(counts["doc_id"].view(np.uint64)), buckets, counts)
+
+
+def _add_own_cells(parcels: pa.Table) -> Columns:
+    return _sum_by_sketch(*_contents(parcels, "doc_id", "band", "own"))
+
+
+def _sum_by_sketch(doc_ids: np.ndarray, bands: np.ndarray, own: np.ndarray) -> dict:
+    counts = pa.table({"doc_id": doc_ids, "band": bands, "own": own})
+    sums = counts.group_by(["doc_id", "band"], use_threads=False).aggregate([("own", "sum")])
+    keys = {name: sums[name].to_numpy() for name in ("doc_id", "band")}
+    return {**keys, "own": sums["own_sum"].to_numpy().astype(np.int32)}
 
 
 def _shingles_of(unsettled: DataFrame, texts: DataFrame, shingling: _Shingling) -> DataFrame:
