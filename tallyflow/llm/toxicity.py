@@ -200,5 +200,7 @@ def _with_raw_score(described: DataFrame, trees: GBTClassificationModel) -> Data
 def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
     # The two ends keep the curve defined, and rising, when there are few examples.
     ends = scored.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS raw", "int(id) AS label")
-    curve = IsotonicRegression(featuresCol="raw", predictionCol="score")
-    return curve.fit(scored.select("raw", "label").union(ends))
+    # Trees give most examples the same output, so these are merged before they are shuffled.
+    points = scored.select("raw", "label").union(ends).groupBy("raw")
+    curve = IsotonicRegression(featuresCol="raw", weightCol="examples", predictionCol="score")
+    return curve.fit(points.agg(F.avg("label").alias("label"), F.count("*").alias("examples")))
