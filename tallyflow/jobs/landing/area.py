@@ -21,6 +21,7 @@ from tallyflow.operators.quality import split_by_reason
 from tallyflow.operators.ranking import latest_per_key
 from tallyflow.operators.relate import lookup, stack
 from tallyflow.plans import storage
+from tallyflow.plans.sizing import spread
 from tallyflow.plans.staging import ScratchTables, materialize, run_together
 from tallyflow.sinks.files import replace_partitions, write_table
 from tallyflow.sinks.keyed_table import KeyedTable
@@ -107,7 +108,7 @@ def land_files(files: DataFrame, root: str) -> None:
         log.warning("Refused %d files whose landing date is not a real YYYY-MM-DD date", refused)
 
     accepted = lookup(offered, runs, run_key, "left_semi")
-    accepted = accepted.drop("file_name", "ingest_date", "run_no")
+    accepted = spread(accepted.drop("file_name", "ingest_date", "run_no"), "file_id")
     run_together(spark, *[partial(_land, accepted, runs, root, dataset) for dataset in LAYOUTS])
     runs_table(spark, root).upsert(runs)
 

@@ -83,8 +83,7 @@ def decode_payloads(messages: DataFrame, schema: Schema) -> DataFrame:
     seal = F.xxhash64("payload")
     listed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     elements = F.from_json(listed, f"array<struct<{ddl(schema)}, _seal bigint>>", STRICT_JSON)
-    first, second = F.get("_elements", 0), F.get("_elements", 1)
-    is_whole = (F.size("_elements") == 2) & first.isNotNull() & (second["_seal"] == seal)
-    parsed = with_columns_once(messages, _elements=elements)
-    fields = F.when(is_whole, first.dropFields("_seal"))
-    return with_columns_once(parsed, fields=fields).drop("_elements")
+    is_whole = F.expr("size(_elements) = 2 AND _elements[1]._seal = _seal")
+    fields = F.when(is_whole, F.col("_elements")[0]).dropFields("_seal")
+    parsed = with_columns_once(messages, _elements=elements, _seal=seal)
+    return parsed.select(*messages.columns, fields.alias("fields"))

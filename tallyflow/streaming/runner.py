@@ -119,7 +119,12 @@ def start_upserts(
     if not storage.exists(spark, checkpoint) and table.versions():
         raise ValueError(f"{table.path} was not written from the checkpoint {run.checkpoint}")
 
+    query: StreamingQuery | None = None
+
     def store(batch: DataFrame, batch_id: int) -> None:
+        # Counting a batch without input is enough to release its state, and spares it a write.
+        if query and not query.status["isDataAvailable"] and not batch.count():
+            return
         # A batch claims its version before it writes, so that its replay finds the same one.
         claim, version = f"{checkpoint}/claims/{batch_id}-for-", table.versions()
         if storage.exists(spark, f"{claim}{version - 1}"):
@@ -130,7 +135,8 @@ def start_upserts(
             after_batch(version)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return _start(spark, writer, checkpoint, run)
+    query = _start(spark, writer, checkpoint, run)
+    return query
 
 
 def start_appends(stream: DataFrame, name: str, run: StreamRun) -> StreamingQuery:
