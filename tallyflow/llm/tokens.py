@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 from tallyflow.llm.batches import binary_array, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# A worker's memory of words ends at about 150 MB. Words beyond it are encoded again.
-MOST_REMEMBERED_WORDS = 1_000_000
+# A worker keeps these words, about 60 MB, while it goes on to other jobs. The rest, which came
+# later and so are rarer, are encoded again in each portion of text.
+MOST_REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 200
 
