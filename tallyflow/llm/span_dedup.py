@@ -2,6 +2,8 @@
 
 A span starts at every sentence. All spans are hashed and grouped over the whole corpus, and every
 sentence is removed that lies in a span which has occurred before, in its own or another document.
+Text without punctuation, such as a transcript, is also cut into clauses by its words alone, with
+the winnowing of Schleimer, Wilkerson and Aiken (SIGMOD 2003).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from tallyflow.plans.staging import ScratchTables, materialize
 # A sentence ends with a line, or with a closing mark that white space follows. The marks of
 # Chinese and Japanese need none. The white space belongs to the sentence before it.
 SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
+WORD = re.compile(r"\S+")
+
+Span = tuple[int, int, bytes]
 
 
 @dataclass(frozen=True)
@@ -33,16 +39,36 @@ class SpanRule:
 
     It goes on until it has ``least_words``, as a few short sentences recur by chance. And it ends
     early once it has ``ample_words``, so that a passage of few but long sentences is found too.
+
+    Within a sentence of more than ``run_on_words``, spans also slide over clauses of at most
+    ``clause_words``. With the defaults, two such sentences that share 51 words in a row always
+    share a span.
     """
 
     sentences: int = 3
     least_words: int = 20
     ample_words: int = 30
+    run_on_words: int = 50
+    clause_words: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.sentences, self.ample_words) < 1:
+            raise ValueError("A span has at least one sentence and one word")
+        if not 1 <= self.clause_words <= self.run_on_words:
+            raise ValueError("A clause has at least one word, and no more than run_on_words")
 
-    def spans(self, text: str) -> Iterator[tuple[bytes, int, int]]:
-        """The 128-bit hash, start and end of every span. The kind of white space doesn't count."""
+    def spans(self, text: str) -> list[Span]:
+        """Every span's start, end and 128-bit hash, by start. Kinds of white space don't count."""
         edges = sorted({0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)})
-        words = [text[start:end].split() for start, end in pairwise(edges)]
+        words = _words_between(text, edges)
+        spans = list(self._slide(edges, words))
+        for (start, end), sentence in zip(pairwise(edges), words):
+            if len(sentence) > self.run_on_words:
+                clause_edges = self._clause_edges(text, start, end)
+                spans += self._slide(clause_edges, _words_between(text, clause_edges))
+        return sorted(spans)
+
+    def _slide(self, edges: list[int], words: list[list[str]]) -> Iterator[Span]:
         before = offsets_of([_weight(sentence) for sentence in words])
         enough = np.searchsorted(before, before[:-1] + self.least_words)
         ample = np.searchsorted(before, before[:-1] + self.ample_words)
@@ -51,7 +77,19 @@ class SpanRule:
         for first, stop in enumerate(stops.tolist()):
             if stop <= len(words) and words[first]:
                 digest = xxhash.xxh3_128_digest(" ".join(plain[first:stop]).encode())
-                yield digest, edges[first], edges[stop]
+                yield edges[first], edges[stop], digest
+
+    def _clause_edges(self, text: str, start: int, end: int) -> list[int]:
+        """Cut before the word of least hash in every window, which is the same in any context."""
+        words = list(WORD.finditer(text, start, end))
+        hashes = np.array([xxhash.xxh3_64_intdigest(word[0].encode()) for word in words], np.uint64)
+        windows = sliding_window_view(hashes, self.clause_words)
+        chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        return sorted({start, *(words[place].start() for place in chosen), end})
+
+
+def _words_between(text: str, edges: list[int]) -> list[list[str]]:
+    return [text[start:end].split() for start, end in pairwise(edges)]
 
 
 def _weight(words: list[str]) -> int:
@@ -112,14 +150,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _list_spans(rule: SpanRule, docs: pa.RecordBatch) -> Columns:
-    """All spans of some documents. An echo repeats an earlier span of its own text."""
+    """All spans of some documents."""
     digests, places = [], []
     for row, text in enumerate(docs["text"].to_pylist()):
-        seen = set()
-        for digest, start, end in rule.spans(text):
-            digests.append(digest)
-            places += (row, start, end, digest in seen)
-            seen.add(digest)
+        for is_echo, spans in enumerate(_split_echoes(rule.spans(text))):
+            for start, end, digest in spans:
+                digests.append(digest)
+                places += (row, start, end, is_echo)
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     rows, starts, ends, is_echo = np.array(places, np.int32).reshape(-1, 4).T
     return {
@@ -133,6 +170,25 @@ def _list_spans(rule: SpanRule, docs: pa.RecordBatch) -> Columns:
     }
 
 
+def _split_echoes(spans: list[Span]) -> tuple[Iterable[Span], list[Span]]:
+    """The spans that are new to their text, and its echoes, which repeat an earlier one of these.
+
+    Echoes are cut whatever other texts hold, so a run of them travels as one, under the hash of
+    its first. A text that says one thing over and over thus adds two rows to the shuffle.
+    """
+    new: dict[bytes, Span] = {}
+    echoes: list[Span] = []
+    for span in spans:
+        start, end, digest = span
+        if new.setdefault(digest, span)[0] == start:
+            continue
+        if echoes and start <= echoes[-1][1]:
+            start, earlier_end, digest = echoes.pop()
+            end = max(end, earlier_end)
+        echoes.append((start, end, digest))
+    return new.values(), echoes
+
+
 def _merged(spans: Iterable[dict[str, int]]) -> list[tuple[int, int]]:
     runs: list[tuple[int, int]] = []
     for span in spans:

@@ -2,11 +2,16 @@
 
 from random import Random
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tallyflow.llm.span_dedup import SpanRule, remove_repeated_spans
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 PASSAGE = prose("passage", 60)
+WORDS = st.integers(0, 300).map("w{}".format)
 
 
 def texts_after(spark, *texts: str) -> list[str]:
@@ -14,6 +19,10 @@ def texts_after(spark, *texts: str) -> list[str]:
     return [text for (text,) in rows_of(cleaned.select("text"))]
 
 
+def transcript(seed: object, words: int) -> str:
+    return " ".join(prose(seed, words).replace(".", "").split())
+
+
 def test_runs_of_three_sentences_match_brute_force(spark, no_broadcasts):
     lots = Random(1)
     stock = [f"Sentence number {n}{lots.choice(['. ', '! ', '?  ', '.) '])}" for n in range(9)]
@@ -50,6 +59,44 @@ def test_short_sentences_may_recur_but_long_ones_and_unspaced_scripts_may_not(sp
     assert texts_after(spark, *texts) == [chatter, chatter, long, "Intro. Outro.", unspaced, "前言。"]
 
 
+@settings(deadline=None)
+@given(st.lists(WORDS, min_size=51, max_size=51), *[st.lists(WORDS, max_size=20)] * 4)
+def test_run_on_sentences_that_share_51_words_share_a_span(shared, a, b, c, d):
+    texts = " ".join(a + shared + b), " ".join(c + shared + d)
+    one, other = ({digest for *_, digest in SpanRule().spans(text)} for text in texts)
+    assert one & other
+
+
+def test_a_passage_is_cut_from_the_middle_of_a_text_without_punctuation(spark):
+    passage = transcript("quoted", 200)
+    own = [(transcript(n, 80), transcript(-n, 80)) for n in range(1, 6)]
+    texts = [f"{before} {passage} {after}" for before, after in own]
+    first, *later, unrelated = texts_after(spark, *texts, transcript("unrelated", 500))
+
+    assert (first, unrelated) == (texts[0], transcript("unrelated", 500))
+    for (before, after), text in zip(own[1:], later, strict=True):
+        assert text.startswith(before) and text.endswith(after)
+        assert len(text.split()) <= 160 + 30
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_words(spark):
+    verse, tail = prose("verse", 40), prose("tail", 30)
+    texts = ["la " * 100_000, f"{f'{verse} ' * 500}{tail} {verse}"]
+    assert texts_after(spark, *texts) == ["la ", f"{verse} {tail} "]
+
+
+def test_a_run_on_sentence_is_no_repeat_of_its_own_clauses(spark):
+    text = transcript("once", 60)
+    rule = SpanRule(least_words=60, ample_words=60)
+    assert_rows(remove_repeated_spans(documents(spark, [(1, text)]), rule), [(1, text, [], 0)])
+
+
+@pytest.mark.parametrize("wrong", [{"sentences": 0}, {"clause_words": 0}, {"run_on_words": 3}])
+def test_impossible_rules_are_refused(wrong):
+    with pytest.raises(ValueError):
+        SpanRule(**wrong)
+
+
 def test_odd_rows(spark):
     long, echo = prose("long", 200_000), prose("echo", 40)
     rows = [
