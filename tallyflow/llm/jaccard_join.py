@@ -29,15 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.names import column
-from tallyflow.llm.batches import (
-    Columns,
-    id_and_text,
-    list_array,
-    map_buckets,
-    map_groups,
-    map_texts,
-    task_count,
-)
+from tallyflow.llm.batches import Columns, id_and_text, map_groups, map_texts, task_count
+from tallyflow.llm.parcels import Items, Route
 from tallyflow.llm.parity import Bands, bit_sketches, hamming_distances
 from tallyflow.llm.selection import only_listed, without_listed
 from tallyflow.llm.words import scramble, shingle_sets
@@ -45,6 +38,8 @@ from tallyflow.operators.components import connected_components
 from tallyflow.plans.staging import ScratchTables, materialize
 
 SHINGLES_PER_BUCKET = 3_000_000
+# A portion of text has enough cells to put several dozen in each of this many parcels.
+PARCELS_PER_PORTION = 4096
 SHINGLES_PER_TILE_SIDE = 1_000_000
 # A neighbourhood that would fit in one task is still cut up, so that many cores share its pairs.
 DOCUMENTS_PER_TILE_SIDE = 64
@@ -173,12 +168,12 @@ def _originals(members: DataFrame) -> DataFrame:
 def _unsettled(texts: DataFrame, originals: DataFrame, shingling: _Shingling) -> DataFrame:
     """The originals that may have a partner, with the ``bands`` in which they may."""
     buckets = (originals.agg(F.sum("all_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
-    buckets = max(buckets, task_count(texts))
-    # Cells go to buckets by value, and their counts on to buckets by document, as rows of arrays.
-    parcel = "bucket int, doc_id array<long>, band array<tinyint>"
-    cells = map_texts(texts, partial(_send_cells, shingling, buckets), f"{parcel}, key array<int>")
-    counts = map_buckets(cells, partial(_count_own_cells, buckets), f"{parcel}, own array<int>")
-    own_cells = map_buckets(counts, _add_own_cells, "doc_id long, band tinyint, own int")
+    route = Route(max(buckets, task_count(texts)), PARCELS_PER_PORTION)
+    # Cells go to buckets by value, and their counts on to buckets by document.
+    parcel = partial(route.schema, doc_id="long", band="tinyint")
+    cells = map_texts(texts, partial(_send_cells, shingling, route), parcel(key="int"))
+    counts = route.deliver(cells, partial(_count_own_cells, route), parcel(own="int"))
+    own_cells = route.deliver(counts, _sum_by_sketch, "doc_id long, band tinyint, own int")
     sketches = originals.select("*", F.explode("allowances").alias("band", "allowance"))
     # The cells counted for a repeated id may come from several texts, and so settle nothing.
     return (
@@ -189,21 +184,7 @@ def _unsettled(texts: DataFrame, originals: DataFrame, shingling: _Shingling) ->
     )
 
 
-def _parcels(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> Columns:
-    """The columns as one row of arrays for each bucket, which a hash's upper half decides."""
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
-    offsets = np.append(starts, len(order))
-    lists = {name: list_array(values[order], offsets) for name, values in columns.items()}
-    return {"bucket": bucket[order[starts]], **lists}
-
-
-def _contents(parcels: pa.Table, *names: str) -> list[np.ndarray]:
-    return [parcels[name].combine_chunks().flatten().to_numpy() for name in names]
-
-
-def _send_cells(shingling: _Shingling, buckets: int, docs: pa.RecordBatch) -> Columns:
+def _send_cells(shingling: _Shingling, route: Route, docs: pa.RecordBatch) -> Columns:
     """Parcels with the distinct cell values of some documents' sketches.
 
     A value that several of these documents have is sent once, with band -1, so that a common one
@@ -223,27 +204,24 @@ def _send_cells(shingling: _Shingling, buckets: int, docs: pa.RecordBatch) -> Co
     bands[ordered[:-1][repeats]] = -1
     sent = np.delete(np.arange(len(values)), ordered[1:][repeats])
     columns = {"doc_id": doc_ids.repeat(widths), "band": bands, "key": values.astype(np.int32)}
-    return _parcels(values[sent], buckets, {name: whole[sent] for name, whole in columns.items()})
+    return route.pack(values[sent], {name: whole[sent] for name, whole in columns.items()})
 
 
-def _count_own_cells(buckets: int, parcels: pa.Table) -> Columns:
+def _count_own_cells(route: Route, cells: Items) -> Columns:
     """Parcels with how many of a bucket's values each sketch has that no other sketch has."""
-    keys, doc_ids, bands = _contents(parcels, "key", "doc_id", "band")
+    keys, doc_ids, bands = cells["key"], cells["doc_id"], cells["band"]
     ordered = np.argsort(keys)
     repeats = np.diff(keys[ordered]) == 0
     is_own = bands >= 0
     is_own[ordered[1:][repeats]] = is_own[ordered[:-1][repeats]] = False
-    counts = _sum_by_sketch(doc_ids[is_own], bands[is_own], is_own[is_own])
-    return _parcels(scramble(counts["doc_id"].view(np.uint64)), buckets, counts)
-
-
-def _add_own_cells(parcels: pa.Table) -> Columns:
-    return _sum_by_sketch(*_contents(parcels, "doc_id", "band", "own"))
+    own = {"doc_id": doc_ids[is_own], "band": bands[is_own], "own": is_own[is_own]}
+    counts = _sum_by_sketch(own)
+    return route.pack(scramble(counts["doc_id"].view(np.uint64)), counts)
 
 
-def _sum_by_sketch(doc_ids: np.ndarray, bands: np.ndarray, own: np.ndarray) -> dict:
-    counts = pa.table({"doc_id": doc_ids, "band": bands, "own": own})
-    sums = counts.group_by(["doc_id", "band"], use_threads=False).aggregate([("own", "sum")])
+def _sum_by_sketch(counts: Items) -> Items:
+    sketches = pa.table(counts).group_by(["doc_id", "band"], use_threads=False)
+    sums = sketches.aggregate([("own", "sum")])
     keys = {name: sums[name].to_numpy() for name in ("doc_id", "band")}
     return {**keys, "own": sums["own_sum"].to_numpy().astype(np.int32)}
 
