@@ -38,6 +38,8 @@ FULL_EDITION = FOLDS
 # A term's share of toxic documents is taken this many standard errors below its estimate.
 CAUTION = 3.0
 TRAINING_ROWS_PER_TASK = 25_000
+# The calibration curve has flat steps. This share of the trees' output ranks the texts on a step.
+RAW_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,8 @@ class ToxicityModel:
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.prior))
         described = _with_features(rows, self.lexicon, F.lit(FULL_EDITION))
-        return self.calibration.transform(_with_raw_score(described, self.trees))
+        steps = self.calibration.transform(_with_raw_score(described, self.trees))
+        return steps.withColumn("score", F.expr(f"score + {RAW_SHARE}D * (raw - score)"))
 
 
 def fit_toxicity(

@@ -3,9 +3,12 @@
 The insults are nonsense words that are made up for the tests.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import IsotonicRegression
 
 from tallyflow.llm.toxicity import fit_toxicity
 from tallyflow.llm.toxicity_features import FEATURES, Lexicon
@@ -54,6 +57,14 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert np.mean([(score - is_toxic(n)) ** 2 for n, score in scores]) < 0.01
 
 
+def test_texts_on_one_step_of_the_calibration_keep_their_order(spark, model):
+    points = frame(spark, {"raw": "double", "label": "double"}, [(0.0, 0.25), (1.0, 0.25)])
+    flat = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(points)
+    docs = documents(spark, [(n, example(n)) for n in (2_004, 2_005)])
+    toxic, clean = replace(model, calibration=flat).score(docs).orderBy("doc_id").collect()
+    assert 0.249 < clean.score < toxic.score < 0.251
+
+
 def test_odd_rows_are_judged_by_their_whole_text_alone(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "a harmlessword"), (7, prose(1, 99)), (7, prose(1, 99))]
     toxic = [(None, "you Z0RKHEAD!"), (8, f"{prose(2, 400_000)} {' '.join(INSULTS * 2_000)}")]
