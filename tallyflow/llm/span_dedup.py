@@ -9,10 +9,11 @@ the winnowing of Schleimer, Wilkerson and Aiken (SIGMOD 2003).
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,11 @@ class SpanRule:
     It goes on until it has ``least_words``, as a few short sentences recur by chance. And it ends
     early once it has ``ample_words``, so that a passage of few but long sentences is found too.
 
-    Within a sentence of more than ``run_on_words``, spans also slide over clauses of at most
-    ``clause_words``. With the defaults, two such sentences that share 51 words in a row always
-    share a span.
+    A repeat of more than ``run_on_words`` can still hold no such span, where sentences are long.
+    Within one that long, spans therefore also slide over clauses of at most ``clause_words``. And
+    where a sentence and the next span are that long together, half as many words on either side
+    of the sentence's end are a span, its flank. With the defaults, two texts that share 51 words in
+    a row, with the same line breaks, always share a span.
     """
 
     sentences: int = 3
@@ -61,23 +64,44 @@ class SpanRule:
         """Every span's start, end and 128-bit hash, by start. Kinds of white space don't count."""
         edges = sorted({0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)})
         words = _words_between(text, edges)
-        spans = list(self._slide(edges, words))
+        stops = self._stops(words)
+        spans = [*_slide(edges, words, stops), *self._flanks(text, edges, words, stops)]
         for (start, end), sentence in zip(pairwise(edges), words):
             if len(sentence) > self.run_on_words:
                 clause_edges = self._clause_edges(text, start, end)
-                spans += self._slide(clause_edges, _words_between(text, clause_edges))
+                clauses = _words_between(text, clause_edges)
+                spans += _slide(clause_edges, clauses, self._stops(clauses))
         return sorted(spans)
 
-    def _slide(self, edges: list[int], words: list[list[str]]) -> Iterator[Span]:
+    def _stops(self, words: list[list[str]]) -> list[int]:
+        """The sentence before which each one's span stops, beyond the text if that is too short."""
         before = offsets_of([_weight(sentence) for sentence in words])
         enough = np.searchsorted(before, before[:-1] + self.least_words)
         ample = np.searchsorted(before, before[:-1] + self.ample_words)
-        stops = np.minimum(np.maximum(np.arange(len(words)) + self.sentences, enough), ample)
-        plain = [" ".join(sentence) for sentence in words]
-        for first, stop in enumerate(stops.tolist()):
-            if stop <= len(words) and words[first]:
-                digest = xxhash.xxh3_128_digest(" ".join(plain[first:stop]).encode())
-                yield edges[first], edges[stop], digest
+        usual = np.arange(len(words)) + self.sentences
+        return np.minimum(np.maximum(usual, enough), ample).tolist()
+
+    def _flanks(
+        self, text: str, edges: list[int], words: list[list[str]], stops: list[int]
+    ) -> Iterator[Span]:
+        width = max(self.run_on_words // 2, self.least_words, 1)
+        before = list(accumulate(map(len, words), initial=0))
+
+        def start_of(word: int) -> int:
+            sentence = bisect_right(before, word) - 1
+            if word == before[sentence]:
+                return edges[sentence]
+            start, end = edges[sentence : sentence + 2]
+            return end - len(text[start:end].split(maxsplit=word - before[sentence])[-1])
+
+        for low, middle, stop in zip(before, before[1:], stops[1:]):
+            high = before[min(stop, len(words))]
+            if high - low <= self.run_on_words:
+                continue
+            for first in (middle - width, middle):
+                if low <= first <= high - width:
+                    start, end = start_of(first), start_of(first + width)
+                    yield start, end, _digest(text[start:end].split())
 
     def _clause_edges(self, text: str, start: int, end: int) -> list[int]:
         """Cut before the word of least hash in every window, which is the same in any context."""
@@ -88,6 +112,17 @@ class SpanRule:
         return sorted({start, *(words[place].start() for place in chosen), end})
 
 
+def _slide(edges: list[int], words: list[list[str]], stops: list[int]) -> Iterator[Span]:
+    plain = [" ".join(sentence) for sentence in words]
+    for first, stop in enumerate(stops):
+        if stop <= len(words) and words[first]:
+            yield edges[first], edges[stop], _digest(plain[first:stop])
+
+
+def _digest(parts: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(parts).encode())
+
+
 def _words_between(text: str, edges: list[int]) -> list[list[str]]:
     return [text[start:end].split() for start, end in pairwise(edges)]
 

@@ -67,6 +67,33 @@ def test_run_on_sentences_that_share_51_words_share_a_span(shared, a, b, c, d):
     assert one & other
 
 
+@pytest.mark.parametrize("sentence_words", [2, 8, 15, 30, 80])
+def test_51_shared_words_share_a_span_wherever_their_sentences_end(sentence_words):
+    lots = Random(sentence_words)
+
+    def some_words(count: int) -> str:
+        gaps = lots.choices([" ", ". ", "\n"], [2 * sentence_words - 2, 1, 1], k=count)
+        return "".join(f"w{lots.randrange(10**6)}{gap}" for gap in gaps)
+
+    for _ in range(500):
+        shared = some_words(51).rstrip()
+        texts = (
+            f"{some_words(lots.randrange(60))}{shared}{gap}{some_words(lots.randrange(60))}"
+            for gap in " \n"
+        )
+        one, other = ({digest for *_, digest in SpanRule().spans(text)} for text in texts)
+        assert one & other
+
+
+def test_a_passage_that_starts_and_ends_within_sentences_loses_only_repeated_words(spark):
+    ending, beginning = transcript("ending", 30).split(), transcript("beginning", 25).split()
+    passage = f"{' '.join(ending)}. {' '.join(beginning)}"
+    own = [(transcript(n, 12), transcript(-n, 12)) for n in (1, 2)]
+    texts = [f"{before} {passage} {after}." for before, after in own]
+    before, after = own[1]
+    assert texts_after(spark, *texts) == [texts[0], f"{before} {' '.join(ending[:5])} {after}."]
+
+
 def test_a_passage_is_cut_from_the_middle_of_a_text_without_punctuation(spark):
     passage = transcript("quoted", 200)
     own = [(transcript(n, 80), transcript(-n, 80)) for n in range(1, 6)]
