@@ -149,14 +149,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     identity = F.xxhash64(text_of())
     texts = docs.select(rank.alias("rank"), identity.alias("identity"), text_of().alias("text"))
     schema = "rank long, identity long, high long, low long, start int, end int, is_echo boolean"
-    spans = map_texts(texts, partial(_list_spans, rule), schema)
-    repeated = (
-        spans.groupBy("high", "low")
-        .agg(F.min("rank").alias("first_rank"), F.count("*").alias("uses"))
-        .where("uses > 1")
-    )
     *_, found = distinct_names([*docs.columns, "found"])
     with ScratchTables(docs.sparkSession) as scratch:
+        # The spans are read twice, and hashing them costs far more than storing them.
+        spans = scratch.add(map_texts(texts, partial(_list_spans, rule), schema))
+        repeated = (
+            spans.groupBy("high", "low")
+            .agg(F.min("rank").alias("first_rank"), F.count("*").alias("uses"))
+            .where("uses > 1")
+        )
         # Stored, because adaptive execution splits a very common span only next to a plain table.
         cuts = materialize(
             spans.join(scratch.add(repeated), ["high", "low"])
