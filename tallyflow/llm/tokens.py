@@ -9,16 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyflow.llm.batches import binary_array, flat_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-# A worker keeps these words, about 60 MB, while it goes on to other jobs. The rest, which came
-# later and so are rarer, are encoded again in each portion of text.
-MOST_REMEMBERED_WORDS = 400_000
+# A worker keeps this much, over a million words, while it goes on to other jobs. The rest, which
+# came later and so are rarer, are encoded again in each portion of text.
+MOST_REMEMBERED_BYTES = 48 * 1024 * 1024
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 200
+WORDS_PER_CHUNK = 65_536
 
 # Text that a tokenizer encodes differently word by word unless it splits where words are cut.
 PROBE = "It's 3.5,  isn't it?\nÉté e\u0301 ΣΑΣ.\n\n  x\t y\u00a0  \u3000z...\r\nend, <a b>. "
@@ -49,7 +51,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
         self._by_word = True
@@ -62,36 +64,52 @@ class _Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._look_up(distinct.tolist()), pa.large_binary())
+        encoded = self._look_up(words.dictionary.cast(pa.binary()))
         ids, word_offsets = flat_bytes(encoded.take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), offsets
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
         known = self._remembered
-        encoded = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            result = self._tokenizer.encode(
-                new_words, is_pretokenized=True, add_special_tokens=False
-            )
-            packed = np.array(result.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(result.word_ids, np.int64), minlength=len(places))
-            edges = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
-            has_room = len(known) < MOST_REMEMBERED_WORDS
-            for place, word, start, stop in zip(places, new_words, edges, edges[1:]):
-                encoded[place] = packed[start:stop]
-                if has_room and len(word) <= LONGEST_REMEMBERED_WORD:
-                    known[word] = encoded[place]
-        return encoded
+        # Arrow hashes the second array anew in every call, so that must be the smaller one.
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = self._tokenize(new_words)
+
+        is_short = pc.less_equal(pc.binary_length(new_words), LONGEST_REMEMBERED_WORD)
+        if is_short.true_count and known.nbytes < MOST_REMEMBERED_BYTES:
+            new = pa.table({"word": new_words, "ids": new_ids}).filter(is_short)
+            self._remembered = _appended(known, new.cast(known.schema))
+
+        found_ids = known["ids"].filter(places.is_valid()).cast(new_ids.type)
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*found_ids.chunks, new_ids]).take(order)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, counts = [np.empty(0, ID_TYPE)], np.zeros(len(texts), np.int64)
+        for first in range(0, len(texts), WORDS_PER_CALL):
+            some = texts[first : first + WORDS_PER_CALL]
+            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(result.ids, ID_TYPE))
+            np.add.at(counts, first + np.array(result.word_ids, np.int64), 1)
+        return binary_array(np.concatenate(ids), offsets_of(counts))
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
+def _appended(table: pa.Table, rows: pa.Table) -> pa.Table:
+    """Only the last, unfilled chunk is copied, so the table never needs twice its memory."""
+    settled = len(table) - len(table) % WORDS_PER_CHUNK
+    last = pa.concat_tables([table[settled:], rows]).combine_chunks()
+    return pa.concat_tables([table[:settled], last])
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Mark the UTF-8 bytes before which the usual pre-tokenizers always split.
 
