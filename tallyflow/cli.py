@@ -64,8 +64,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.output, args.interval, args.state_partitions)
+def _stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
+    run = StreamRun(args.checkpoint, args.output, args.interval, args.state_partitions)
+    return run.sized_for(spark, args.source)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,53 +79,54 @@ def _arriving(spark: SparkSession, args: Namespace, schema: schemas.Schema) -> D
 
 def _gauges(spark: SparkSession, args: Namespace) -> None:
     """Keep every sensor's five traffic gauges current from the message stream."""
-    run, options = _stream_run(args), dict(args.option)
+    run, options = _stream_run(spark, args), dict(args.option)
     streams.run_gauge_job(spark, args.source, run, args.log_changes, args.page, **options)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Publish each new valid reading of the message stream to a folder or topic."""
-    streams.run_feed_job(spark, args.source, _stream_run(args), args.sink, **dict(args.option))
+    run, options = _stream_run(spark, args), dict(args.option)
+    streams.run_feed_job(spark, args.source, run, args.sink, **options)
 
 
 def _readings(spark: SparkSession, args: Namespace) -> None:
     """Store the message stream's valid readings once each, and quarantine invalid messages."""
-    wait_for(*streams.start_clean_readings(_messages(spark, args), _stream_run(args)))
+    wait_for(*streams.start_clean_readings(_messages(spark, args), _stream_run(spark, args)))
 
 
 def _windows(spark: SparkSession, args: Namespace) -> None:
     """Keep the totals of every window of one traffic metric from the message stream."""
     messages = _messages(spark, args)
-    wait_for(streams.start_window_totals(messages, METRICS[args.metric], _stream_run(args)))
+    wait_for(streams.start_window_totals(messages, METRICS[args.metric], _stream_run(spark, args)))
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert whenever the message stream shows a sensor's speed halving."""
-    wait_for(streams.start_speed_drop_alerts(_messages(spark, args), _stream_run(args)))
+    wait_for(streams.start_speed_drop_alerts(_messages(spark, args), _stream_run(spark, args)))
 
 
 def _busiest(spark: SparkSession, args: Namespace) -> None:
     """Rank the three busiest sensors of every half hour from the message stream."""
-    wait_for(streams.start_busiest_sensors(_messages(spark, args), _stream_run(args)))
+    wait_for(streams.start_busiest_sensors(_messages(spark, args), _stream_run(spark, args)))
 
 
 def _latest_samples(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest sample of every monitored series as samples arrive."""
     arriving = _arriving(spark, args, schemas.METRIC_SAMPLES)
-    wait_for(samples.start_latest_samples(arriving, _stream_run(args)))
+    wait_for(samples.start_latest_samples(arriving, _stream_run(spark, args)))
 
 
 def _category_hours(spark: SparkSession, args: Namespace) -> None:
     """Count events and plays per hour and content category as activity logs arrive."""
     logs = _arriving(spark, args, schemas.ACTIVITY_LOGS)
     snapshots = read_table(spark, args.data, "content_metadata")
-    wait_for(usage.start_category_hours(logs, snapshots, _stream_run(args)))
+    wait_for(usage.start_category_hours(logs, snapshots, _stream_run(spark, args)))
 
 
 def _batting_profile(spark: SparkSession, args: Namespace) -> None:
     """Keep each team's numeric profile current as deliveries arrive."""
     deliveries = _arriving(spark, args, schemas.CRICKET_DELIVERIES)
-    wait_for(teams.start_batting_profile(deliveries, _stream_run(args)))
+    wait_for(teams.start_batting_profile(deliveries, _stream_run(spark, args)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from tallyflow.jobs.activity import catalog, events, recommendations, sessions,
 from tallyflow.operators.profile import describe_as_text
 from tallyflow.operators.quality import normalize_missing
 from tallyflow.plans.staging import scratch_path
-from tallyflow.sources.tables import read_table, read_word_lists
+from tallyflow.sources.tables import read_table, read_word_lists, table_path
 from tallyflow.streaming.replay import replay_table, scratch_run
 from tallyflow.streaming.runner import wait_for
 
@@ -101,7 +101,7 @@ def stream_activity_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     An event counts once, however late or often it is delivered.
     """
-    run = scratch_run(spark, "category-hours")
+    run = scratch_run(spark, "category-hours", table_path(sf_dir, "activity_logs"))
     arriving = replay_table(spark, sf_dir, "activity_logs")
     wait_for(usage.start_category_hours(arriving, _snapshots(spark, sf_dir), run))
     return usage.category_hours_table(spark, run.output).read()

@@ -12,7 +12,7 @@ from tallyflow.plans.staging import scratch_path
 from tallyflow.sources.archives import list_members
 from tallyflow.sources.csv_files import read_csv
 from tallyflow.sources.inbox import read_inbox
-from tallyflow.sources.tables import read_table, read_word_lists
+from tallyflow.sources.tables import read_table, read_word_lists, table_path
 from tallyflow.streaming.replay import replay_table, scratch_run
 from tallyflow.streaming.runner import wait_for
 
@@ -72,7 +72,7 @@ def profile_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_delivery_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batting team's numeric profile, after the deliveries arrived in several batches."""
-    run = scratch_run(spark, "batting-profile")
+    run = scratch_run(spark, "batting-profile", table_path(sf_dir, "cricket_deliveries"))
     wait_for(teams.start_batting_profile(replay_table(spark, sf_dir, "cricket_deliveries"), run))
     return teams.batting_profile_table(spark, run.output).read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyflow.jobs.monitoring import panels, samples
 from tallyflow.plans.staging import scratch_path
-from tallyflow.sources.tables import read_table
+from tallyflow.sources.tables import read_table, table_path
 from tallyflow.streaming.replay import replay_table, scratch_run
 from tallyflow.streaming.runner import wait_for
 
@@ -89,6 +89,6 @@ def scrape_target_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_latest_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series' current value after the samples arrived out of order, in several batches."""
-    run = scratch_run(spark, "latest-samples")
+    run = scratch_run(spark, "latest-samples", table_path(sf_dir, "metric_samples"))
     wait_for(samples.start_latest_samples(replay_table(spark, sf_dir, "metric_samples"), run))
     return samples.latest_samples_table(spark, run.output).read()

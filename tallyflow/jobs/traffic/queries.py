@@ -19,7 +19,7 @@ from tallyflow.sinks.files import write_table
 from tallyflow.sources.bus import read_payloads, stream_messages
 from tallyflow.sources.tables import read_if_written, read_table, table_path
 from tallyflow.streaming.replay import replay_in_order, scratch_run
-from tallyflow.streaming.runner import StreamReport, wait_for
+from tallyflow.streaming.runner import StreamReport, StreamRun, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,10 @@ def _stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stream_messages(spark, table_path(sf_dir, "traffic_messages"), backlog_only=True)
 
 
+def _run(spark: SparkSession, sf_dir: str, label: str) -> StreamRun:
+    return scratch_run(spark, label, table_path(sf_dir, "traffic_messages"))
+
+
 def _replay(
     spark: SparkSession, sf_dir: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> list[StreamReport]:
@@ -49,7 +53,7 @@ def _replay(
 
 
 def _streamed_totals(spark: SparkSession, sf_dir: str, metric: metrics.Metric) -> DataFrame:
-    run = scratch_run(spark, metric.name)
+    run = _run(spark, sf_dir, metric.name)
     wait_for(streams.start_window_totals(_stream(spark, sf_dir), metric, run))
     return streams.totals_table(spark, run.output, metric).read()
 
@@ -59,7 +63,7 @@ def traffic_stream_gauges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     This is the live job from end to end. One row per metric and sensor, for its latest window.
     """
-    run = scratch_run(spark, "gauges")
+    run = _run(spark, sf_dir, "gauges")
     streams.run_gauge_job(spark, table_path(sf_dir, "traffic_messages"), run)
     return streams.read_gauges(spark, run.output)
 
@@ -70,7 +74,7 @@ def stream_clean_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     Other consumers read this table instead of parsing the bus again. Invalid messages are
     quarantined beside it.
     """
-    run = scratch_run(spark, "readings")
+    run = _run(spark, sf_dir, "readings")
     wait_for(*streams.start_clean_readings(_stream(spark, sf_dir), run))
     return streams.readings_table(spark, run.output).read()
 
@@ -105,7 +109,7 @@ def stream_speed_drop_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     An alert does not wait for its window to close. It compares the window's extremes, so a sharp
     rise raises one too.
     """
-    run = scratch_run(spark, "alerts")
+    run = _run(spark, sf_dir, "alerts")
     wait_for(streams.start_speed_drop_alerts(_stream(spark, sf_dir), run))
     return streams.alerts_table(spark, run.output).read()
 
@@ -115,7 +119,7 @@ def stream_busiest_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Unlike the dashboard's leaderboard, these are true vehicle totals.
     """
-    run = scratch_run(spark, "busiest")
+    run = _run(spark, sf_dir, "busiest")
     wait_for(streams.start_busiest_sensors(_stream(spark, sf_dir), run))
     return streams.rankings_table(spark, run.output).read()
 
@@ -126,7 +130,7 @@ def stream_volume_late_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     The job is stopped and resumed between batches. Comparing the result with the backfill shows
     what the lateness allowance costs.
     """
-    run = scratch_run(spark, "live-volume")
+    run = _run(spark, sf_dir, "live-volume")
     start = partial(streams.start_counting_late, metric=metrics.VOLUME, run=run)
     late_rows = sum(report.late_rows for report in _replay(spark, sf_dir, start))
     log.info("Dropped %d messages as late in all", late_rows)
@@ -139,7 +143,7 @@ def stream_batch_report_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     It lets an operator follow the job. A speed drop of zero is no news and is left out.
     """
-    run = scratch_run(spark, "gauge-log")
+    run = _run(spark, sf_dir, "gauge-log")
     _replay(spark, sf_dir, partial(streams.start_gauges, run=run, log_changes=True))
     return streams.gauge_log_table(spark, run.output).read()
 
@@ -149,7 +153,7 @@ def stream_metrics_page(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The job rewrites the page after every batch, for a metric collector to read. One row per line.
     """
-    run = scratch_run(spark, "page")
+    run = _run(spark, sf_dir, "page")
     page = f"{run.output}/page"
     _replay(spark, sf_dir, partial(streams.start_gauges, run=run, page=page))
     return read_page(metrics_page(spark, page))
@@ -160,7 +164,7 @@ def stream_publish_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Invalid, late and resent messages are not passed on.
     """
-    run = scratch_run(spark, "feed")
+    run = _run(spark, sf_dir, "feed")
     sink = f"{run.output}/feed"
     _replay(spark, sf_dir, partial(streams.start_feed, run=run, sink=sink))
     published = read_if_written(spark, sink, streams.OUTGOING | {"batch_id": "bigint"})
